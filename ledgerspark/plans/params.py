@@ -33,5 +33,14 @@ def sql_params() -> dict:
         "age_days": str(AGE_BUCKET_DAYS), "period_length": str(PERIOD_LENGTH), "fy_month": str(FY_MONTH),
         "first_level_id": str(DUNNING_LEVELS[0][0]), "first_level_delay": str(DUNNING_LEVELS[0][1]),
         "min_delay": str(min(x[1] for x in DUNNING_LEVELS)), "lang": f"'{LANG}'",
-        "hours_per_day": str(HOURS_PER_DAY),
+        "hours_per_day": str(HOURS_PER_DAY), "page_size": str(LEDGER_PAGE_SIZE),
+        "cmp_periods": ", ".join(f"({k}, {d(s)}, {d(e)})" for k, s, e in compare_periods()),
+        "lock_dates": ", ".join(f"({c}, {d(v)})" for c, v in LOCK_DATES.items()),
+        "age_limits": ", ".join(f"({lo}, {hi})" for lo, hi in zip([0, *AGE_LIMITS], AGE_LIMITS)),
     }
+
+
+def compare_periods(unit: str = "year"):
+    """The report period and its ``COMPARE_PERIODS`` predecessors."""
+    from ..functions.periods import shift_range
+    return [(k, *shift_range(DATE_FROM, DATE_TO, k, unit)) for k in range(COMPARE_PERIODS + 1)]

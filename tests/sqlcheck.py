@@ -29,20 +29,16 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (decimal.Decimal, float, np.floating)):
-        return round(float(v), 4)
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
-    if isinstance(v, (int, np.integer)):
-        return int(v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
-    if isinstance(v, dt.datetime):
+    if isinstance(v, (decimal.Decimal, float, np.floating, int, np.integer)):
+        return round(float(v), 4) + 0.0
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        if isinstance(v, pd.Timestamp):
+            v = v.to_pydatetime()
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
+        return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
