@@ -9,6 +9,8 @@ DATE_FROM = dt.date(2024, 1, 1)
 DATE_TO = dt.date(2024, 6, 30)
 FY_START = dt.date(2024, 1, 1)
 FY_MONTH = 1
+PAY_FROM = dt.date(2024, 6, 1)
+PAY_TO = dt.date(2024, 6, 30)
 STOCK_START = dt.datetime(2024, 1, 1, 0, 0, 0)
 STOCK_END = dt.datetime(2024, 6, 30, 23, 59, 59)
 HORIZON_DAYS = 30
@@ -33,7 +35,7 @@ def sql_params() -> dict:
         "age_days": str(AGE_BUCKET_DAYS), "period_length": str(PERIOD_LENGTH), "fy_month": str(FY_MONTH),
         "first_level_id": str(DUNNING_LEVELS[0][0]), "first_level_delay": str(DUNNING_LEVELS[0][1]),
         "min_delay": str(min(x[1] for x in DUNNING_LEVELS)), "lang": f"'{LANG}'",
-        "hours_per_day": str(HOURS_PER_DAY), "page_size": str(LEDGER_PAGE_SIZE),
+        "hours_per_day": str(HOURS_PER_DAY), "pay_from": d(PAY_FROM), "pay_to": d(PAY_TO), "page_size": str(LEDGER_PAGE_SIZE),
         "cmp_periods": ", ".join(f"({k}, {d(s)}, {d(e)})" for k, s, e in compare_periods()),
         "lock_dates": ", ".join(f"({c}, {d(v)})" for c, v in LOCK_DATES.items()),
         "age_limits": ", ".join(f"({lo}, {hi})" for lo, hi in zip([0, *AGE_LIMITS], AGE_LIMITS)),
