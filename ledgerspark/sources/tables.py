@@ -51,3 +51,13 @@ def posted_lines(journal_lines: DataFrame, columns: list[str], with_account: boo
 def unique_rows(df: DataFrame, key: str = "id") -> DataFrame:
     """Drop delivered-twice copies: rows equal in ``key`` are copies."""
     return df.dropDuplicates([key])
+
+
+def product_labels(products: DataFrame, lang: str) -> DataFrame:
+    """Product name in ``lang`` (falling back to ``en_US``) and the label
+    ``code - name`` (just the name when there is no code). Text is kept
+    exactly as stored."""
+    name = F.coalesce(F.try_element_at("name", F.lit(lang)), F.try_element_at("name", F.lit("en_US")))
+    code = F.col("default_code")
+    label = F.when(code.isNotNull() & (code != ""), F.concat_ws(" - ", code, name)).otherwise(name)
+    return products.select(F.col("id").alias("product_id"), name.alias("name_resolved"), label.alias("label"))
