@@ -17,4 +17,4 @@ def magnitude_label(value: Column) -> Column:
         k = F.when(a >= F.lit(1000 ** i), F.lit(i)).otherwise(k)
     scaled = F.round((value / F.pow(F.lit(1000), k).cast("decimal(38,0)")).cast("decimal(38,6)"), 2)
     suffix = F.element_at(F.array(*[F.lit(s) for s in SUFFIXES]), k + 1)
-    return F.concat(F.format_string("%.2f", scaled.cast("decimal(38,2)")), suffix)
+    return F.concat(scaled.cast("decimal(38,2)").cast("string"), suffix)

@@ -26,6 +26,7 @@ class Tile:
     aggregate: str            # sum, avg or count
     column: str | None        # measured column (None for count)
     predicate: str            # Spark SQL predicate over journal line columns
+    columns: tuple = ()       # columns the predicate reads (all when empty)
 
 
 def _predicate(text: str):
@@ -43,7 +44,16 @@ def kpi_tiles(journal_lines, tiles: list[Tile], date_from, date_to, companies: l
         if t.aggregate not in ("sum", "avg", "count"):
             raise ValueError(f"unknown aggregate {t.aggregate!r} in tile {t.tile_id}")
     preds = {t.tile_id: _predicate(t.predicate) for t in tiles}
-    cur = current_lines(journal_lines)
+    needed = set()
+    for t in tiles:
+        if not t.columns:
+            needed = None
+            break
+        needed.update(t.columns)
+        if t.column:
+            needed.add(t.column)
+    cols = None if needed is None else sorted(needed | {"create_date", "company_id"})
+    cur = current_lines(journal_lines, cols)
     rows = cur.filter(F.to_date("create_date").between(as_date(date_from), as_date(date_to)) &
                       F.col("company_id").isin(*companies))
     aggs = []

@@ -16,10 +16,13 @@ from .common import Tables, new_run_dir
 # waiting for posting and purchases booked.
 DEFAULT_TILES = [
     db.Tile("invoiced_revenue", "sum", "credit",
-            "move_type = 'out_invoice' AND display_type = 'product' AND state = 'posted'"),
-    db.Tile("avg_invoice_line", "avg", "credit", "move_type = 'out_invoice' AND display_type = 'product'"),
-    db.Tile("draft_lines", "count", None, "state = 'draft'"),
-    db.Tile("purchases", "sum", "debit", "move_type = 'in_invoice' AND display_type = 'product' AND state = 'posted'"),
+            "move_type = 'out_invoice' AND display_type = 'product' AND state = 'posted'",
+            ("move_type", "display_type", "state")),
+    db.Tile("avg_invoice_line", "avg", "credit", "move_type = 'out_invoice' AND display_type = 'product'",
+            ("move_type", "display_type")),
+    db.Tile("draft_lines", "count", None, "state = 'draft'", ("state",)),
+    db.Tile("purchases", "sum", "debit", "move_type = 'in_invoice' AND display_type = 'product' AND state = 'posted'",
+            ("move_type", "display_type", "state")),
 ]
 COMPANIES = [1, 2, 3]
 
