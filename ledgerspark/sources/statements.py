@@ -25,12 +25,17 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
+def _has_text(c: Column) -> Column:
+    """Anything but white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(c, r"\s+", "") != ""
+
+
 def _amount(c: Column) -> Column:
     return F.when(_blank(c), F.lit(None)).otherwise(F.trim(c).try_cast(MONEY))
 
 
 def _csv_lines(files: DataFrame, as_of) -> DataFrame:
-    rows = F.filter(F.slice(F.split("content", "\r?\n"), 2, 1 << 30), lambda l: F.trim(l) != "")
+    rows = F.filter(F.slice(F.split("content", "\r?\n"), 2, 1 << 30), _has_text)
     x = files.filter(F.col("format") == "csv").select("file_id", "format", F.posexplode(rows).alias("pos", "line"))
     f = F.split("line", ",")
     part = lambda i: F.get(f, i)
@@ -64,7 +69,7 @@ def parse_statement_files(files: DataFrame, as_of) -> DataFrame:
         tag(F.col("blk"), "NAME").alias("partner_name"), F.lit(False).alias("_bad"),
         _blank(tag(F.col("blk"), "TRNAMT")).alias("_no_amount"), F.lit(False).alias("_match_exempt"))
 
-    recs = F.filter(F.split("content", r"\^"), lambda r: F.trim(F.regexp_replace(r, r"(?m)^!.*$", "")) != "")
+    recs = F.filter(F.split("content", r"\^"), lambda r: _has_text(F.regexp_replace(r, r"(?m)^!.*$", "")))
     qif = files.filter(F.col("format") == "qif").select("file_id", "format", F.posexplode(recs).alias("pos", "rec"))
     field = lambda code: F.regexp_extract("rec", f"(?m)^{code}(.*)$", 1)
     qd, qt, qp = F.trim(field("D")), F.trim(field("T")), field("P")
