@@ -118,16 +118,20 @@ def open_items(journal_lines, matches, accounts, as_of) -> DataFrame:
 
 def aged_custom_buckets(journal_lines, matches, accounts, as_of, limits: list[int]) -> DataFrame:
     """Aged receivables in user-chosen day limits: bucket i holds overdue
-    days in ``(limits[i-1], limits[i]]``. Invalid limits yield no rows."""
-    spark = journal_lines.sparkSession
+    days in ``(limits[i-1], limits[i]]``; not yet due, undated and items
+    past the last limit fall in none. Invalid limits yield no rows. The
+    bucket is a CASE over the limits inside each row, so no join is made."""
     valid = bool(limits) and all(x > 0 for x in limits) and all(a < b for a, b in zip(limits, limits[1:]))
-    bounds = spark.createDataFrame([(0 if i == 0 else limits[i - 1], lim) for i, lim in enumerate(limits)] if valid
-                                   else [], "lower int, upper_limit int")
-    items = open_receivables(journal_lines, matches, accounts, as_of).withColumn(
-        "_days", F.datediff(as_date(as_of), F.col("due_date")))
-    # Range join against a handful of limits: broadcast the limits table.
-    joined = items.join(F.broadcast(bounds), (F.col("_days") > F.col("lower")) & (F.col("_days") <= F.col("upper_limit")))
-    agg = joined.groupBy("company_id", "account_id", "partner_id", "upper_limit").agg(money(F.sum("residual")).alias("amount"))
+    items = open_receivables(journal_lines, matches, accounts, as_of)
+    if not valid:
+        return items.filter(F.lit(False)).select("company_id", "account_id", "partner_id", F.lit(None).cast("int").alias("upper_limit"),
+                                     F.col("residual").alias("amount"))
+    days = F.datediff(as_date(as_of), F.col("due_date"))
+    upper = F.when(days <= 0, F.lit(None))
+    for lim in limits:
+        upper = upper.when(days <= lim, F.lit(lim))
+    items = items.withColumn("upper_limit", upper.cast("int")).filter(F.col("upper_limit").isNotNull())
+    agg = items.groupBy("company_id", "account_id", "partner_id", "upper_limit").agg(money(F.sum("residual")).alias("amount"))
     return agg.filter(F.col("amount") != 0)
 
 
