@@ -477,3 +477,153 @@ def close_blockers(journal_lines, lock_dates: dict) -> DataFrame:
                                        F.bool_and(F.col("state") == "draft").alias("draft"))
     out = moves.filter("draft").join(F.broadcast(locks), "company_id").filter(F.col("date") <= F.col("lock_date"))
     return out.select("company_id", "move_id", "move_name", "date", "line_count")
+
+
+# --- layout-based financial statements ------------------------------------------
+
+def layout_closure(layout: list[dict]) -> list[tuple]:
+    """Resolve a statement layout into ``(node_id, kind, key, multiplicity)``
+    rows, where ``kind`` is ``type`` or ``account`` and ``key`` the account
+    type or account id a node sums. A node sums account types
+    (``account_types``), listed accounts (``account_ids``), another node
+    (``ref``) or its children (``children``). References form a graph, so
+    a node reached twice counts twice (multiplicity); a cycle is an error.
+    The layout is a small report definition, resolved here once."""
+    nodes = {n["id"]: n for n in layout}
+    children = {}
+    for n in layout:
+        if n.get("parent") is not None:
+            children.setdefault(n["parent"], []).append(n["id"])
+    memo: dict = {}
+
+    def resolve(nid, path=()):
+        if nid in path:
+            raise ValueError(f"statement layout has a cycle through node {nid}")
+        if nid in memo:
+            return memo[nid]
+        n, out = nodes[nid], {}
+        add = lambda k, m: out.__setitem__(k, out.get(k, 0) + m)
+        if n["kind"] == "account_types":
+            for t in n["account_types"]:
+                add(("type", t), 1)
+        elif n["kind"] == "accounts":
+            for a in n["account_ids"]:
+                add(("account", str(a)), 1)
+        elif n["kind"] == "ref":
+            for k, m in resolve(n["ref"], path + (nid,)).items():
+                add(k, m)
+        else:
+            for c in children.get(nid, []):
+                for k, m in resolve(c, path + (nid,)).items():
+                    add(k, m)
+        memo[nid] = out
+        return out
+
+    return [(nid, kind, key, m) for nid in nodes for (kind, key), m in resolve(nid).items()]
+
+
+# Default layout: balance sheet and profit and loss by account type.
+DEFAULT_LAYOUT = [
+    dict(id=1, parent=None, name="Balance Sheet", kind="children", sign=1, level=0),
+    dict(id=2, parent=1, name="Assets", kind="account_types", sign=1, level=1,
+         account_types=["asset_receivable", "asset_cash", "asset_current", "asset_non_current", "asset_prepayments", "asset_fixed"]),
+    dict(id=3, parent=1, name="Liabilities", kind="account_types", sign=-1, level=1,
+         account_types=["liability_payable", "liability_credit_card", "liability_current", "liability_non_current"]),
+    dict(id=4, parent=1, name="Equity", kind="children", sign=-1, level=1),
+    dict(id=5, parent=4, name="Capital and reserves", kind="account_types", sign=-1, level=2,
+         account_types=["equity", "equity_unaffected"]),
+    dict(id=6, parent=4, name="Current year result", kind="ref", ref=10, sign=-1, level=2),
+    dict(id=10, parent=None, name="Profit and Loss", kind="children", sign=-1, level=0),
+    dict(id=11, parent=10, name="Income", kind="account_types", sign=-1, level=1, account_types=["income", "income_other"]),
+    dict(id=12, parent=10, name="Cost of revenue", kind="account_types", sign=-1, level=1, account_types=["expense_direct_cost"]),
+    dict(id=13, parent=10, name="Expenses", kind="account_types", sign=-1, level=1,
+         account_types=["expense", "expense_depreciation"]),
+]
+
+
+def financial_statement(journal_lines, accounts, layout: list[dict], date_from, date_to, compare=None) -> DataFrame:
+    """Statement lines of a layout tree per company: each node's balance
+    over the period (and over a comparison period), shown with the node's
+    display sign; parents sum their children's raw balances."""
+    spark = journal_lines.sparkSession
+    closure = spark.createDataFrame(layout_closure(layout), "node_id long, kind string, key string, mult int")
+    meta = spark.createDataFrame([(n["id"], n["name"], n.get("level", 0), n.get("sign", 1)) for n in layout],
+                                 "node_id long, name string, level int, sign int")
+    lo = as_date(min(date_from, compare[0]) if compare else date_from)
+    lines = posted_lines(journal_lines, ["date", "debit", "credit"]).filter(
+        (F.col("date") >= lo) & (F.col("date") <= as_date(max(date_to, compare[1]) if compare else date_to)))
+    per_acc = lines.groupBy("account_id").agg(
+        F.sum(F.when(_in(date_from, date_to), balance())).alias("bal"),
+        F.sum(F.when(_in(*compare), balance())).alias("cmp") if compare else F.lit(None).alias("cmp"))
+    acc = per_acc.join(_acc(accounts, "company_id", "account_type"), "account_id")
+    by_type = acc.select("company_id", F.lit("type").alias("kind"), F.col("account_type").alias("key"), "bal", "cmp")
+    by_acc = acc.select("company_id", F.lit("account").alias("kind"), F.col("account_id").cast("string").alias("key"), "bal", "cmp")
+    keyed = by_type.unionByName(by_acc).join(F.broadcast(closure), ["kind", "key"])
+    nodes = keyed.groupBy("company_id", "node_id").agg(F.sum(F.col("bal") * F.col("mult")).alias("bal"),
+                                                      F.sum(F.col("cmp") * F.col("mult")).alias("cmp"))
+    companies = accounts.select("company_id").distinct()
+    grid = companies.select("company_id", F.explode(F.array(*[F.lit(n["id"]).cast("long") for n in layout])).alias("node_id"))
+    out = grid.join(nodes, ["company_id", "node_id"], "left").join(F.broadcast(meta), "node_id")
+    return out.select("company_id", "node_id", "name", "level",
+                      money(F.coalesce("bal", F.lit(0)) * F.col("sign")).alias("balance"),
+                      money(F.coalesce("cmp", F.lit(0)) * F.col("sign")).alias("comparison"))
+
+
+# --- currencies ------------------------------------------------------------------------
+
+def company_currencies(journal_lines) -> DataFrame:
+    """Each company's own currency: the currency of its lines whose
+    currency amount equals their balance (most such lines wins)."""
+    cur = current_lines(journal_lines, ["company_id", "currency", "debit", "credit", "amount_currency"])
+    same = cur.filter((F.col("amount_currency") == balance()) & (balance() != 0))
+    counts = same.groupBy("company_id", "currency").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("company_id").agg(F.max_by("currency", F.struct("n", "currency")).alias("company_currency"))
+
+
+def implied_rates(journal_lines) -> DataFrame:
+    """Daily rates implied by booked foreign-currency lines: units of the
+    company currency per unit of the line currency
+    (``from_currency, to_currency, date, rate``)."""
+    cur = current_lines(journal_lines, ["company_id", "currency", "date", "state", "debit", "credit", "amount_currency"])
+    cc = company_currencies(journal_lines)
+    fx = cur.filter((F.col("state") == "posted") & (F.col("amount_currency") != 0)).join(F.broadcast(cc), "company_id")
+    fx = fx.filter((F.col("currency") != F.col("company_currency")) &
+                   (F.signum(balance()) == F.signum("amount_currency")))
+    # Weighted by size: total company amount over total currency amount.
+    agg = fx.groupBy(F.col("currency").alias("from_currency"), F.col("company_currency").alias("to_currency"), "date").agg(
+        F.try_divide(F.sum(F.abs(balance())), F.sum(F.abs("amount_currency"))).cast("decimal(18,8)").alias("rate"))
+    return agg.filter(F.col("rate") > 0)
+
+
+def daily_rates(rates: DataFrame, until) -> DataFrame:
+    """Every day from a pair's first rate to ``until`` (a date column or
+    value) with the latest rate on or before it. The grid has one row per
+    currency pair and calendar day, so its size is bounded by the calendar,
+    not by the ledger."""
+    w = Window.partitionBy("from_currency", "to_currency").orderBy("date")
+    spans = rates.withColumn("_next", F.lead("date").over(w)).withColumn(
+        "_to", F.coalesce(F.date_sub("_next", 1), F.greatest("date", until)))
+    return spans.select("from_currency", "to_currency", "rate",
+                        F.explode(F.sequence("date", "_to")).alias("date"))
+
+
+def convert_currency(df: DataFrame, rates: DataFrame, to_currency: str, amount="amount_currency", currency="currency",
+                     date="date") -> DataFrame:
+    """Add ``rate`` and ``converted``: ``amount`` in ``to_currency`` at the
+    latest rate on or before ``date``. A direct rate is used when there is
+    one, else a triangulation through one intermediate currency on the
+    same day; amounts already in ``to_currency`` use rate 1. The lookup is
+    an equi-join on (currency, day) against the daily rate grid."""
+    until = df.select(F.max(date)).scalar()
+    grid = daily_rates(rates, until)
+    direct = grid.filter(F.col("to_currency") == to_currency).select(
+        F.col("from_currency").alias("_cur"), F.col("date").alias("_day"), F.col("rate").alias("_r1"))
+    a = grid.filter(F.col("to_currency") != to_currency).select(
+        F.col("from_currency").alias("_cur"), F.col("to_currency").alias("_via"), F.col("date").alias("_day"), F.col("rate").alias("_ra"))
+    b = direct.select(F.col("_cur").alias("_via"), "_day", F.col("_r1").alias("_rb"))
+    tri = a.join(b, ["_via", "_day"]).groupBy("_cur", "_day").agg(F.min(F.col("_ra") * F.col("_rb")).alias("_r2"))
+    both = direct.join(tri, ["_cur", "_day"], "full")
+    j = df.join(both, (df[currency] == both["_cur"]) & (df[date] == both["_day"]), "left")
+    rate = F.when(F.col(currency) == to_currency, F.lit(1)).otherwise(F.coalesce("_r1", "_r2")).cast("decimal(18,8)")
+    return (j.withColumn("rate", rate).withColumn("converted", money(F.col(amount) * F.col("rate")))
+            .drop("_cur", "_day", "_r1", "_r2"))

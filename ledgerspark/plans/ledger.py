@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ledger as gl
 from ..sources.feed import CurrentLinesTable
+from ..sources.tables import current_lines
 from . import params as P
 from .common import Tables, new_run_dir
 
@@ -128,3 +129,23 @@ def period_assignment(spark, base_dir):
 
 def close_blockers(spark, base_dir):
     return gl.close_blockers(Tables(spark, base_dir).journal_lines, P.LOCK_DATES)
+
+
+def financial_statement(spark, base_dir):
+    """Balance sheet and profit-and-loss layout for the period, compared
+    with the same period a year earlier."""
+    t = Tables(spark, base_dir)
+    cmp = P.compare_periods()[1][1:]
+    return gl.financial_statement(t.journal_lines, t.accounts, gl.DEFAULT_LAYOUT, P.DATE_FROM, P.DATE_TO, cmp)
+
+
+def currency_conversion(spark, base_dir):
+    """Every posted line's currency amount in the reporting currency, at
+    the latest rate implied by booked foreign-currency lines on or before
+    the line's date."""
+    t = Tables(spark, base_dir)
+    lines = current_lines(t.journal_lines, ["state", "company_id", "date", "currency", "amount_currency"]).filter(
+        F.col("state") == "posted")
+    out = gl.convert_currency(lines, gl.implied_rates(t.journal_lines), P.REPORTING_CURRENCY)
+    return out.select("id", "company_id", "date", "currency", "amount_currency", "rate",
+                      F.col("converted").alias("amount_reporting"))

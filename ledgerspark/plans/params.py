@@ -21,6 +21,7 @@ DUNNING_LEVELS = [(1, 15), (2, 30), (3, 60)]
 COMPARE_PERIODS = 2
 LEDGER_PAGE_SIZE = 2000
 LANG = "fr_FR"
+REPORTING_CURRENCY = "EUR"
 HOURS_PER_DAY = 8
 LOCK_DATES = {1: dt.date(2023, 12, 31), 2: dt.date(2023, 12, 31), 3: dt.date(2024, 3, 31)}
 
