@@ -192,3 +192,29 @@ def manager_chain(employees, max_depth: int | None = None) -> DataFrame:
         frontier = nxt.checkpoint()
         reach = reach.unionByName(frontier).checkpoint()
     return reach.select("employee_id", "manager_id", F.col("depth").cast("int"))
+
+
+def employee_activity(employees, leaves, as_of, birthday_days: int = 30) -> DataFrame:
+    """Per employee at ``as_of``: leave requests (all, pending, validated
+    this year with their days), the last validated leave end, and the next
+    birthday with the days until it (flagged when within
+    ``birthday_days``). A birthday on 29 February falls on 28 February in
+    other years."""
+    a = as_date(as_of)
+    lv = leaves.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("leave_requests"),
+        F.count(F.when(F.col("state").isin("confirm", "validate1"), 1)).alias("leave_pending"),
+        F.sum(F.when((F.col("state") == "validate") & (F.year("date_from") == F.year(a)), F.col("number_of_days"))).alias("leave_days_this_year"),
+        F.max(F.when((F.col("state") == "validate") & (F.to_date("date_to") <= a), F.to_date("date_to"))).alias("last_leave_end"))
+    b = F.col("birthday")
+    this_year = F.make_date(F.year(a), F.month(b), F.when((F.month(b) == 2) & (F.dayofmonth(b) == 29), 28).otherwise(F.dayofmonth(b)))
+    nxt = F.when(this_year >= a, this_year).otherwise(F.add_months(this_year, 12))
+    e = employees.select(F.col("id").alias("employee_id"), "department_name", "active", b, nxt.alias("next_birthday"))
+    out = e.join(lv, "employee_id", "left")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    days = F.datediff("next_birthday", a)
+    return out.select("employee_id", "department_name", "active", z("leave_requests").cast("bigint").alias("leave_requests"),
+                      z("leave_pending").cast("bigint").alias("leave_pending"),
+                      z("leave_days_this_year").cast("decimal(18,4)").alias("leave_days_this_year"), "last_leave_end",
+                      "next_birthday", days.alias("days_to_birthday"),
+                      (F.coalesce(days <= birthday_days, F.lit(False))).alias("upcoming_birthday"))

@@ -192,3 +192,56 @@ def labour_hours(timer_events: DataFrame, assigned: DataFrame | None = None) ->
     if assigned is not None:
         out = out.join(assigned, "timesheet_id", "left")
     return out
+
+
+# Departments whose lines move stock out of the workshop when billed.
+STOCK_DEPARTMENTS = ["parts", "bodyshop_parts", "tyre", "lubricant", "material", "consumable", "paint_materials", "car_care"]
+
+
+def bill_jobs(jobs: DataFrame, job_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Documents for billing complete, not yet invoiced job lines: one
+    customer invoice per job, addressed to the insurer for claims and to
+    the customer otherwise; stock lines (and vehicles) also give a stock
+    move; sublets also give a vendor bill line. One row per document line
+    with a ``document_type`` and a deterministic ``document_key``."""
+    j = jobs.select(F.col("id").alias("job_id"), "company_id", "partner_id", "insurer_id", "is_claim")
+    lines = job_lines.filter((F.col("line_state") == "complete") & ~F.col("invoiced")).withColumn("dept", normalize_department())
+    p = F.broadcast(products.select(F.col("id").alias("product_id"), "is_vehicle", "is_storable"))
+    x = lines.join(j, "job_id").join(p, "product_id", "left")
+    bill_to = F.when(F.col("is_claim") & F.col("insurer_id").isNotNull(), F.col("insurer_id")).otherwise(F.col("partner_id"))
+    sub = money(net_amount())
+    jid, lid = F.col("job_id").cast("string"), F.col("id").cast("string")
+    docs = F.array(
+        F.struct(F.lit("customer_invoice").alias("document_type"), F.concat(F.lit("INV-JOB-"), jid).alias("document_key"),
+                 bill_to.alias("partner_id"), sub.alias("amount")),
+        F.when(F.col("dept").isin(*STOCK_DEPARTMENTS) | F.coalesce("is_vehicle", F.lit(False)),
+               F.struct(F.lit("stock_move").alias("document_type"), F.concat(F.lit("SM-JL-"), lid).alias("document_key"),
+                        F.lit(None).cast("bigint").alias("partner_id"), F.lit(None).cast("decimal(18,2)").alias("amount"))),
+        F.when(F.col("dept") == "sublets",
+               F.struct(F.lit("vendor_bill").alias("document_type"), F.concat(F.lit("BILL-JOB-"), jid).alias("document_key"),
+                        F.lit(None).cast("bigint").alias("partner_id"), sub.alias("amount"))))
+    out = x.select("job_id", F.col("id").alias("job_line_id"), "company_id", "product_id", "dept", "quantity", "price_unit",
+                   "discount", F.explode(F.filter(docs, lambda d: d.isNotNull())).alias("d"))
+    return out.select(F.col("d.document_type").alias("document_type"), F.col("d.document_key").alias("document_key"),
+                      "job_id", "job_line_id", "company_id", F.col("d.partner_id").alias("partner_id"), "product_id",
+                      F.col("dept").alias("department"), "quantity", "price_unit", "discount", F.col("d.amount").alias("amount"))
+
+
+def jobs_from_estimates(jobs: DataFrame, job_lines: DataFrame) -> DataFrame:
+    """Estimate lines (lines still quoted, ``memo``, on jobs not yet
+    completed) turned into job lines; labour lines also give a timesheet
+    with assigned hours equal to the quoted quantity."""
+    open_jobs = jobs.filter(F.col("state") != "completed").select(F.col("id").alias("job_id"))
+    est = job_lines.filter(F.col("line_state") == "memo").join(open_jobs, "job_id").withColumn("dept", normalize_department())
+    lid = F.col("id").cast("string")
+    docs = F.array(
+        F.struct(F.lit("job_line").alias("document_type"), F.concat(F.lit("JL-EST-"), lid).alias("document_key"),
+                 F.lit(None).cast("decimal(18,4)").alias("assigned_hours")),
+        F.when(F.col("dept").isin("labour", "bodyshop_labour"),
+               F.struct(F.lit("timesheet").alias("document_type"), F.concat(F.lit("TS-EST-"), lid).alias("document_key"),
+                        F.col("quantity").alias("assigned_hours"))))
+    out = est.select("job_id", F.col("id").alias("estimate_line_id"), F.col("dept").alias("department"), "product_id",
+                     "quantity", "price_unit", "discount", F.explode(F.filter(docs, lambda d: d.isNotNull())).alias("d"))
+    return out.select(F.col("d.document_type").alias("document_type"), F.col("d.document_key").alias("document_key"),
+                      "job_id", "estimate_line_id", "department", "product_id", "quantity", "price_unit", "discount",
+                      F.col("d.assigned_hours").alias("assigned_hours"))

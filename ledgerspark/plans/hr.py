@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ..operators import hr
+from ..operators.schedules import overlapping_periods
 from . import params as P
 from .common import Tables
 
@@ -45,3 +48,17 @@ def expiry_alerts(spark, base_dir):
 
 def manager_chain(spark, base_dir):
     return hr.manager_chain(Tables(spark, base_dir).employees)
+
+
+def employee_activity(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return hr.employee_activity(t.employees, t.leaves, P.AS_OF)
+
+
+def period_overlaps(spark, base_dir):
+    """Leave requests (not refused) of one employee whose dates are
+    inverted or overlap an earlier request of the same employee."""
+    t = Tables(spark, base_dir)
+    ranges = t.leaves.filter(F.col("state") != "refuse").select(
+        "id", "employee_id", F.to_date("date_from").alias("date_start"), F.to_date("date_to").alias("date_end"))
+    return overlapping_periods(ranges, ["employee_id"])

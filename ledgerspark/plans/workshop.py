@@ -42,3 +42,13 @@ def vehicle_visits(spark, base_dir):
 
 def customer_codes(spark, base_dir):
     return ws.customer_codes(Tables(spark, base_dir).partners)
+
+
+def job_billing(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return ws.bill_jobs(t.jobs, t.job_lines, t.products)
+
+
+def jobs_from_estimates(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return ws.jobs_from_estimates(t.jobs, t.job_lines)
