@@ -218,3 +218,103 @@ def employee_activity(employees, leaves, as_of, birthday_days: int = 30) -> Data
                       z("leave_days_this_year").cast("decimal(18,4)").alias("leave_days_this_year"), "last_leave_end",
                       "next_birthday", days.alias("days_to_birthday"),
                       (F.coalesce(days <= birthday_days, F.lit(False))).alias("upcoming_birthday"))
+
+
+def apply_staff_changes(employees: DataFrame, changes: DataFrame, as_of) -> DataFrame:
+    """Dated history rows from resignations and transfers
+    (``change_id, employee_id, kind, date, target_company_id``).
+
+    Resignation: leaving date = confirmation date + the contract's notice
+    days; the employee is inactive once that date has arrived by ``as_of``.
+    Transfer: the open-ended contract ends the day before the transfer and
+    a new record opens in the target company on the transfer date."""
+    a = as_date(as_of)
+    e = employees.select(F.col("id").alias("employee_id"), "company_id", "contract_id", "contract_end", "notice_days", "active")
+    c = changes.join(e, "employee_id")
+    resign = c.filter(F.col("kind") == "resignation").select(
+        "change_id", "employee_id", "kind", F.col("company_id"), F.date_add("date", F.col("notice_days")).alias("effective_date"),
+        F.col("contract_end").alias("contract_end"),
+        (F.col("active") & (F.date_add("date", F.col("notice_days")) > a)).alias("active_after"),
+        F.lit(None).cast("bigint").alias("new_company_id"))
+    move = c.filter(F.col("kind") == "transfer")
+    transfer = move.select(
+        "change_id", "employee_id", "kind", "company_id", F.col("date").alias("effective_date"),
+        F.when(F.col("contract_end").isNull() | (F.col("contract_end") >= F.col("date")), F.date_sub("date", 1))
+        .otherwise(F.col("contract_end")).alias("contract_end"),
+        F.col("active").alias("active_after"), F.col("target_company_id").alias("new_company_id"))
+    return resign.unionByName(transfer)
+
+
+def announcement_audience(announcements: DataFrame, employees: DataFrame, as_of) -> DataFrame:
+    """Employees reached by approved announcements that have started and
+    not expired at ``as_of``: general ones reach everybody, the others
+    their listed employees, departments or job titles. One row per
+    announcement, employee and route; ``routes`` counts an employee once
+    per route that reaches them."""
+    a = as_date(as_of)
+    live = announcements.filter((F.col("state") == "approved") & (F.col("date_start") <= a) &
+                                (F.col("date_end").isNull() | (F.col("date_end") >= a)))
+    e = employees.filter(F.col("active")).select(F.col("id").alias("employee_id"), "department_id", "job_title")
+    by_emp = live.select("announcement_id", F.explode("employee_ids").alias("employee_id")).join(e.select("employee_id"), "employee_id")
+    by_dep = live.select("announcement_id", F.explode("department_ids").alias("department_id")).join(e, "department_id")
+    by_job = live.select("announcement_id", F.explode("job_titles").alias("job_title")).join(e, "job_title")
+    # General announcements reach every active employee: the (few) live
+    # general announcement ids come as one scalar array, exploded per employee.
+    gen_ids = live.filter(F.col("is_general")).agg(F.collect_list("announcement_id")).scalar()
+    gen = e.select("employee_id", F.explode(gen_ids).alias("announcement_id"))
+    routes = (gen.select("announcement_id", "employee_id", F.lit("general").alias("route"))
+              .unionByName(by_emp.select("announcement_id", "employee_id", F.lit("employee").alias("route")))
+              .unionByName(by_dep.select("announcement_id", "employee_id", F.lit("department").alias("route")))
+              .unionByName(by_job.select("announcement_id", "employee_id", F.lit("job").alias("route"))))
+    return routes.distinct()
+
+
+def appraisal_progress(appraisals: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per appraisal: reviewers by role (manager, self, collaborator,
+    colleague) and how many surveys were sent and completed."""
+    r = appraisals.select("appraisal_id", "employee_id", F.explode("reviewers").alias("rv")).select(
+        "appraisal_id", "employee_id", F.col("rv.role").alias("role"), F.col("rv.reviewer_id").alias("reviewer_id"))
+    j = r.join(answers, ["appraisal_id", "reviewer_id"], "left")
+    return j.groupBy("appraisal_id", "employee_id").agg(
+        *[F.count(F.when(F.col("role") == role, 1)).alias(f"{role}_reviewers") for role in ("manager", "self", "collaborator", "colleague")],
+        F.count(F.when(F.col("sent"), 1)).alias("surveys_sent"), F.count(F.when(F.col("done"), 1)).alias("surveys_done"))
+
+
+def active_reminders(rules: DataFrame, employees: DataFrame, as_of) -> DataFrame:
+    """Reminders active at ``as_of``: each rule watches a date column of the
+    employees (``field``) and is active on that date (``today``), from
+    ``days_before`` days before it (``before``) or within its own period
+    (``period``, between ``date_from`` and ``date_to`` of the rule), until
+    the rule expires. One row per rule and employee reached."""
+    a = as_date(as_of)
+    fields = [r["field"] for r in rules.select("field").distinct().collect()]
+    cols = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("date").alias("target")) for f in fields])
+    e = employees.select(F.col("id").alias("employee_id"), F.inline(cols)).filter(F.col("target").isNotNull())
+    live = rules.filter(F.col("expiry_date").isNull() | (F.col("expiry_date") >= a))
+    j = e.join(F.broadcast(live), "field")
+    on = (F.when(F.col("mode") == "today", F.col("target") == a)
+          .when(F.col("mode") == "before", (F.date_sub("target", F.col("days_before")) <= a) & (a <= F.col("target")))
+          .when(F.col("mode") == "period", F.col("target").between(F.col("date_from"), F.col("date_to")) &
+                a.between(F.col("date_from"), F.col("date_to"))).otherwise(F.lit(False)))
+    return j.filter(on).select("reminder_id", "name", "employee_id", "field", "target")
+
+
+def leave_requests_from_mail(mails: DataFrame, employees: DataFrame, subject_prefix: str, domain: str) -> DataFrame:
+    """Leave requests from e-mails: subject starting with the prefix, sender
+    in the domain; tags are stripped, the first two ``dd/MM/yyyy`` dates of
+    the body are taken (one date means one day), days = difference + 1, and
+    the employee is matched by work e-mail, case-insensitively."""
+    m = mails.filter(F.lower("subject").startswith(subject_prefix.lower()) &
+                     F.lower("sender").endswith("@" + domain.lower()))
+    text = F.regexp_replace("body", "<[^>]*>", " ")
+    found = F.regexp_extract_all(text, F.lit(r"(\d{2}/\d{2}/\d{4})"), F.lit(1))
+    d1 = F.try_to_date(F.element_at(found, 1), "dd/MM/yyyy")
+    d2 = F.try_to_date(F.coalesce(F.try_element_at(found, F.lit(2)), F.element_at(found, 1)), "dd/MM/yyyy")
+    x = m.select("mail_id", F.lower(F.trim("sender")).alias("email"), d1.alias("date_from"), d2.alias("date_to"))
+    x = x.filter(F.col("date_from").isNotNull())
+    e = employees.filter(F.col("work_email").isNotNull()).select(
+        F.col("id").alias("employee_id"), F.lower(F.trim("work_email")).alias("email"))
+    j = x.join(e, "email", "left")
+    return j.select("mail_id", "employee_id", "email", "date_from", "date_to",
+                    (F.datediff("date_to", "date_from") + 1).alias("number_of_days"),
+                    F.when(F.col("employee_id").isNull(), "unknown_sender").alias("reject_reason"))
