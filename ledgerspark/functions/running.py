@@ -15,15 +15,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .reuse import reuse
+
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: Column | str, out: str,
-                slice_col: str | None = None) -> DataFrame:
+                slice_col: str | None = None, materialize: bool = True) -> DataFrame:
     """Add ``out`` = cumulative sum of ``value`` per ``keys`` in ``order``
     (rows up to and including the current one). ``order`` must start with
-    ``slice_col`` (default: its first column) and end with a unique id."""
+    ``slice_col`` (default: its first column) and end with a unique id.
+    The input feeds two branches (rows and slice totals); it is written
+    once unless ``materialize`` is False (the caller already did)."""
     slice_col = slice_col or order[0]
     val = F.col(value) if isinstance(value, str) else value
     base = df.withColumn("_rs_v", val)
+    if materialize:
+        base = reuse(base, "running")
     w_in = (Window.partitionBy(*keys, slice_col).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = base.withColumn("_rs_in", F.sum("_rs_v").over(w_in))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, balance, money
 from ..functions.periods import as_date, shift_range
+from ..functions.reuse import reuse
 from ..functions.running import running_sum
 from ..sources.tables import current_lines, posted_lines
 
@@ -53,32 +54,21 @@ def account_balances(journal_lines, accounts, date_from, date_to, fy_start) -> D
         F.sum(F.when(_in(date_from, date_to), F.col("debit"))).alias("debit"),
         F.sum(F.when(_in(date_from, date_to), F.col("credit"))).alias("credit"),
         F.sum(F.when((F.col("date") < as_date(fy_start)) & ~F.col("include_initial_balance"), balance()))
-        .alias("pl_before_fy"),
-        F.count(F.when(F.col("date") < as_date(date_from), 1)).alias("n_before"))
-
-
-def unaffected_earnings_amounts(balances: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Profit and loss before the fiscal year per company, on the company's
-    unaffected-earnings account (0 when nothing counts)."""
-    per_company = (balances.join(_acc(accounts, "company_id"), "account_id")
-                   .groupBy("company_id").agg(F.sum("pl_before_fy").alias("amount")))
-    ue = accounts.filter(F.col("account_type") == "equity_unaffected").select(
-        "company_id", F.col("id").alias("account_id"))
-    return ue.join(per_company, "company_id", "left").select(
-        "company_id", "account_id", money(_zero("amount")).alias("amount"))
+        .alias("pl_before_fy"))
 
 
 def trial_balance_all(journal_lines, accounts, date_from, date_to, fy_start) -> DataFrame:
-    """Trial balance of every account with lines or an unaffected-earnings
-    transfer, before hiding zero rows."""
+    """Trial balance of every account before hiding zero rows, with the
+    profit and loss before the fiscal year moved to each company's
+    unaffected-earnings account. One aggregation over the lines; the
+    transfer is a window over the (small) per-account result."""
     bal = account_balances(journal_lines, accounts, date_from, date_to, fy_start)
-    ue = unaffected_earnings_amounts(bal, accounts)
-    rows = bal.select("account_id", _zero("opening").alias("opening"), _zero("debit").alias("debit"),
-                      _zero("credit").alias("credit")).unionByName(
-        ue.select("account_id", F.col("amount").alias("opening"), F.lit(0).alias("debit"),
-                  F.lit(0).alias("credit")))
-    tb = rows.groupBy("account_id").agg(*[F.sum(c).alias(c) for c in ["opening", "debit", "credit"]])
-    tb = tb.join(_acc(accounts, "company_id", "code"), "account_id")
+    acc = accounts.select(F.col("id").alias("account_id"), "company_id", "code", "account_type")
+    tb = acc.join(bal, "account_id", "left")
+    ue = F.sum(_zero("pl_before_fy")).over(Window.partitionBy("company_id"))
+    opening = _zero("opening") + F.when(F.col("account_type") == "equity_unaffected", ue).otherwise(0)
+    tb = tb.select("company_id", "account_id", "code", opening.alias("opening"), _zero("debit").alias("debit"),
+                   _zero("credit").alias("credit"))
     period = F.col("debit") - F.col("credit")
     return tb.select("company_id", "account_id", "code", money("opening").alias("opening"),
                      money("debit").alias("debit"), money("credit").alias("credit"),
@@ -154,7 +144,8 @@ def analytic_trial_balance(journal_lines, accounts, date_from, date_to, fy_start
     linked account) with a grand-total row."""
     lines = posted_lines(journal_lines, ["date", "debit", "credit", "analytic_distribution"]).filter(
         F.col("date") <= as_date(date_to))
-    links = analytic_links_of(lines).select("id", "analytic_account_id")
+    links = analytic_links_of(lines.filter(F.col("analytic_distribution").isNotNull())).select("id", "analytic_account_id")
+    # Links keep the line id, so both sides are partitioned by it already.
     lines = lines.drop("analytic_distribution").join(_acc(accounts, "include_initial_balance"), "account_id")
     linked = lines.join(links, "id")
     agg = linked.groupBy("analytic_account_id").agg(
@@ -208,29 +199,31 @@ def account_totals(journal_lines, accounts, date_from, date_to, show: str = "all
 def comparative_trial_balance(journal_lines, accounts, date_from, date_to, n: int, unit: str) -> DataFrame:
     """Debit and credit per account for the period and ``n`` earlier ones of
     equal unit, with an opening before the earliest start and a one-sided
-    closing. Periods are matched inside each row (no join)."""
+    closing. Each line is matched to its periods inside the row (lines
+    before the earliest start go to an opening slot), so one aggregation
+    does it all."""
     periods = [(k, *shift_range(date_from, date_to, k, unit)) for k in range(n + 1)]
     earliest = min(p[1] for p in periods)
     parr = F.array(*[F.struct(F.lit(k).alias("k"), as_date(s).alias("s"), as_date(e).alias("e"))
                      for k, s, e in periods])
     lines = posted_lines(journal_lines, ["date", "debit", "credit"]).filter(F.col("date") <= as_date(date_to))
-    hits = lines.select("account_id", "date", "debit", "credit",
-                        F.filter(parr, lambda p: F.col("date").between(p["s"], p["e"])).alias("ps"))
-    per_period = (hits.select("account_id", "debit", "credit", F.explode("ps").alias("p"))
-                  .groupBy("account_id", F.col("p.k").alias("period_index"))
-                  .agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit")))
-    per_account = hits.groupBy("account_id").agg(
-        F.sum(F.when(F.col("date") < as_date(earliest), balance())).alias("opening"))
-    grid = per_account.select("account_id", "opening", F.explode(parr).alias("p")).select(
-        "account_id", "opening", F.col("p.k").alias("period_index"), F.col("p.s").alias("period_start"),
-        F.col("p.e").alias("period_end"))
-    full = grid.join(per_period, ["account_id", "period_index"], "left")
-    w = Window.partitionBy("account_id")
-    total = _zero("opening") + F.sum(_zero("debit") - _zero("credit")).over(w)
-    out = full.select("account_id", "period_index", "period_start", "period_end",
-                      money(_zero("debit")).alias("debit"), money(_zero("credit")).alias("credit"),
-                      money(_zero("opening")).alias("opening"), total.alias("_t"))
-    return out.select("account_id", "period_index", "period_start", "period_end", "debit", "credit", "opening",
+    slots = F.when(F.col("date") < as_date(earliest), F.array(F.lit(-1))).otherwise(F.array()).cast("array<int>")
+    hits = lines.select("account_id", "debit", "credit", F.explode_outer(F.concat(
+        slots, F.transform(F.filter(parr, lambda p: F.col("date").between(p["s"], p["e"])), lambda p: p["k"]))).alias("k"))
+    agg = hits.groupBy("account_id", "k").agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
+    per = agg.groupBy("account_id").agg(
+        F.sum(F.when(F.col("k") == -1, F.col("debit") - F.col("credit"))).alias("opening"),
+        F.map_from_entries(F.collect_list(F.when(F.col("k") >= 0, F.struct("k", F.struct("debit", "credit"))))).alias("m"))
+    grid = per.select("account_id", _zero("opening").alias("opening"), "m", F.explode(parr).alias("p"))
+    v = F.try_element_at("m", F.col("p.k"))
+    full = grid.select("account_id", F.col("p.k").alias("period_index"), F.col("p.s").alias("period_start"),
+                       F.col("p.e").alias("period_end"), _zero(v["debit"]).alias("debit"), _zero(v["credit"]).alias("credit"),
+                       "opening", "m")
+    total = F.col("opening") + F.aggregate(F.map_values("m"), F.lit(0).cast("decimal(38,2)"),
+                                           lambda acc, x: acc + x["debit"] - x["credit"])
+    out = full.select("account_id", "period_index", "period_start", "period_end", money("debit").alias("debit"),
+                      money("credit").alias("credit"), money("opening").alias("opening"), total.alias("_t"))
+    return out.select("account_id", F.col("period_index").cast("int"), "period_start", "period_end", "debit", "credit", "opening",
                       money(F.when(F.col("_t") > 0, F.col("_t")).otherwise(0)).alias("closing_debit"),
                       money(F.when(F.col("_t") < 0, -F.col("_t")).otherwise(0)).alias("closing_credit"))
 
@@ -240,10 +233,10 @@ def general_ledger(journal_lines, accounts, date_from, date_to, fy_start, extra=
     that starts at the account's opening balance (order: date, entry, id)."""
     cols = ["company_id", "date", "move_id", "debit", "credit", *extra]
     lines = posted_lines(journal_lines, cols).filter(F.col("date") <= as_date(date_to))
-    lines = lines.join(_acc(accounts, "include_initial_balance"), "account_id")
+    lines = reuse(lines.join(_acc(accounts, "include_initial_balance"), "account_id"), "ledger_lines")
     opening = lines.groupBy("account_id").agg(F.sum(_opening_expr(date_from, fy_start)).alias("initial_balance"))
     period = lines.filter(_in(date_from, date_to))
-    run = running_sum(period, ["account_id"], ["date", "move_id", "id"], balance(), "_run")
+    run = running_sum(period, ["account_id"], ["date", "move_id", "id"], balance(), "_run", materialize=False)
     out = run.join(opening, "account_id", "left")
     return out.select("id", "account_id", "company_id", "date", "move_id", *extra, "debit", "credit",
                       money(_zero("initial_balance")).alias("initial_balance"),
@@ -254,11 +247,11 @@ def partner_grouped_ledger(journal_lines, accounts, date_from, date_to, fy_start
     """General ledger restarted for each partner within each account."""
     lines = posted_lines(journal_lines, ["partner_id", "date", "move_id", "debit", "credit"]).filter(
         F.col("date") <= as_date(date_to))
-    lines = lines.join(_acc(accounts, "include_initial_balance"), "account_id")
+    lines = reuse(lines.join(_acc(accounts, "include_initial_balance"), "account_id"), "ledger_lines")
     opening = lines.groupBy("account_id", "partner_id").agg(
         F.sum(_opening_expr(date_from, fy_start)).alias("initial_balance"))
     period = lines.filter(_in(date_from, date_to))
-    run = running_sum(period, ["account_id", "partner_id"], ["date", "move_id", "id"], balance(), "_run")
+    run = running_sum(period, ["account_id", "partner_id"], ["date", "move_id", "id"], balance(), "_run", materialize=False)
     out = run.join(opening.withColumnRenamed("account_id", "_a").withColumnRenamed("partner_id", "_p"),
                    (F.col("account_id") == F.col("_a")) & F.col("partner_id").eqNullSafe(F.col("_p")), "left")
     return out.select("id", "account_id", "partner_id", "date", "move_id", "debit", "credit",
@@ -315,8 +308,8 @@ def partner_ledger(journal_lines, accounts, date_from, date_to) -> DataFrame:
     lines = posted_lines(journal_lines, ["partner_id", "date", "move_id", "move_name", "debit", "credit"]).filter(
         _in(date_from, date_to) & F.col("partner_id").isNotNull())
     acc = accounts.filter(F.col("account_type").isin(RECEIVABLE, PAYABLE)).select(F.col("id").alias("account_id"))
-    lines = lines.join(F.broadcast(acc), "account_id")
-    run = running_sum(lines, ["partner_id"], ["date", "move_id", "id"], balance(), "_run")
+    lines = reuse(lines.join(F.broadcast(acc), "account_id"), "partner_lines")
+    run = running_sum(lines, ["partner_id"], ["date", "move_id", "id"], balance(), "_run", materialize=False)
     tot = lines.groupBy("partner_id").agg(F.sum("debit").alias("partner_debit"), F.sum("credit").alias("partner_credit"))
     out = run.join(tot, "partner_id")
     return out.select("id", "partner_id", "account_id", "date", "move_name", "debit", "credit",
@@ -330,37 +323,38 @@ def _states(states: str) -> list[str]:
 
 
 def journal_ledger(journal_lines, date_from, date_to, states: str = "posted") -> DataFrame:
-    """Entries per journal with debit and credit per entry and per journal."""
+    """Entries per journal with debit and credit per entry and per journal,
+    in one rollup over (journal, entry)."""
     cur = current_lines(journal_lines, ["journal_id", "move_id", "move_name", "state", "date", "display_type",
                                         "debit", "credit"])
     lines = cur.filter(F.col("state").isin(*_states(states)) & _in(date_from, date_to) &
                        (F.col("display_type") != "line_section"))
-    moves = lines.groupBy("journal_id", "move_id").agg(
-        F.max("move_name").alias("move_name"), F.min("date").alias("date"),
-        F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
-    journals = moves.groupBy("journal_id").agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
-    m = moves.select("journal_id", F.lit("move").alias("level"), "move_id", "move_name", "date", "debit", "credit")
-    j = journals.select("journal_id", F.lit("journal").alias("level"), F.lit(None).cast("bigint").alias("move_id"),
-                        F.lit(None).cast("string").alias("move_name"), F.lit(None).cast("date").alias("date"),
-                        "debit", "credit")
-    out = m.unionByName(j)
-    return out.withColumn("debit", money("debit")).withColumn("credit", money("credit"))
+    r = lines.rollup("journal_id", "move_id").agg(
+        F.max("move_name").alias("move_name"), F.min("date").alias("date"), F.sum("debit").alias("debit"),
+        F.sum("credit").alias("credit"), F.grouping_id().alias("_g")).filter(F.col("_g") < 3)
+    move = F.col("_g") == 0
+    return r.select("journal_id", F.when(move, "move").otherwise("journal").alias("level"),
+                    F.when(move, F.col("move_id")).alias("move_id"), F.when(move, F.col("move_name")).alias("move_name"),
+                    F.when(move, F.col("date")).alias("date"), money("debit").alias("debit"), money("credit").alias("credit"))
 
 
 def journal_tax_summary(journal_lines, date_from, date_to, states: str = "posted") -> DataFrame:
     """Base and tax debit, credit and balance per journal and tax for
-    exigible lines; a base line with two taxes counts under both."""
+    exigible lines; a base line with two taxes counts under both. Each line
+    explodes into its base and tax roles in one pass."""
     cur = current_lines(journal_lines, ["journal_id", "state", "date", "tax_exigible", "tax_line_id", "tax_ids",
                                         "debit", "credit"])
     lines = cur.filter(F.col("state").isin(*_states(states)) & _in(date_from, date_to) & F.col("tax_exigible"))
-    base = lines.select("journal_id", F.explode(F.array_distinct("tax_ids")).alias("tax_id"),
-                        F.col("debit").alias("bd"), F.col("credit").alias("bc"),
-                        F.lit(None).cast(MONEY).alias("td"), F.lit(None).cast(MONEY).alias("tc"))
-    tax = lines.filter(F.col("tax_line_id").isNotNull()).select(
-        "journal_id", F.col("tax_line_id").alias("tax_id"), F.lit(None).cast(MONEY).alias("bd"),
-        F.lit(None).cast(MONEY).alias("bc"), F.col("debit").alias("td"), F.col("credit").alias("tc"))
-    agg = base.unionByName(tax).groupBy("journal_id", "tax_id").agg(
-        *[_zero(F.sum(c)).alias(c) for c in ["bd", "bc", "td", "tc"]])
+    roles = F.concat(F.transform(F.array_distinct(F.coalesce("tax_ids", F.array().cast("array<bigint>"))),
+                                 lambda t: F.struct(t.alias("tax_id"), F.lit(True).alias("base"))),
+                     F.when(F.col("tax_line_id").isNotNull(),
+                            F.array(F.struct(F.col("tax_line_id").alias("tax_id"), F.lit(False).alias("base"))))
+                     .otherwise(F.array().cast("array<struct<tax_id:bigint,base:boolean>>")))
+    ex = lines.select("journal_id", "debit", "credit", F.explode(roles).alias("r"))
+    b = F.col("r.base")
+    agg = ex.groupBy("journal_id", F.col("r.tax_id").alias("tax_id")).agg(
+        _zero(F.sum(F.when(b, F.col("debit")))).alias("bd"), _zero(F.sum(F.when(b, F.col("credit")))).alias("bc"),
+        _zero(F.sum(F.when(~b, F.col("debit")))).alias("td"), _zero(F.sum(F.when(~b, F.col("credit")))).alias("tc"))
     return agg.select("journal_id", "tax_id", money("bd").alias("base_debit"), money("bc").alias("base_credit"),
                       money(F.col("bd") - F.col("bc")).alias("base_balance"), money("td").alias("tax_debit"),
                       money("tc").alias("tax_credit"), money(F.col("td") - F.col("tc")).alias("tax_balance"))
@@ -373,9 +367,10 @@ def liquidity_book(journal_lines, accounts, kind: str, date_from, date_to) -> Da
                                          "credit"]).filter((F.col("journal_type") == kind) &
                                                            (F.col("date") <= as_date(date_to)))
     acc = accounts.filter(F.col("account_type") == "asset_cash").select(F.col("id").alias("account_id"))
-    lines = lines.join(F.broadcast(acc), "account_id")
+    lines = reuse(lines.join(F.broadcast(acc), "account_id"), "cash_lines")
     opening = lines.groupBy("account_id").agg(F.sum(F.when(F.col("date") < as_date(date_from), balance())).alias("opening"))
-    run = running_sum(lines.filter(_in(date_from, date_to)), ["account_id"], ["date", "move_id", "id"], balance(), "_run")
+    run = running_sum(lines.filter(_in(date_from, date_to)), ["account_id"], ["date", "move_id", "id"], balance(), "_run",
+                      materialize=False)
     out = run.join(opening, "account_id", "left")
     return out.select("id", "account_id", "journal_id", "date", "partner_id", "debit", "credit",
                       money(_zero("opening")).alias("opening"), money(_zero("opening") + F.col("_run")).alias("balance"))
