@@ -121,17 +121,25 @@ def xyz_classification(stock_moves) -> DataFrame:
 
 def fsn_xyz_report(stock_moves, start, end) -> DataFrame:
     """Two-letter class per product: F, S or N by turnover and X, Y or Z by
-    cumulative value share, where equal values share one cumulative share."""
-    f = fsn_metrics(stock_moves, start, end).select("company_id", "product_id", "turnover")
-    v = stock_values(stock_moves)
+    cumulative value share, where equal values share one cumulative share.
+    Turnover inputs and stock value come from one aggregation over the
+    done moves; the cumulative share runs over products of a company."""
+    s, e = as_timestamp(start), as_timestamp(end)
+    t = F.col("date")
+    agg = done_moves(stock_moves).groupBy("company_id", "product_id").agg(
+        F.coalesce(F.sum(F.when(t <= s, signed_qty())), F.lit(0)).alias("opening"),
+        F.coalesce(F.sum(F.when(t <= e, signed_qty())), F.lit(0)).alias("closing"),
+        F.coalesce(F.sum(F.when((t >= s) & (t <= e) & _flow("internal", "customer"), F.col("quantity"))), F.lit(0)).alias("sales"),
+        F.sum(F.coalesce("remaining_value", F.lit(0))).alias("value"))
+    _, turn = turnover_columns(F.col("opening"), F.col("closing"), F.col("sales"))
+    v = agg.filter(F.col("value") > 0).withColumn("turnover", turn)
     wc = Window.partitionBy("company_id")
     v = v.withColumn("_share", (F.lit(100) * F.col("value")).cast("double") / F.sum("value").over(wc).cast("double"))
     w = Window.partitionBy("company_id").orderBy(F.desc("value")).rangeBetween(Window.unboundedPreceding, 0)
     v = v.withColumn("cumulative_share", F.sum("_share").over(w))
-    j = v.join(f, ["company_id", "product_id"], "left")
     fsn = fsn_class(F.col("turnover"), ("F", "S", "N"))
     xyz = xyz_class(F.col("cumulative_share"))
-    return j.select("company_id", "product_id", qty("turnover").alias("turnover"), fsn.alias("fsn"),
+    return v.select("company_id", "product_id", qty("turnover").alias("turnover"), fsn.alias("fsn"),
                     money("value").alias("value"), "cumulative_share", xyz.alias("xyz"), F.concat(fsn, xyz).alias("class"))
 
 
@@ -171,26 +179,31 @@ def stock_age_buckets(stock_moves, as_of, n_days: int) -> DataFrame:
 def demand_metrics(stock_moves, products, start, end) -> DataFrame:
     """Per company and product with any move: on-hand stock at ``end``,
     pending in and out, virtual stock, average daily sales (``ads``, 0.001
-    when there are none) and the FSN class over the same dates."""
+    when there are none) and the FSN class over the same dates, all from
+    one aggregation over the moves."""
     s, e = as_date(start), as_date(end)
     m = unique_rows(stock_moves)
     d = F.to_date("date")
+    done = F.col("state") == "done"
+    pending = F.col("state").isin(*PENDING)
+    z = lambda c: F.coalesce(c, F.lit(0))
     agg = m.groupBy("company_id", "product_id").agg(
-        F.coalesce(F.sum(F.when((F.col("state") == "done") & (d <= e), signed_qty())), F.lit(0)).alias("on_hand"),
-        F.coalesce(F.sum(F.when(F.col("state").isin(*PENDING) & (F.col("location_dest_usage") == "internal"),
-                                F.col("quantity"))), F.lit(0)).alias("pending_in"),
-        F.coalesce(F.sum(F.when(F.col("state").isin(*PENDING) & (F.col("location_usage") == "internal"),
-                                F.col("quantity"))), F.lit(0)).alias("pending_out"),
-        F.coalesce(F.sum(F.when(~F.col("state").isin("cancel", "draft") & d.between(s, e) & _flow("internal", "customer"),
-                                F.col("quantity"))), F.lit(0)).alias("sales"))
+        z(F.sum(F.when(done & (d <= e), signed_qty()))).alias("on_hand"),
+        z(F.sum(F.when(pending & (F.col("location_dest_usage") == "internal"), F.col("quantity")))).alias("pending_in"),
+        z(F.sum(F.when(pending & (F.col("location_usage") == "internal"), F.col("quantity")))).alias("pending_out"),
+        z(F.sum(F.when(~F.col("state").isin("cancel", "draft") & d.between(s, e) & _flow("internal", "customer"),
+                       F.col("quantity")))).alias("sales"),
+        z(F.sum(F.when(done & (d <= s), signed_qty()))).alias("_open"),
+        z(F.sum(F.when(done & d.between(s, e) & _flow("internal", "customer"), F.col("quantity")))).alias("_done_sales"),
+        F.count(F.when(done & (d <= e), 1)).alias("_n_done"))
     days = F.datediff(e, s) + 1
     ads = F.round(F.col("sales") / days, 2)
+    _, turn = turnover_columns(F.col("_open"), F.col("on_hand"), F.col("_done_sales"))
     agg = agg.withColumn("virtual", F.col("on_hand") + F.col("pending_in") - F.col("pending_out")).withColumn(
-        "ads", F.when(ads == 0, F.lit(0.001).cast("decimal(18,4)")).otherwise(ads).cast(QTY))
-    f = fsn_metrics(stock_moves, start, end, dates=True).select("company_id", "product_id", "turnover")
+        "ads", F.when(ads == 0, F.lit(0.001).cast("decimal(18,4)")).otherwise(ads).cast(QTY)).withColumn(
+        "turnover", F.when(F.col("_n_done") > 0, turn))
     p = F.broadcast(products.select(F.col("id").alias("product_id"), "standard_price"))
-    return (agg.join(f, ["company_id", "product_id"], "left").join(p, "product_id", "left")
-            .withColumn("fsn", fsn_class(F.col("turnover"))))
+    return agg.join(p, "product_id", "left").withColumn("fsn", fsn_class(F.col("turnover")))
 
 
 def stock_out_risk(stock_moves, products, start, end, horizon: int) -> DataFrame:

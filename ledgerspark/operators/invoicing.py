@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.money import balance, money
 from ..functions.periods import as_date
 from ..sources.tables import current_lines
-from .receivables import with_residual
+from .receivables import match_offsets
 
 
 def invoice_discount_check(journal_lines) -> DataFrame:
@@ -51,26 +51,32 @@ def insurance_excess(jobs: DataFrame, job_lines: DataFrame) -> DataFrame:
 
 
 def _open_customer_invoices(journal_lines, matches, date_from=None, date_to=None):
+    """Posted customer invoices, one row per invoice: its payment-term line
+    (partner, company, currency, residual over all matches) with the
+    untaxed and tax amounts of its other lines, from one aggregation."""
     cur = current_lines(journal_lines, ["move_id", "move_type", "state", "display_type", "partner_id", "company_id",
-                                        "currency", "date", "debit", "credit", "amount_currency"])
+                                        "currency", "date", "debit", "credit"])
     inv = cur.filter((F.col("move_type") == "out_invoice") & (F.col("state") == "posted"))
     if date_from is not None:
         inv = inv.filter(F.col("date").between(as_date(date_from), as_date(date_to)))
-    pt = with_residual(inv.filter(F.col("display_type") == "payment_term"), matches, None)
-    return inv, pt
+    is_pt = F.col("display_type") == "payment_term"
+    moves = inv.groupBy("move_id").agg(
+        F.max_by(F.struct(F.col("id").alias("pt_id"), "partner_id", "company_id", "currency",
+                          balance().alias("pt_balance")), F.when(is_pt, F.col("id"))).alias("pt"),
+        F.sum(F.when(F.col("display_type") == "product", F.col("credit") - F.col("debit"))).alias("untaxed"),
+        F.sum(F.when(F.col("display_type") == "tax", F.col("credit") - F.col("debit"))).alias("tax"))
+    moves = moves.filter(F.col("pt").isNotNull()).select("move_id", "pt.*", "untaxed", "tax")
+    off = match_offsets(matches).withColumnRenamed("id", "pt_id")
+    j = moves.join(off, "pt_id", "left")
+    return j.withColumn("residual", money(F.col("pt_balance") + F.coalesce("matched", F.lit(0)))).drop("matched", "matched_currency")
 
 
 def consolidated_invoices(journal_lines, matches, date_from, date_to) -> DataFrame:
     """Per partner: that partner's posted, unpaid customer invoices of the
     period across all companies, merged into one total (untaxed, tax,
     residual and the companies involved)."""
-    inv, pt = _open_customer_invoices(journal_lines, matches, date_from, date_to)
-    open_pt = pt.filter(F.col("residual") != 0).select("move_id", "partner_id", "company_id", "residual")
-    amounts = inv.groupBy("move_id").agg(
-        F.sum(F.when(F.col("display_type") == "product", F.col("credit") - F.col("debit"))).alias("untaxed"),
-        F.sum(F.when(F.col("display_type") == "tax", F.col("credit") - F.col("debit"))).alias("tax"))
-    j = open_pt.join(amounts, "move_id", "left")
-    agg = j.groupBy("partner_id").agg(
+    open_inv = _open_customer_invoices(journal_lines, matches, date_from, date_to).filter(F.col("residual") != 0)
+    agg = open_inv.groupBy("partner_id").agg(
         F.countDistinct("move_id").alias("invoice_count"), F.sum(F.coalesce("untaxed", F.lit(0))).alias("untaxed"),
         F.sum(F.coalesce("tax", F.lit(0))).alias("tax"), F.sum("residual").alias("residual"),
         F.array_sort(F.collect_set("company_id")).alias("companies"))
@@ -81,7 +87,6 @@ def consolidated_invoices(journal_lines, matches, date_from, date_to) -> DataFra
 def settlement_payments(journal_lines, matches) -> DataFrame:
     """One inbound payment proposal per posted customer invoice with an open
     residual; the key ``PAY-<move id>`` makes reruns idempotent."""
-    _, pt = _open_customer_invoices(journal_lines, matches)
-    open_pt = pt.filter(F.col("residual") > 0)
+    open_pt = _open_customer_invoices(journal_lines, matches).filter(F.col("residual") > 0)
     return open_pt.select(F.concat(F.lit("PAY-"), F.col("move_id").cast("string")).alias("payment_key"), "move_id",
                           "partner_id", "company_id", "currency", F.col("residual").alias("amount"))

@@ -92,7 +92,8 @@ def aged_receivables(journal_lines, matches, accounts, as_of) -> DataFrame:
 def open_items(journal_lines, matches, accounts, as_of) -> DataFrame:
     """Open receivable and payable items at ``as_of`` with the original
     amount, residual and a ``ref - name`` label, plus partner and account
-    subtotal rows (``level`` = line, partner, account)."""
+    subtotal rows (``level`` = line, partner, account), all from one
+    rollup over (account, partner, line)."""
     lines = typed_lines(journal_lines, accounts, [RECEIVABLE, PAYABLE],
                         ["partner_id", "due_date", "move_name", "ref", "name", "debit", "credit",
                          "amount_currency"], as_of)
@@ -100,20 +101,18 @@ def open_items(journal_lines, matches, accounts, as_of) -> DataFrame:
     ref, name = F.col("ref"), F.col("name")
     label = (F.when(ref.isNotNull() & name.isNotNull() & (ref != name), F.concat_ws(" - ", ref, name))
              .otherwise(F.coalesce(ref, name)))
-    items = res.select("id", "account_id", "partner_id", "date", "due_date", "move_name",
-                       label.alias("label"), money(balance()).alias("original"), "residual")
-    totals = (items.rollup("account_id", "partner_id")
-              .agg(F.sum("original").alias("original"), F.sum("residual").alias("residual"),
-                   F.grouping_id().alias("_g"))
-              .filter(F.col("_g") < 3))
-    totals = totals.select(
-        F.when(F.col("_g") == 0, "partner").otherwise("account").alias("level"),
-        F.lit(None).cast("bigint").alias("id"), "account_id",
-        F.when(F.col("_g") == 0, F.col("partner_id")).alias("partner_id"),
-        F.lit(None).cast("date").alias("date"), F.lit(None).cast("date").alias("due_date"),
-        F.lit(None).cast("string").alias("move_name"), F.lit(None).cast("string").alias("label"),
-        money("original").alias("original"), money("residual").alias("residual"))
-    return items.select(F.lit("line").alias("level"), *items.columns).unionByName(totals)
+    items = res.select("id", "account_id", "partner_id", "date", "due_date", "move_name", label.alias("label"),
+                       balance().alias("original"), "residual")
+    r = items.rollup("account_id", "partner_id", "id").agg(
+        F.first("date").alias("date"), F.first("due_date").alias("due_date"), F.first("move_name").alias("move_name"),
+        F.first("label").alias("label"), F.sum("original").alias("original"), F.sum("residual").alias("residual"),
+        F.grouping_id().alias("_g")).filter(F.col("_g") < 7)
+    line, partner = F.col("_g") == 0, F.col("_g") == 1
+    return r.select(F.when(line, "line").when(partner, "partner").otherwise("account").alias("level"),
+                    F.when(line, F.col("id")).alias("id"), "account_id",
+                    F.when(line | partner, F.col("partner_id")).alias("partner_id"),
+                    *[F.when(line, F.col(c)).alias(c) for c in ["date", "due_date", "move_name", "label"]],
+                    money("original").alias("original"), money("residual").alias("residual"))
 
 
 def aged_custom_buckets(journal_lines, matches, accounts, as_of, limits: list[int]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, balance, money
 from ..functions.periods import as_date, shift_range
+from ..functions.reuse import reuse
 from ..sources.tables import current_lines
 
 
@@ -33,23 +34,29 @@ def effective_taxes(taxes: DataFrame) -> DataFrame:
     return direct.unionByName(via_group)
 
 
-def _base_rows(lines: DataFrame, taxes: DataFrame, expand_groups: bool) -> DataFrame:
-    """One row per (line, tax) the line is a base of; each line counts once
-    per tax."""
-    ex = lines.select("id", "debit", "credit", F.explode("tax_ids").alias("tax_id"))
-    if expand_groups:
-        ex = ex.join(F.broadcast(effective_taxes(taxes)), "tax_id").select(
-            "id", "debit", "credit", F.col("eff_tax_id").alias("tax_id"))
-    return ex.dropDuplicates(["id", "tax_id"])
-
-
 def _net_and_tax(lines: DataFrame, taxes: DataFrame, expand_groups: bool) -> DataFrame:
-    base = _base_rows(lines, taxes, expand_groups).select(
-        "tax_id", balance().alias("net"), F.lit(None).cast(MONEY).alias("tax"))
-    tax = lines.filter(F.col("tax_line_id").isNotNull()).select(
-        F.col("tax_line_id").alias("tax_id"), F.lit(None).cast(MONEY).alias("net"), balance().alias("tax"))
-    return base.unionByName(tax).groupBy("tax_id").agg(
-        F.coalesce(F.sum("net"), F.lit(0)).alias("net"), F.coalesce(F.sum("tax"), F.lit(0)).alias("tax"))
+    """Net (base lines, once per tax) and tax (tax lines) per tax in one
+    pass: each line explodes into its base roles (one per tax id) and its
+    tax role. Group taxes are replaced by their children through a
+    broadcast map of the (fixed-size) tax table; a line's repeated taxes
+    are dropped per line id, which needs no shuffle because the current
+    lines are already partitioned by id."""
+    roles = F.concat(F.transform(F.coalesce("tax_ids", F.array().cast("array<bigint>")),
+                                 lambda t: F.struct(t.alias("tax_id"), F.lit(True).alias("base"))),
+                     F.when(F.col("tax_line_id").isNotNull(),
+                            F.array(F.struct(F.col("tax_line_id").alias("tax_id"), F.lit(False).alias("base"))))
+                     .otherwise(F.array().cast("array<struct<tax_id:bigint,base:boolean>>")))
+    ex = lines.select("id", balance().alias("bal"), F.explode(roles).alias("r")).select(
+        "id", "bal", F.col("r.tax_id").alias("tax_id"), F.col("r.base").alias("base"))
+    if expand_groups:
+        eff = F.broadcast(effective_taxes(taxes).withColumn("base", F.lit(True)))
+        ex = ex.join(eff, ["tax_id", "base"], "left").select(
+            "id", "bal", "base", F.coalesce("eff_tax_id", "tax_id").alias("tax_id"))
+        ex = ex.filter(~F.col("base") | F.col("tax_id").isNotNull())
+    ex = ex.dropDuplicates(["id", "tax_id", "base"])
+    return ex.groupBy("tax_id").agg(
+        F.coalesce(F.sum(F.when(F.col("base"), F.col("bal"))), F.lit(0)).alias("net"),
+        F.coalesce(F.sum(F.when(~F.col("base"), F.col("bal"))), F.lit(0)).alias("tax"))
 
 
 def _exigible_lines(journal_lines, date_from, date_to) -> DataFrame:
@@ -117,15 +124,21 @@ def tax_comparison(journal_lines, taxes, date_from, date_to, n: int, unit: str)
 def vat_transactions(journal_lines, partners, date_from, date_to) -> DataFrame:
     """One row per document and tax with partner, partner tax number, net
     and tax; several lines of one document and tax are summed."""
-    lines = _exigible_lines(journal_lines, date_from, date_to)
-    base = lines.select("move_id", F.explode(F.array_distinct("tax_ids")).alias("tax_id"), balance().alias("net"),
-                        F.lit(None).cast(MONEY).alias("tax"))
-    tax = lines.filter(F.col("tax_line_id").isNotNull()).select(
-        "move_id", F.col("tax_line_id").alias("tax_id"), F.lit(None).cast(MONEY).alias("net"), balance().alias("tax"))
-    agg = base.unionByName(tax).groupBy("move_id", "tax_id").agg(
-        money(F.coalesce(F.sum("net"), F.lit(0))).alias("net"), money(F.coalesce(F.sum("tax"), F.lit(0))).alias("tax"))
-    cur = current_lines(journal_lines, ["state", "move_id", "move_name", "date", "partner_id", "display_type"])
-    moves = cur.filter(F.col("state") == "posted").groupBy("move_id").agg(
+    cur = reuse(current_lines(journal_lines, ["state", "move_id", "move_name", "date", "partner_id", "display_type",
+                                              "tax_exigible", "tax_line_id", "tax_ids", "debit", "credit"])
+                .filter(F.col("state") == "posted"), "posted_lines")
+    lines = cur.filter(F.col("tax_exigible") & _in(date_from, date_to))
+    roles = F.concat(F.transform(F.array_distinct(F.coalesce("tax_ids", F.array().cast("array<bigint>"))),
+                                 lambda t: F.struct(t.alias("tax_id"), F.lit(True).alias("base"))),
+                     F.when(F.col("tax_line_id").isNotNull(),
+                            F.array(F.struct(F.col("tax_line_id").alias("tax_id"), F.lit(False).alias("base"))))
+                     .otherwise(F.array().cast("array<struct<tax_id:bigint,base:boolean>>")))
+    ex = lines.select("move_id", balance().alias("bal"), F.explode(roles).alias("r"))
+    b = F.col("r.base")
+    agg = ex.groupBy("move_id", F.col("r.tax_id").alias("tax_id")).agg(
+        money(F.coalesce(F.sum(F.when(b, F.col("bal"))), F.lit(0))).alias("net"),
+        money(F.coalesce(F.sum(F.when(~b, F.col("bal"))), F.lit(0))).alias("tax"))
+    moves = cur.groupBy("move_id").agg(
         F.max("move_name").alias("move_name"), F.max("date").alias("date"),
         F.coalesce(F.min(F.when(F.col("display_type") == "payment_term", F.col("partner_id"))),
                    F.min("partner_id")).alias("partner_id"))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from ..functions.reuse import reuse
 from ..operators import assets as fa
 from . import params as P
 from .common import Tables
 
 
 def _assets(t):
-    return fa.assets_from_bills(t.journal_lines, t.products)
+    """Assets from bills, written once: schedules and entries both read them."""
+    return reuse(fa.assets_from_bills(t.journal_lines, t.products), "assets")
 
 
 def assets_from_bills(spark, base_dir):
-    return _assets(Tables(spark, base_dir))
+    t = Tables(spark, base_dir)
+    return fa.assets_from_bills(t.journal_lines, t.products)
 
 
 def depreciation_linear(spark, base_dir):

@@ -7,7 +7,7 @@ f AS (SELECT *, (o + c) / 2 AS avg, CASE WHEN s = 0 THEN 0 WHEN (o + c) = 0 THEN
 v AS (SELECT company_id, product_id, sum(coalesce(remaining_value, 0)) AS value FROM done GROUP BY 1, 2 HAVING sum(coalesce(remaining_value, 0)) > 0),
 s AS (SELECT *, 100.0 * CAST(value AS DOUBLE) / CAST(sum(value) OVER (PARTITION BY company_id) AS DOUBLE) AS share FROM v),
 c AS (SELECT *, sum(share) OVER (PARTITION BY company_id ORDER BY value DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM s),
-k AS (SELECT c.*, f.t, CASE WHEN f.t > 3 THEN 'F' WHEN f.t BETWEEN 1 AND 3 THEN 'S' ELSE 'N' END AS fsn,
+k AS (SELECT c.*, CASE WHEN f.product_id IS NULL THEN 0 ELSE f.t END AS t, CASE WHEN f.t > 3 THEN 'F' WHEN f.t BETWEEN 1 AND 3 THEN 'S' ELSE 'N' END AS fsn,
         CASE WHEN cum < 70 THEN 'X' WHEN cum <= 90 THEN 'Y' ELSE 'Z' END AS xyz
       FROM c LEFT JOIN f ON f.company_id = c.company_id AND f.product_id = c.product_id)
 SELECT company_id, product_id, CAST(t AS DECIMAL(18,4)) AS turnover, fsn, CAST(value AS DECIMAL(18,2)) AS value, cum AS cumulative_share, xyz, fsn || xyz AS class FROM k
