@@ -141,7 +141,7 @@ def compute_payslips(slips: DataFrame, applicable: DataFrame, rules: DataFrame,
                code: F.when(cond, total).otherwise(F.col(code))}
         if cat:
             new[f"cat_{cat}"] = F.col(f"cat_{cat}") + F.when(cond, total - F.col(code)).otherwise(0)
-        df = df.select(*[F.col(c) for c in df.columns if c not in new], *[e.alias(n) for n, e in new.items()])
+        df = df.withColumns(new)
         if checkpoint_every and (i + 1) % checkpoint_every == 0:
             df = df.checkpoint()
     lines = F.array(*[F.struct(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"), F.lit(r["code"]).alias("code"),
