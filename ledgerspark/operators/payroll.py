@@ -3,7 +3,7 @@ category and register totals, payroll entries, payslip history, loans and
 salary advances.
 
 Salary rules are configuration: a small table of Spark SQL expressions.
-The driver reads that table once and turns each rule into columns; the
+Spark's driver reads that table once and turns each rule into columns; the
 executors then evaluate all rules for all payslips in one projection
 chain. Expressions can read ``wage``, the worked-day columns (``work100_days``,
 ``work100_hours``, ``<leave type>_days``), inputs (``input_<CODE>``), earlier
@@ -45,7 +45,7 @@ def applicable_rules(assignments: DataFrame, structures: DataFrame, rules: DataF
     """Rules of each employee's structure and its ancestors, with the
     children of those rules, in sequence order, with their input codes.
     ``assignments`` maps ``employee_id`` to ``structure_id``. Structures and
-    rules are small configuration tables, resolved once on the driver; the
+    rules are small configuration tables, resolved once on Spark's driver; the
     result is joined to the (large) assignments."""
     spark = assignments.sparkSession
     st = [(r["structure_id"], r["parent_id"]) for r in structures.select("structure_id", "parent_id").collect()]

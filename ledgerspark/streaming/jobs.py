@@ -24,9 +24,19 @@ def _table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_stream(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Run ``stream`` over everything available now through ``handler``
-    (a foreachBatch function) with progress kept at ``checkpoint``."""
+    (a foreachBatch function) with progress kept at ``checkpoint``. State
+    of de-duplication and windows can span years of feed, so it is kept in
+    RocksDB (on local disk, spilled and snapshotted to the checkpoint)
+    unless the session chose a state store already."""
+    spark = stream.sparkSession
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
+            spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     q = (stream.writeStream.outputMode(mode).foreachBatch(handler)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
