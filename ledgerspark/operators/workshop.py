@@ -245,3 +245,49 @@ def jobs_from_estimates(jobs: DataFrame, job_lines: DataFrame) -> DataFrame:
     return out.select(F.col("d.document_type").alias("document_type"), F.col("d.document_key").alias("document_key"),
                       "job_id", "estimate_line_id", "department", "product_id", "quantity", "price_unit", "discount",
                       F.col("d.assigned_hours").alias("assigned_hours"))
+
+
+def vehicle_catalog(stock_book: DataFrame) -> DataFrame:
+    """Vehicle products from stock-book rows (``row_id, vin, model,
+    landing_price, quantity``): code ``VEH-`` plus the first eight VIN
+    characters in upper case, cost = landing price; rows whose VIN appears
+    more than once or whose quantity is not 1 are flagged."""
+    vin = F.upper(F.regexp_replace(F.col("vin"), r"\s+", ""))
+    b = stock_book.withColumn("_vin", vin)
+    counts = b.groupBy("_vin").agg(F.count(F.lit(1)).alias("_n"))
+    j = b.join(counts, "_vin", "left")
+    return j.select("row_id", F.col("_vin").alias("vin"), F.concat(F.lit("VEH-"), F.substring("_vin", 1, 8)).alias("default_code"),
+                    "model", F.col("landing_price").alias("standard_price"), "quantity",
+                    (F.col("_vin").isNotNull() & (F.col("_n") > 1)).alias("repeated_vin"),
+                    (F.col("quantity") != 1).alias("odd_quantity"))
+
+
+def contract_usage(contracts: DataFrame, jobs: DataFrame, job_lines: DataFrame, journal_lines: DataFrame) -> DataFrame:
+    """Per service contract (``contract_id, partner_id, date_start,
+    date_end, services``): jobs of its customer in its dates, their
+    customer invoices, the services used (departments of the jobs' lines
+    that the contract covers) and the services chosen again after a job
+    had been billed."""
+    c = contracts.select("contract_id", "partner_id", "date_start", "date_end", "services")
+    j = jobs.select(F.col("id").alias("job_id"), "partner_id", "created_at")
+    cj = c.join(j, "partner_id").filter(F.to_date("created_at").between(F.col("date_start"), F.col("date_end")))
+    cur = current_lines(journal_lines, ["move_type", "state", "job_id", "move_id", "date"])
+    inv = (cur.filter((F.col("move_type") == "out_invoice") & (F.col("state") != "cancel") & F.col("job_id").isNotNull())
+           .groupBy("job_id").agg(F.countDistinct("move_id").alias("invoices"), F.min("date").alias("billed_on")))
+    depts = job_lines.withColumn("dept", normalize_department()).groupBy("job_id").agg(F.collect_set("dept").alias("depts"))
+    x = cj.join(inv, "job_id", "left").join(depts, "job_id", "left").withColumn(
+        "used", F.array_intersect(F.coalesce("depts", F.array().cast("array<string>")), F.col("services")))
+    totals = x.groupBy("contract_id", "partner_id").agg(
+        F.count(F.lit(1)).alias("job_count"), F.coalesce(F.sum("invoices"), F.lit(0)).cast("bigint").alias("invoice_count"))
+    # A service is chosen again when a job using it was created after
+    # another job using it had been billed: per service, the latest use is
+    # later than the earliest billing.
+    per_service = x.select("contract_id", "created_at", "billed_on", F.explode("used").alias("service")).groupBy(
+        "contract_id", "service").agg(F.max(F.to_date("created_at")).alias("_last_use"), F.min("billed_on").alias("_first_bill"))
+    svc = per_service.groupBy("contract_id").agg(
+        F.array_sort(F.collect_list("service")).alias("used_services"),
+        F.array_sort(F.collect_list(F.when(F.col("_last_use") > F.col("_first_bill"), F.col("service")))).alias("services_chosen_again"))
+    out = totals.join(svc, "contract_id", "left")
+    return out.select("contract_id", "partner_id", "job_count", "invoice_count",
+                      F.coalesce("used_services", F.array().cast("array<string>")).alias("used_services"),
+                      F.coalesce("services_chosen_again", F.array().cast("array<string>")).alias("services_chosen_again"))

@@ -55,3 +55,12 @@ def test_price_included_tax_is_taken_out_of_the_price(spark):
     lines = spark.createDataFrame(rows, SCHEMAS["job_lines"])
     r = ws.job_line_pricing(lines, _taxes(spark)).collect()[0]
     assert (r["base"], r["tax"], r["total"]) == (D(200), D(10), D(210))
+
+
+def test_vehicle_catalog_codes_and_flags(spark):
+    # Stock-book rows made up for the test: a repeated VIN in another case and a quantity of 2.
+    rows = [(1, "wvw zzz1jz3w386752", "Van", D(1000), D(1)), (2, "WVWZZZ1JZ3W386752", "Van", D(1000), D(1)),
+            (3, "JH4KA8260MC012345", "Coupe", D(2000), D(2))]
+    book = spark.createDataFrame(rows, "row_id bigint, vin string, model string, landing_price decimal(18,4), quantity decimal(18,4)")
+    got = {r["row_id"]: (r["default_code"], r["repeated_vin"], r["odd_quantity"]) for r in ws.vehicle_catalog(book).collect()}
+    assert got == {1: ("VEH-WVWZZZ1J", True, False), 2: ("VEH-WVWZZZ1J", True, False), 3: ("VEH-JH4KA826", False, True)}
