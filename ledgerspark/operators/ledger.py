@@ -566,28 +566,34 @@ def financial_statement(journal_lines, accounts, layout: list[dict], date_from,
 
 # --- currencies ------------------------------------------------------------------------
 
-def company_currencies(journal_lines) -> DataFrame:
+def company_currencies(lines) -> DataFrame:
     """Each company's own currency: the currency of its lines whose
-    currency amount equals their balance (most such lines wins)."""
-    cur = current_lines(journal_lines, ["company_id", "currency", "debit", "credit", "amount_currency"])
-    same = cur.filter((F.col("amount_currency") == balance()) & (balance() != 0))
+    currency amount equals their balance (most such lines wins). ``lines``
+    are current journal lines."""
+    same = lines.filter((F.col("amount_currency") == balance()) & (balance() != 0))
     counts = same.groupBy("company_id", "currency").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy("company_id").agg(F.max_by("currency", F.struct("n", "currency")).alias("company_currency"))
 
 
-def implied_rates(journal_lines) -> DataFrame:
+def implied_rates(lines) -> DataFrame:
     """Daily rates implied by booked foreign-currency lines: units of the
     company currency per unit of the line currency
-    (``from_currency, to_currency, date, rate``)."""
-    cur = current_lines(journal_lines, ["company_id", "currency", "date", "state", "debit", "credit", "amount_currency"])
-    cc = company_currencies(journal_lines)
-    fx = cur.filter((F.col("state") == "posted") & (F.col("amount_currency") != 0)).join(F.broadcast(cc), "company_id")
+    (``from_currency, to_currency, date, rate``). ``lines`` are current
+    journal lines with state, company, currency, date and amounts."""
+    cc = company_currencies(lines)
+    fx = lines.filter((F.col("state") == "posted") & (F.col("amount_currency") != 0)).join(F.broadcast(cc), "company_id")
     fx = fx.filter((F.col("currency") != F.col("company_currency")) &
                    (F.signum(balance()) == F.signum("amount_currency")))
-    # Weighted by size: total company amount over total currency amount.
+    # Weighted by size: total company amount over total currency amount,
+    # rounded half up to 8 places in exact integer arithmetic on cents
+    # (decimal division would round twice).
     agg = fx.groupBy(F.col("currency").alias("from_currency"), F.col("company_currency").alias("to_currency"), "date").agg(
-        F.try_divide(F.sum(F.abs(balance())), F.sum(F.abs("amount_currency"))).cast("decimal(18,8)").alias("rate"))
-    return agg.filter(F.col("rate") > 0)
+        (F.sum(F.abs(balance())) * 100).cast("decimal(38,0)").alias("_a"),
+        (F.sum(F.abs("amount_currency")) * 100).cast("decimal(38,0)").alias("_b"))
+    agg = agg.filter(F.col("_b") > 0).withColumn(
+        "rate", (F.expr("(_a * 200000000 + _b) div (2 * _b)").cast("decimal(18,0)") * F.lit(0.00000001).cast("decimal(9,8)"))
+        .cast("decimal(18,8)"))
+    return agg.filter(F.col("rate") > 0).drop("_a", "_b")
 
 
 def daily_rates(rates: DataFrame, until) -> DataFrame:
@@ -603,13 +609,14 @@ def daily_rates(rates: DataFrame, until) -> DataFrame:
 
 
 def convert_currency(df: DataFrame, rates: DataFrame, to_currency: str, amount="amount_currency", currency="currency",
-                     date="date") -> DataFrame:
+                     date="date", until=None) -> DataFrame:
     """Add ``rate`` and ``converted``: ``amount`` in ``to_currency`` at the
     latest rate on or before ``date``. A direct rate is used when there is
     one, else a triangulation through one intermediate currency on the
     same day; amounts already in ``to_currency`` use rate 1. The lookup is
-    an equi-join on (currency, day) against the daily rate grid."""
-    until = df.select(F.max(date)).scalar()
+    an equi-join on (currency, day) against the daily rate grid, which
+    runs to ``until`` (default: the last date of ``df``)."""
+    until = df.select(F.max(date)).scalar() if until is None else as_date(until)
     grid = daily_rates(rates, until)
     direct = grid.filter(F.col("to_currency") == to_currency).select(
         F.col("from_currency").alias("_cur"), F.col("date").alias("_day"), F.col("rate").alias("_r1"))

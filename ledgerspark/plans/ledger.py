@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ledger as gl
 from ..sources.feed import CurrentLinesTable
+from ..functions.reuse import reuse
 from ..sources.tables import current_lines
 from . import params as P
 from .common import Tables, new_run_dir
@@ -144,8 +145,9 @@ def currency_conversion(spark, base_dir):
     the latest rate implied by booked foreign-currency lines on or before
     the line's date."""
     t = Tables(spark, base_dir)
-    lines = current_lines(t.journal_lines, ["state", "company_id", "date", "currency", "amount_currency"]).filter(
-        F.col("state") == "posted")
-    out = gl.convert_currency(lines, gl.implied_rates(t.journal_lines), P.REPORTING_CURRENCY)
+    cur = reuse(current_lines(t.journal_lines, ["state", "company_id", "date", "currency", "debit", "credit",
+                                                "amount_currency"]), "current_lines")
+    lines = cur.filter(F.col("state") == "posted")
+    out = gl.convert_currency(lines, gl.implied_rates(cur), P.REPORTING_CURRENCY)
     return out.select("id", "company_id", "date", "currency", "amount_currency", "rate",
                       F.col("converted").alias("amount_reporting"))
