@@ -23,3 +23,13 @@ def reuse(df: DataFrame, name: str = "part") -> DataFrame:
     path = f"{root.rstrip('/')}/ledgerspark-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an iterative job's intermediate with a reliable
+    checkpoint in the session's checkpoint folder; without one configured
+    the lineage is kept (the iterations are few and bounded)."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return df

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import as_date, as_timestamp, is_weekday
-from ..session import checkpoint_dir
+from ..functions.reuse import cut
 
 
 def headcount_on(day: F.Column) -> F.Column:
@@ -174,14 +174,12 @@ def manager_chain(employees, max_depth: int | None = None) -> DataFrame:
     of the shortest path. Breadth-first: each round extends the newest
     pairs by one management edge and keeps pairs not seen before, so a
     cycle ends the walk. Each round's result is checkpointed to the shared
-    checkpoint folder to keep the plan small."""
-    spark = employees.sparkSession
-    checkpoint_dir(spark)
+    checkpoint folder (when one is configured) to keep the plan small."""
     ids = employees.select(F.col("id").alias("manager_id"))
     edges = employees.filter(F.col("parent_id").isNotNull()).select(
         F.col("id").alias("employee_id"), F.col("parent_id").alias("manager_id")).join(ids, "manager_id", "left_semi")
     step = edges.select(F.col("employee_id").alias("via"), F.col("manager_id").alias("next_manager"))
-    reach = edges.withColumn("depth", F.lit(1)).checkpoint()
+    reach = cut(edges.withColumn("depth", F.lit(1)))
     frontier = reach
     depth = 1
     while not frontier.isEmpty() and (max_depth is None or depth < max_depth):
@@ -189,8 +187,8 @@ def manager_chain(employees, max_depth: int | None = None) -> DataFrame:
         nxt = (frontier.join(step, frontier["manager_id"] == step["via"])
                .select("employee_id", F.col("next_manager").alias("manager_id")).distinct()
                .join(reach, ["employee_id", "manager_id"], "left_anti").withColumn("depth", F.lit(depth)))
-        frontier = nxt.checkpoint()
-        reach = reach.unionByName(frontier).checkpoint()
+        frontier = cut(nxt)
+        reach = cut(reach.unionByName(frontier))
     return reach.select("employee_id", "manager_id", F.col("depth").cast("int"))
 
 

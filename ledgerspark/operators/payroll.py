@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, money
+from ..functions.reuse import cut
 from ..functions.periods import as_date
 
 RULE_COLUMNS = ["rule_id", "structure_id", "code", "name", "sequence", "category", "parent_rule_id", "condition_kind",
@@ -143,7 +144,7 @@ def compute_payslips(slips: DataFrame, applicable: DataFrame, rules: DataFrame,
             new[f"cat_{cat}"] = F.col(f"cat_{cat}") + F.when(cond, total - F.col(code)).otherwise(0)
         df = df.withColumns(new)
         if checkpoint_every and (i + 1) % checkpoint_every == 0:
-            df = df.checkpoint()
+            df = cut(df)
     lines = F.array(*[F.struct(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"), F.lit(r["code"]).alias("code"),
                                F.lit(r["category"]).alias("category"), F.lit(r["sequence"]).cast("int").alias("sequence"),
                                F.col(f"_ok_{r['rule_id']}").alias("ok"), F.col(f"_amt_{r['rule_id']}").alias("amount"),
