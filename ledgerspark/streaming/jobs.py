@@ -4,8 +4,10 @@ timers and depreciation posting."""
 from __future__ import annotations
 
 import io
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -194,6 +196,9 @@ def stream_labour_hours(spark: SparkSession, source: str, schema: str, out_dir:
     """Worked hours per timesheet from a stream of timer events
     (``event_id, timesheet_id, ts, action``), keeping each timesheet's open
     timer as state and emitting a row when the timer ends."""
+    # Ship the state function with the job rather than requiring this
+    # package on every executor.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     ev = spark.readStream.schema(schema).parquet(source)
     hours = ev.groupBy("timesheet_id").applyInPandasWithState(
         _timer_step, HOURS_SCHEMA, TIMER_STATE, "append", GroupStateTimeout.NoTimeout)
