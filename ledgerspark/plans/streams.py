@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from ..operators import assets as fa
 from ..operators import receivables as ar
 from ..streaming import jobs as st

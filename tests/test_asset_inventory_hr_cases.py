@@ -3,8 +3,6 @@ hand-built rows."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from ledgerspark.operators import assets as fa
 from ledgerspark.operators import hr
 from ledgerspark.operators import inventory as inv
