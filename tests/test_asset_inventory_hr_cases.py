@@ -99,3 +99,26 @@ def test_manager_chain_matches_a_walk_and_stops_at_cycles(spark):
             seen.add(cur)
             cur, depth = parent.get(cur), depth + 1
     assert got == expected
+
+
+def test_stock_movement_flows(spark):
+    t = lambda d: dt.datetime(2024, 1, d)
+    rows = [(1, "supplier", "internal", 10, t(1), None), (1, "internal", "customer", 3, t(5), None),
+            (1, "customer", "internal", 1, t(6), None), (1, "internal", "internal", 2, t(7), None),
+            (1, "internal", "inventory", 1, t(8), None), (1, "internal", "customer", 4, t(20), None)]
+    out = inv.stock_movement(_moves(spark, rows), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 10)).collect()[0]
+    assert (out["opening"], out["sales"], out["sales_return"], out["internal_in"], out["internal_out"],
+            out["adjustment_out"], out["closing"]) == (D(10), D(3), D(1), D(2), D(2), D(1), D(7))
+
+
+def test_currency_conversion_as_of_and_through_a_third_currency(spark):
+    from ledgerspark.operators import ledger as gl
+    rates = spark.createDataFrame([("USD", "EUR", dt.date(2024, 1, 1), D("0.9")), ("USD", "EUR", dt.date(2024, 1, 10), D("0.8")),
+                                   ("GBP", "USD", dt.date(2024, 1, 5), D("1.25"))],
+                                  "from_currency string, to_currency string, date date, rate decimal(18,8)")
+    lines = spark.createDataFrame([(1, dt.date(2023, 12, 31), "USD", D(100)), (2, dt.date(2024, 1, 9), "USD", D(100)),
+                                   (3, dt.date(2024, 1, 10), "USD", D(100)), (4, dt.date(2024, 1, 12), "GBP", D(100)),
+                                   (5, dt.date(2024, 1, 3), "GBP", D(100)), (6, dt.date(2024, 1, 3), "EUR", D(100))],
+                                  "id bigint, date date, currency string, amount_currency decimal(18,2)")
+    got = {r["id"]: r["converted"] for r in gl.convert_currency(lines, rates, "EUR").collect()}
+    assert got == {1: None, 2: D(90), 3: D(80), 4: D(100), 5: None, 6: D(100)}
