@@ -9,6 +9,8 @@ a huge account spread over many tasks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -629,3 +631,74 @@ def convert_currency(df: DataFrame, rates: DataFrame, to_currency: str, amount="
     rate = F.when(F.col(currency) == to_currency, F.lit(1)).otherwise(F.coalesce("_r1", "_r2")).cast("decimal(18,8)")
     return (j.withColumn("rate", rate).withColumn("converted", money(F.col(amount) * F.col("rate")))
             .drop("_cur", "_day", "_r1", "_r2"))
+
+
+# --- report scope -----------------------------------------------------------------------
+
+@dataclass(frozen=True)
+class Scope:
+    """What a ledger report covers. Date modes: ``range`` (date_from to
+    date_to), ``before`` (strictly before date_from) and ``range_with_history``
+    (the range plus all earlier lines of accounts that carry forward).
+    Empty tuples mean no restriction; ``cash_basis_journal`` keeps only that
+    journal's lines (cash-basis reports)."""
+    date_from: object = None
+    date_to: object = None
+    date_mode: str = "range"
+    states: tuple = ("posted",)
+    companies: tuple = ()
+    journals: tuple = ()
+    accounts: tuple = ()
+    account_tags: tuple = ()
+    analytic_accounts: tuple = ()
+    partners: tuple = ()
+    partner_categories: tuple = ()
+    reconciled_after: object = None
+    cash_basis_journal: int | None = None
+
+
+def filter_lines(lines: DataFrame, accounts: DataFrame, scope: Scope, partners: DataFrame | None = None,
+                 account_tags: DataFrame | None = None, matches: DataFrame | None = None) -> DataFrame:
+    """Current lines restricted to a report scope. Every restriction is a
+    column predicate or a semi-join against a small table, so it is pushed
+    down and never multiplies lines. ``account_tags`` is ``(account_id,
+    tag_id)``; with ``reconciled_after`` only lines with a match after that
+    date, or none at all, are kept."""
+    out = lines.filter(F.col("state").isin(*scope.states)) if scope.states else lines
+    if scope.cash_basis_journal is not None:
+        out = out.filter(F.col("journal_id") == scope.cash_basis_journal)
+    for col, values in (("company_id", scope.companies), ("journal_id", scope.journals),
+                        ("account_id", scope.accounts), ("partner_id", scope.partners)):
+        if values:
+            out = out.filter(F.col(col).isin(*values))
+    d = F.col("date")
+    if scope.date_mode == "before" and scope.date_from is not None:
+        out = out.filter(d < as_date(scope.date_from))
+    elif scope.date_from is not None or scope.date_to is not None:
+        lo = as_date(scope.date_from) if scope.date_from is not None else None
+        hi = as_date(scope.date_to) if scope.date_to is not None else None
+        in_range = (d >= lo if lo is not None else F.lit(True)) & (d <= hi if hi is not None else F.lit(True))
+        if scope.date_mode == "range_with_history":
+            carry = accounts.filter(F.col("include_initial_balance")).select(F.col("id").alias("_carry_id"))
+            out = out.join(F.broadcast(carry), out["account_id"] == F.col("_carry_id"), "left")
+            keep = in_range | (F.col("_carry_id").isNotNull() & (d <= hi if hi is not None else F.lit(True)))
+            out = out.filter(keep).drop("_carry_id")
+        else:
+            out = out.filter(in_range)
+    if scope.account_tags and account_tags is not None:
+        tagged = account_tags.filter(F.col("tag_id").isin(*scope.account_tags)).select("account_id").distinct()
+        out = out.join(F.broadcast(tagged), "account_id", "left_semi")
+    if scope.analytic_accounts:
+        keys = F.map_keys(F.coalesce("analytic_distribution", F.create_map().cast("map<string,decimal(18,2)>")))
+        ids = F.flatten(F.transform(keys, lambda k: F.transform(F.split(k, ","), lambda p: F.trim(p))))
+        out = out.filter(F.arrays_overlap(ids, F.array(*[F.lit(str(a)) for a in scope.analytic_accounts])))
+    if scope.partner_categories and partners is not None:
+        cats = F.array(*[F.lit(c).cast("bigint") for c in scope.partner_categories])
+        keep = partners.filter(F.arrays_overlap("category_ids", cats)).select(F.col("id").alias("partner_id"))
+        out = out.join(keep, "partner_id", "left_semi")
+    if scope.reconciled_after is not None and matches is not None:
+        late = matches.filter(F.col("max_date") > as_date(scope.reconciled_after))
+        touched = late.select(F.col("debit_move_id").alias("id")).unionByName(late.select(F.col("credit_move_id").alias("id")))
+        any_match = matches.select(F.col("debit_move_id").alias("id")).unionByName(matches.select(F.col("credit_move_id").alias("id")))
+        out = out.join(any_match.distinct().join(touched.distinct(), "id", "left_anti"), "id", "left_anti")
+    return out

@@ -120,3 +120,36 @@ def due_recurring_entries(schedule: DataFrame, existing_keys: DataFrame, as_of)
                    F.struct(F.lit("credit").alias("side"), F.col("credit_account_id").alias("account_id"),
                             F.lit(0).cast("decimal(18,2)").alias("debit"), F.col("amount").alias("credit")))
     return new.select("entry_key", "template_id", "company_id", "partner_id", "date", F.inline(rows))
+
+
+def generate_periods(period_types: DataFrame) -> DataFrame:
+    """Adjacent date ranges per period type (``type_id, prefix, date_start,
+    unit, step, count, date_end, index_start, pad``): ranges of ``step``
+    days, weeks, months or years from ``date_start``, up to ``count`` ranges
+    or until ``date_end``; each ends the day before the next begins; a
+    month step is clamped to the month end (31 January + 1 month is 29 or
+    28 February), and names are the prefix plus the padded index."""
+    unit, step = F.col("unit"), F.col("step")
+    months = F.when(unit == "months", step).when(unit == "years", step * 12)
+    days = F.when(unit == "days", step).when(unit == "weeks", step * 7)
+    bound = F.coalesce(F.col("count"), F.when(days.isNotNull(), F.ceil((F.datediff("date_end", "date_start") + 1) / days))
+                       .otherwise(F.ceil((F.months_between("date_end", "date_start") + 1) / months))).cast("int")
+    k = F.sequence(F.lit(0), F.greatest(bound, F.lit(1)))
+    start_of = lambda i: F.when(days.isNotNull(), F.date_add("date_start", i * days)).otherwise(
+        _add_months_clamped(F.col("date_start"), i * months))
+    starts = F.transform(k, lambda i: start_of(i))
+    t = period_types.withColumn("_starts", starts)
+    s = t.select("*", F.posexplode(F.slice("_starts", 1, F.size("_starts") - 1)).alias("_i", "date_from")).withColumn(
+        "date_to", F.date_sub(F.element_at("_starts", F.col("_i") + 2), 1))
+    if "date_end" in period_types.columns:
+        s = s.filter(F.col("date_end").isNull() | (F.col("date_from") <= F.col("date_end")))
+    idx = F.col("index_start") + F.col("_i")
+    name = F.concat(F.col("prefix"), F.lpad(idx.cast("string"), F.greatest(F.col("pad"), F.length(idx.cast("string"))), "0"))
+    return s.select("type_id", name.alias("name"), idx.cast("int").alias("index"), "date_from", "date_to")
+
+
+def _add_months_clamped(d, n):
+    """``d`` plus ``n`` months from the original day, clamped to the month
+    end (no drift across repeated steps)."""
+    target = F.add_months(F.trunc(d, "month"), n)
+    return F.least(F.date_add(target, F.dayofmonth(d) - 1), F.last_day(target))

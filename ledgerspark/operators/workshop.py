@@ -291,3 +291,27 @@ def contract_usage(contracts: DataFrame, jobs: DataFrame, job_lines: DataFrame,
     return out.select("contract_id", "partner_id", "job_count", "invoice_count",
                       F.coalesce("used_services", F.array().cast("array<string>")).alias("used_services"),
                       F.coalesce("services_chosen_again", F.array().cast("array<string>")).alias("services_chosen_again"))
+
+
+def enrich_jobs(jobs: DataFrame, vehicles: DataFrame, contracts: DataFrame, partners: DataFrame) -> DataFrame:
+    """Job cards with their vehicle (found by normalised plate, else by
+    VIN), the customer found by phone when the job has none, and the
+    contract status: the vehicle's contract with the highest id decides
+    ``incontract`` when it is open, else ``outcontract``.
+
+    ``vehicles``: vehicle_id, plate, vin. ``contracts``: contract_id,
+    vehicle_id, state. ``jobs`` may carry a ``phone`` column."""
+    v = vehicles.select("vehicle_id", plate_key("plate").alias("_pk"), F.upper(F.trim("vin")).alias("_vin"))
+    by_plate = v.filter(F.col("_pk").isNotNull()).groupBy("_pk").agg(F.min("vehicle_id").alias("_v_plate"))
+    by_vin = v.filter(F.col("_vin").isNotNull()).groupBy("_vin").agg(F.min("vehicle_id").alias("_v_vin"))
+    j = jobs.withColumn("_pk", plate_key()).withColumn("_vin", F.upper(F.trim("vin_sn")))
+    j = j.join(by_plate, "_pk", "left").join(by_vin, "_vin", "left").withColumn("vehicle_id", F.coalesce("_v_plate", "_v_vin"))
+    if "phone" in jobs.columns:
+        ph = partners.filter(F.col("phone").isNotNull()).groupBy(F.regexp_replace("phone", r"[^0-9+]", "").alias("_ph")).agg(
+            F.min("id").alias("_p_phone"))
+        j = j.join(ph, F.regexp_replace(j["phone"], r"[^0-9+]", "") == ph["_ph"], "left").withColumn(
+            "partner_id", F.coalesce("partner_id", "_p_phone")).drop("_ph", "_p_phone")
+    last = contracts.groupBy("vehicle_id").agg(F.max_by("state", "contract_id").alias("_state"), F.max("contract_id").alias("contract_id"))
+    j = j.join(last, "vehicle_id", "left")
+    status = F.when(F.col("_state") == "open", "incontract").when(F.col("_state").isNotNull(), "outcontract")
+    return j.withColumn("contract_status", status).drop("_pk", "_vin", "_v_plate", "_v_vin", "_state")
