@@ -1,0 +1,122 @@
+"""Bank statements uploaded as XLSX workbooks.
+
+Workbooks are read with Spark's ``binaryFile`` source, so the files are
+spread over tasks; each task opens its files with the standard library
+(an XLSX file is a zip of XML parts) and yields one row per sheet row from
+the second on: name, amount, date and partner, as in the CSV layout. The
+rows then go through the same partner matching and validation as the
+other formats."""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import sys
+import zipfile
+import xml.etree.ElementTree as ET
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.money import MONEY
+from ..functions.periods import as_date
+from .statements import LINE_COLUMNS, resolve_statement_lines
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
+# Excel serial day 0 (serial 1 is 1900-01-01, counting the phantom 1900-02-29).
+_EXCEL_EPOCH = dt.date(1899, 12, 30)
+ROW_SCHEMA = "path string, line_no int, name string, amount string, date string, partner string"
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + ord(ch) - 64
+    return n - 1
+
+
+def _active_sheet(z: zipfile.ZipFile) -> str:
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    view = wb.find("m:bookViews/m:workbookView", _NS)
+    active = int(view.get("activeTab", "0")) if view is not None else 0
+    sheets = wb.findall("m:sheets/m:sheet", _NS)
+    rid = sheets[active].get(f"{{{_NS['r']}}}id")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels:
+        if rel.get("Id") == rid:
+            target = rel.get("Target").lstrip("/")
+            return target if target.startswith("xl/") else f"xl/{target}"
+    return "xl/worksheets/sheet1.xml"
+
+
+def _rows(content: bytes):
+    z = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
+            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+    sheet = ET.fromstring(z.read(_active_sheet(z)))
+    for row in sheet.findall("m:sheetData/m:row", _NS):
+        values = {}
+        for c in row.findall("m:c", _NS):
+            v, kind = c.find("m:v", _NS), c.get("t")
+            if kind == "inlineStr":
+                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+            elif v is None:
+                text = None
+            elif kind == "s":
+                text = shared[int(v.text)]
+            else:
+                text = v.text
+            values[_col_index(c.get("r"))] = text
+        yield int(row.get("r")), values
+
+
+def _date_text(v):
+    """A cell date as ``yyyy-MM-dd``: Excel serial numbers are converted,
+    text is kept."""
+    if v is None or str(v).strip() == "":
+        return None
+    try:
+        serial = float(v)
+    except ValueError:
+        return str(v).strip()
+    return (_EXCEL_EPOCH + dt.timedelta(days=int(serial))).isoformat()
+
+
+def _parse(batches):
+    for pdf in batches:
+        out = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            n = 0
+            for rnum, vals in _rows(content):
+                if rnum < 2 or not any((x or "").strip() for x in vals.values() if isinstance(x, str)):
+                    continue
+                n += 1
+                out.append((path, n, vals.get(0), vals.get(1), _date_text(vals.get(2)), vals.get(3)))
+        yield pd.DataFrame(out, columns=["path", "line_no", "name", "amount", "date", "partner"])
+
+
+def read_statements_xlsx(spark: SparkSession, paths: str, partners: DataFrame, as_of) -> DataFrame:
+    """Statement lines of XLSX workbooks under ``paths`` (a folder or glob),
+    validated and matched like the other formats; ``file_id`` is a stable
+    hash of the path."""
+    # Ship the parser with the job rather than requiring this package on
+    # every executor.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    rows = files.mapInPandas(_parse, ROW_SCHEMA)
+    blank = lambda c: F.col(c).isNull() | (F.trim(c) == "")
+    lines = rows.select(
+        F.xxhash64("path").alias("file_id"), "line_no", F.lit("xlsx").alias("format"), F.col("name").alias("statement_name"),
+        F.when(blank("date"), as_date(as_of)).otherwise(F.try_to_date(F.trim("date"), "yyyy-MM-dd")).alias("date"),
+        F.when(blank("amount"), F.lit(None)).otherwise(F.trim("amount").try_cast(MONEY)).alias("amount"),
+        F.lit(None).cast(MONEY).alias("amount_currency"),
+        F.when(blank("partner"), F.lit(None)).otherwise(F.col("partner")).alias("partner_name"),
+        F.lit(False).alias("_bad"), blank("amount").alias("_no_amount"), F.lit(False).alias("_match_exempt"))
+    return resolve_statement_lines(lines, partners).select(*LINE_COLUMNS)

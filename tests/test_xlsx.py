@@ -1,0 +1,61 @@
+"""XLSX statements: a small workbook written for the test (made-up
+transactions, a numeric date, a text date, a blank amount and a partner
+nobody knows), parsed and validated like the other formats."""
+
+import datetime as dt
+import os
+import zipfile
+
+from ledgerspark.sources.schemas import SCHEMAS
+from ledgerspark.sources.xlsx import read_statements_xlsx
+
+from .conftest import D
+
+WORKBOOK = """<?xml version="1.0" encoding="UTF-8"?><workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><bookViews><workbookView activeTab="0"/></bookViews>
+<sheets><sheet name="Statement" sheetId="1" r:id="rId1"/></sheets></workbook>"""
+RELS = """<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
+<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>
+</Relationships>"""
+STRINGS = ["Name", "Amount", "Date", "Partner", "ST/9", "Alpha Garage", "2024-02-03", "Unknown Co"]
+SHEET_ROWS = [
+    [("s", 0), ("s", 1), ("s", 2), ("s", 3)],
+    [("s", 4), ("n", "12.50"), ("n", "45306"), ("s", 5)],
+    [("s", 4), ("n", "-3"), ("s", 6), ("s", 5)],
+    [("s", 4), None, ("n", "45307"), ("s", 5)],
+    [("s", 4), ("n", "8"), ("n", "45308"), ("s", 7)],
+]
+
+
+def _xlsx(path):
+    cells = []
+    for r, row in enumerate(SHEET_ROWS, start=1):
+        cs = []
+        for c, cell in enumerate(row):
+            if cell is None:
+                continue
+            ref = f"{'ABCD'[c]}{r}"
+            kind, v = cell
+            cs.append(f'<c r="{ref}" t="s"><v>{v}</v></c>' if kind == "s" else f'<c r="{ref}"><v>{v}</v></c>')
+        cells.append(f'<row r="{r}">{"".join(cs)}</row>')
+    sheet = ('<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+             f'<sheetData>{"".join(cells)}</sheetData></worksheet>')
+    sst = ('<?xml version="1.0" encoding="UTF-8"?><sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+           + "".join(f"<si><t>{s}</t></si>" for s in STRINGS) + "</sst>")
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", WORKBOOK)
+        z.writestr("xl/_rels/workbook.xml.rels", RELS)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", sst)
+
+
+def test_xlsx_statement(spark, scratch):
+    path = os.path.join(scratch, "stmt.xlsx")
+    _xlsx(path)
+    partners = spark.createDataFrame([(1, "Alpha Garage", True, None, None, None, None, None, None, [], False, D(0), D(0), True,
+                                       dt.datetime(2024, 1, 1))], SCHEMAS["partners"])
+    got = {r["line_no"]: r for r in read_statements_xlsx(spark, path, partners, "2024-06-30").collect()}
+    assert got[1]["date"] == dt.date(2024, 1, 15) and got[1]["amount"] == D("12.50") and got[1]["partner_id"] == 1
+    assert got[2]["date"] == dt.date(2024, 2, 3) and got[2]["reject_reason"] is None
+    assert got[3]["reject_reason"] == "missing_amount"
+    assert got[4]["reject_reason"] == "unknown_partner"
