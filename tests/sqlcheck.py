@@ -41,6 +41,8 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
+        if len(v) and all(isinstance(x, dict) and set(x) == {"key", "value"} for x in v):
+            return _norm({x["key"]: x["value"] for x in v})   # map entries, later keys win
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
