@@ -19,11 +19,13 @@ def assets_from_bills(spark, base_dir):
 
 
 def depreciation_linear(spark, base_dir):
-    return fa.depreciate_linear(_assets(Tables(spark, base_dir)))
+    t = Tables(spark, base_dir)
+    return fa.depreciate_linear(fa.assets_from_bills(t.journal_lines, t.products))
 
 
 def depreciation_degressive(spark, base_dir):
-    return fa.depreciate_degressive(_assets(Tables(spark, base_dir)))
+    t = Tables(spark, base_dir)
+    return fa.depreciate_degressive(fa.assets_from_bills(t.journal_lines, t.products))
 
 
 def depreciation_entries(spark, base_dir):

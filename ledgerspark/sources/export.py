@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 def export_report(df: DataFrame, path: str, by: list[str] | None = None, sort: list[str] | None = None,
                   fmt: str = "parquet") -> str:
     """Write ``df`` to ``path`` (which must not exist yet), one folder per
-    ``by`` value. Rows are clustered by ``by`` and sorted by ``sort`` inside
-    each task, so each partner's (or company's) rows come out together and
-    in order without a global sort."""
+    ``by`` value. With ``sort``, rows are range-partitioned on ``by`` then
+    ``sort`` and sorted inside each task: a partner's rows come out in
+    order, and a partner with very many rows is split over several
+    consecutive files instead of one task. Without ``sort`` the rows are
+    written where they are, each task into the folders of the values it
+    holds."""
     out = df
-    if by:
-        out = out.repartition(*by)
-    if sort or by:
-        out = out.sortWithinPartitions(*(by or []), *(sort or []))
+    if sort:
+        keys = [*(by or []), *sort]
+        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     writer = out.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(*by)
