@@ -91,14 +91,18 @@ def chart_series(journal_lines, products, date_from, date_to) -> DataFrame:
                                                         F.count(F.lit(1)).alias("line_count"))
 
 
-def approx_active_customers(journal_lines, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct invoiced customers per company and month
-    (HyperLogLog++ sketches merged across tasks, relative error ``rsd``)."""
+def approx_active_customers(journal_lines, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct invoiced customers per company and month, from
+    mergeable HLL sketches (Apache DataSketches, ``2^lg_config_k``
+    buckets, about 1.6% error at 12). Sketches are built per task and
+    merged, so a hot month never gathers its customers in one place; small
+    groups are kept as exact coupon lists, so counts below a few hundred
+    are exact."""
     cur = current_lines(journal_lines, ["state", "move_type", "display_type", "company_id", "partner_id", "date"])
     lines = cur.filter((F.col("state") == "posted") & (F.col("move_type") == "out_invoice") &
                        (F.col("display_type") == "product"))
     return lines.groupBy("company_id", F.trunc("date", "month").alias("month")).agg(
-        F.approx_count_distinct("partner_id", rsd).alias("customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("partner_id", lg_config_k)).alias("customers"))
 
 
 def approx_days_to_pay(journal_lines, matches, accuracy: int = 10000) -> DataFrame:
