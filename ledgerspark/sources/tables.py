@@ -29,9 +29,15 @@ def current_lines(journal_lines: DataFrame, columns: list[str] | None = None) ->
     scan reads only those columns. The merge is one aggregation keyed on
     ``id`` with a partial (map-side) step, so repeated versions collapse
     before the shuffle, and the result is hash-partitioned by ``id`` for
-    any later join on the line id.
+    any later join on the line id. Given the current-lines table itself
+    (it carries ``valid`` and ``reject_reason``), the merge is skipped, so
+    a daily snapshot can serve many reports.
     """
     wanted = list(dict.fromkeys(["id", "write_date", *(columns or JOURNAL_COLUMNS)]))
+    if {"valid", "reject_reason"} <= set(journal_lines.columns):
+        # Already a current-lines table (written by the snapshot job): one
+        # row per id, so reports on it skip the merge and its shuffle.
+        return journal_lines.select(*wanted)
     rest = [c for c in wanted if c != "id"]
     latest = (journal_lines.select(*wanted)
               .groupBy("id")

@@ -2,7 +2,9 @@
 feed is split or ordered, unchanged by a rerun, invalid rows quarantined."""
 
 import datetime as dt
+import io
 import os
+from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
@@ -49,3 +51,19 @@ def test_batches_in_any_split_and_order_give_the_same_table(spark, scratch):
     quarantine = spark.read.parquet(os.path.join(scratch, "current", "quarantine"))
     latest = quarantine.agg(F.max("version")).first()[0]
     assert {r["id"] for r in quarantine.filter(F.col("version") == latest).collect()} == {3, 4, 5, 6}
+
+
+def test_reports_on_the_snapshot_equal_reports_on_the_feed(spark, scratch):
+    from ledgerspark.operators import ledger as gl
+    from ledgerspark.plans.common import Tables
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    table = CurrentLinesTable(spark, os.path.join(scratch, "snap"))
+    current = table.apply(t.journal_lines, t.accounts)
+    args = ("2024-01-01", "2024-06-30", "2024-01-01")
+    on_feed = sorted(tuple(r) for r in gl.trial_balance(t.journal_lines, t.accounts, *args).collect())
+    on_snapshot = sorted(tuple(r) for r in gl.trial_balance(current, t.accounts, *args).collect())
+    assert on_feed == on_snapshot
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        gl.trial_balance(current, t.accounts, *args).explain()
+    assert "max_by" not in buf.getvalue()
