@@ -116,3 +116,28 @@ def test_overlapping_periods_without_pairs(spark):
         (5, 2, dt.date(2019, 1, 1), dt.date(2019, 1, 31))], "id bigint, company_id bigint, date_start date, date_end date")
     got = {r["id"]: (r["issue"], r["overlaps_with"]) for r in sc.overlapping_periods(ranges, ["company_id"]).collect()}
     assert got == {2: ("overlap", 1), 4: ("inverted", None)}
+
+
+def test_budget_actuals_and_progress(spark):
+    from .conftest import journal_lines
+    jl = journal_lines(spark, [
+        dict(id=1, account_id=7, date="2024-01-10", credit=100),
+        dict(id=2, account_id=7, date="2024-04-10", credit=50),                     # outside the first quarter
+        dict(id=3, account_id=8, date="2024-02-01", debit=40, analytic_distribution={"5": D(50), "6,5": D(50)}),
+        dict(id=4, account_id=7, date="2024-02-01", credit=10, state="draft")])     # drafts do not count
+    links = spark.createDataFrame([(3, 5, D(100)), (3, 6, D(50))], "id bigint, analytic_account_id bigint, percentage decimal(18,2)")
+    lines = spark.createDataFrame([
+        (1, 10, 1, None, [7], dt.date(2024, 1, 1), dt.date(2024, 3, 31), None, D(200)),
+        (2, 10, 1, 5, [], dt.date(2024, 1, 1), dt.date(2024, 3, 31), None, D(-80)),
+        (3, 11, 1, None, [7], dt.date(2024, 1, 1), dt.date(2024, 12, 31), dt.date(2024, 2, 1), D(120))],
+        "budget_line_id bigint, budget_id bigint, company_id bigint, analytic_account_id bigint, account_ids array<bigint>, "
+        "date_from date, date_to date, paid_date date, planned decimal(18,2)")
+    act = {r["budget_line_id"]: r["actual"] for r in sc.budget_actuals(lines, jl, links).collect()}
+    assert act == {1: D(100), 2: D(-40), 3: D(150)}
+    prog = {(r["level"], r["budget_line_id"], r["budget_id"]): r for r in sc.budget_progress(sc.budget_actuals(lines, jl, links),
+                                                                                            dt.date(2024, 2, 15)).collect()}
+    line1 = prog[("line", 1, 10)]
+    assert line1["expected"] == D("100.00") and line1["achievement_pct"] == 100.0 and not line1["over_budget"]
+    assert prog[("line", 3, 11)]["expected"] == D(120) and prog[("line", 3, 11)]["over_budget"]
+    assert prog[("line", 2, 10)]["over_budget"] is False
+    assert prog[("budget", None, 10)]["planned"] == D(120)
