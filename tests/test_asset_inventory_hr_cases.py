@@ -122,3 +122,19 @@ def test_currency_conversion_as_of_and_through_a_third_currency(spark):
                                   "id bigint, date date, currency string, amount_currency decimal(18,2)")
     got = {r["id"]: r["converted"] for r in gl.convert_currency(lines, rates, "EUR").collect()}
     assert got == {1: None, 2: D(90), 3: D(80), 4: D(100), 5: None, 6: D(100)}
+
+
+def test_requisition_split_prices_and_orders(spark):
+    lines = spark.createDataFrame([(1, 100, 1, 10, D(2), "internal"), (2, 100, 1, 11, D(3), "purchase"),
+                                   (3, 101, 1, 12, D(1), "purchase"), (4, 101, 1, 13, D(5), "purchase")],
+                                  "requisition_line_id bigint, job_id bigint, company_id bigint, product_id bigint, "
+                                  "quantity decimal(18,4), kind string")
+    prices = spark.createDataFrame([(1, 11, 900, D(7), dt.datetime(2024, 1, 1)), (1, 11, 901, D(9), dt.datetime(2024, 3, 1)),
+                                    (1, 12, 900, None, dt.datetime(2024, 2, 1))],
+                                   "company_id bigint, product_id bigint, vendor_id bigint, vendor_price decimal(18,4), _last timestamp")
+    products = spark.createDataFrame([(p, None, {"en_US": f"P{p}"}, 1, "Parts", "parts", "consu", True, False, True, D(c), D(c * 2),
+                                       None, None, None, None, None) for p, c in [(10, 4), (11, 5), (12, 6)]], SCHEMAS["products"])
+    got = {r["requisition_line_id"]: (r["document_type"], r["vendor_id"], r["order_key"], r["price_unit"])
+           for r in inv.split_requisitions(lines, prices, products).collect()}
+    assert got == {1: ("stock_move", None, None, D(4)), 2: ("purchase_order", 901, "PO-1-901", D(9)),
+                   3: ("purchase_order", 900, "PO-1-900", D(6)), 4: ("purchase_order", None, "PO-1-none", D(0))}
