@@ -64,3 +64,15 @@ def test_vehicle_catalog_codes_and_flags(spark):
     book = spark.createDataFrame(rows, "row_id bigint, vin string, model string, landing_price decimal(18,4), quantity decimal(18,4)")
     got = {r["row_id"]: (r["default_code"], r["repeated_vin"], r["odd_quantity"]) for r in ws.vehicle_catalog(book).collect()}
     assert got == {1: ("VEH-WVWZZZ1J", True, False), 2: ("VEH-WVWZZZ1J", True, False), 3: ("VEH-JH4KA826", False, True)}
+
+
+def test_customer_codes_continue_numbering_past_999(spark):
+    import datetime as dt
+    rows = [(1, "A", True, "retail", "RT999", None, None, None, None, [], False, D(0), D(0), True, dt.datetime(2024, 1, 1)),
+            (2, "B", True, "retail", None, None, None, None, None, [], False, D(0), D(0), True, dt.datetime(2024, 1, 1)),
+            (3, "C", True, "fleet", "", None, None, None, None, [], False, D(0), D(0), True, dt.datetime(2024, 1, 1)),
+            (4, "D", True, "fleet", "FLX12", None, None, None, None, [], False, D(0), D(0), True, dt.datetime(2024, 1, 1)),
+            (5, "E", True, "retail", None, None, None, None, None, [], False, D(0), D(0), True, dt.datetime(2024, 1, 1))]
+    partners = spark.createDataFrame(rows, SCHEMAS["partners"])
+    got = {r["partner_id"]: r["customer_code"] for r in ws.customer_codes(partners).collect()}
+    assert got == {2: "RT1000", 3: "FL001", 5: "RT1001"}
