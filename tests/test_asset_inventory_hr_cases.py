@@ -3,6 +3,8 @@ hand-built rows."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerspark.operators import assets as fa
 from ledgerspark.operators import hr
 from ledgerspark.operators import inventory as inv
@@ -138,3 +140,13 @@ def test_requisition_split_prices_and_orders(spark):
            for r in inv.split_requisitions(lines, prices, products).collect()}
     assert got == {1: ("stock_move", None, None, D(4)), 2: ("purchase_order", 901, "PO-1-901", D(9)),
                    3: ("purchase_order", 900, "PO-1-900", D(6)), 4: ("purchase_order", None, "PO-1-none", D(0))}
+
+
+def test_attrition_ignores_future_joiners(spark):
+    emp = _employees(spark, [(1, None), (2, None), (3, None)])
+    emp = emp.withColumn("joining_date", F.when(F.col("id") == 3, F.lit("2024-08-01").cast("date")).otherwise(F.col("joining_date")))
+    emp = emp.withColumn("resign_date", F.when(F.col("id") == 2, F.lit("2024-06-10").cast("date")))
+    rows = {r["month"]: r for r in hr.attrition_rate(emp, dt.date(2024, 6, 30)).collect()}
+    june = rows[dt.date(2024, 6, 1)]
+    assert (june["opening"], june["closing"], june["leavers"]) == (2, 1, 1)
+    assert abs(june["rate"] - 100.0 / 1.5) < 1e-9

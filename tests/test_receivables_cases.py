@@ -66,3 +66,12 @@ def test_dunning_moves_up_one_level_only(spark):
     out = ar.dunning_levels(journal_lines(spark, rows), _matches(spark, []), accounts(spark, ACC), "2024-06-30",
                             [(1, 15), (2, 30), (3, 60)])
     assert rows_of(out, "id", "level_id") == [(1, 1), (2, None)]
+
+
+def test_aged_by_period_falls_back_to_the_line_date(spark):
+    as_of = dt.date(2024, 6, 30)
+    rows = [dict(id=1, account_id=1, partner_id=1, date="2024-06-30", debit=5),                      # not due
+            dict(id=2, account_id=1, partner_id=1, date="2024-05-01", debit=7),                      # 60 days by line date
+            dict(id=3, account_id=1, partner_id=1, date="2024-01-01", due_date="2024-02-29", debit=11)]  # 122 days
+    out = ar.aged_by_period(journal_lines(spark, rows), _matches(spark, []), accounts(spark, ACC), as_of, 30).collect()[0]
+    assert (out["not_due"], out["p2"], out["p5"], out["total"]) == (D(5), D(7), D(11), D(23))
