@@ -69,19 +69,22 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     ratios of a text without words are 0."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     white = " \t\n\x0b\f\r"
+    # Generated rows are computed once; conditions on plain columns would be
+    # pushed down and compute their texts' words again each time.
+    row = lambda **columns: F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
     counted = (
         docs.select(F.col(id_column), text.alias("text"))
-        .withColumn("words", F.filter(F.split("text", r"[ \t\n\x0B\f\r]+"), lambda w: w != ""))
-        .withColumn("lines", F.filter(F.split("text", "\n"), lambda x: F.translate(x, white, "") != ""))
-        .select(
-            id_column,
-            F.size("words").cast("long").alias("n_words"),
-            F.length(F.translate("text", white, "")).cast("long").alias("word_chars"),
-            (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-            F.size("lines").cast("long").alias("n_lines"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-            F.size(F.filter("words", lambda w: F.lower(w).isin(*stop_words))).cast("long").alias("n_stop_words")))
+        .select(id_column, "text", row(
+            words=F.filter(F.split("text", r"[ \t\n\x0B\f\r]+"), lambda w: w != ""),
+            lines=F.filter(F.split("text", "\n"), lambda x: F.translate(x, white, "") != "")))
+        .select(id_column, row(
+            n_words=F.size("words").cast("long"),
+            word_chars=F.length(F.translate("text", white, "")).cast("long"),
+            n_symbols=(F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long"),
+            n_lines=F.size("lines").cast("long"),
+            n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+            n_repeat_words=_repeated_words(F.col("words")).cast("long"),
+            n_stop_words=F.size(F.filter("words", lambda w: F.lower(w).isin(*stop_words))).cast("long"))))
 
     def ratio(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
