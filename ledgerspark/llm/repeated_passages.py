@@ -32,12 +32,13 @@ from .words import mixed
 
 MATCH, GRAM = 50, 16  # bytes
 PORTION = 2 << 20
-GROUP_BYTES = 16 << 20  # of text for each group that a task handles at once
+GROUP_BYTES = 8 << 20  # of text for each group that a task handles at once
 MANY = 20_000  # contexts of one anchor from which it is split by window
 
 _B = 0xB5026F5AA96619E9  # odd, so it has an inverse modulo 2**64
-_SPANS = "target int, number array<long>, start array<int>, length array<int>, anchor array<long>"
-_PIECES = "target int, number array<long>, start array<int>, length array<int>, bytes binary"
+# Spans of texts: each number stands for the next ``runs`` spans. ``key`` tells contexts apart, or where they meet.
+_SPANS = "target int, number array<long>, runs array<int>, start array<int>, length array<tinyint>, key array<long>, anchor array<int>"
+_PIECES = "target int, number array<long>, start array<int>, length array<tinyint>, bytes binary"
 
 
 def _sliding_minimum(x: np.ndarray, size: int) -> np.ndarray:
@@ -96,6 +97,19 @@ def earlier_matches(text: np.ndarray, suffixes: np.ndarray, owners: np.ndarray)
     return found
 
 
+def _copies(number: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Which items have the same keys as one of a smaller number."""
+    order = np.lexsort((number, *keys))
+    new = np.zeros(len(number), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    first, own = np.flatnonzero(new), number[order]
+    copy = np.zeros(len(number), bool)
+    copy[order] = own > np.repeat(own[first], np.diff(np.concatenate([first, [len(own)]])))
+    return copy
+
+
 def _packed(target: np.ndarray, columns: list[np.ndarray], kinds: list[pa.DataType]) -> tuple[np.ndarray, list[pa.Array], np.ndarray]:
     """One row of lists for each target, and the order of their items."""
     order = np.argsort(target, kind="stable")
@@ -105,16 +119,23 @@ def _packed(target: np.ndarray, columns: list[np.ndarray], kinds: list[pa.DataTy
     return target[first], [lists(c[order], at, k) for c, k in zip(columns, kinds)], order
 
 
-def _spans(target, number, start, length, anchor=None) -> pa.Table:
-    columns = [number, start, length] + ([] if anchor is None else [anchor])
-    targets, packed, _ = _packed(target, columns, [pa.int64(), pa.int32(), pa.int32(), pa.int64()])
-    if anchor is None:
-        packed.append(pa.nulls(len(targets), pa.list_(pa.int64())))
-    return pa.table([pa.array(targets, pa.int32()), *packed], ["target", "number", "start", "length", "anchor"])
+def _spans(target, number, start, length, key=None, anchor=None) -> pa.Table:
+    targets, packed, order = _packed(target, [start, length], [pa.int32(), pa.int8()])
+    at, number = packed[0].offsets.to_numpy(), number[order]
+    edge = np.zeros(len(number) + 1, bool)
+    edge[at] = True
+    run = np.flatnonzero((edge[:-1] | np.concatenate([[True], number[1:] != number[:-1]])[:len(number)]))
+    rows = np.searchsorted(run, at)
+    columns = [lists(number[run], rows, pa.int64()), lists(np.diff(np.concatenate([run, [len(number)]])), rows, pa.int32()), *packed]
+    for values, kind in ((key, pa.int64()), (anchor, pa.int32())):
+        columns.append(pa.nulls(len(targets), pa.list_(kind)) if values is None else lists(values[order], at, kind))
+    return pa.table([pa.array(targets, pa.int32()), *columns], ["target", "number", "runs", "start", "length", "key", "anchor"])
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks)]).astype(np.int64)
+def _flat(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """The items of list columns, numbers repeated for each of their spans."""
+    flat = lambda name: np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks)]).astype(np.int64)
+    return [np.repeat(flat(n), flat("runs")) if n == "number" and "runs" in table.column_names else flat(n) for n in names]
 
 
 def _numbered(docs: DataFrame, id_column: str, text_column: str, carry: Sequence[str]) -> DataFrame:
@@ -153,39 +174,33 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 text, start, length, anchor, whole = contexts(data, offsets)
                 number, start = batch["number"][lo:hi].to_numpy()[text], start - offsets[text]
                 bucket = (anchor % np.uint64(groups)).astype(np.int64)
-                key = (anchor >> np.uint64(40) << np.uint64(40) | whole >> np.uint64(24)).view(np.int64)
+                key, anchor = whole.view(np.int64), (anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 # later copies within the portion are settled here
-                order = np.lexsort((number, key, bucket))
-                b, k, n = bucket[order], key[order], number[order]
-                first = np.flatnonzero(np.concatenate([[True], (k[1:] != k[:-1]) | (b[1:] != b[:-1])])[:len(k)])
-                copy = np.zeros(len(k), bool)
-                copy[order] = n > np.repeat(n[first], np.diff(np.concatenate([first, [len(k)]])))
-                yield from _spans(bucket[~copy], number[~copy], start[~copy], length[~copy], key[~copy]).to_batches()
+                copy = _copies(number, key, anchor)
+                yield from _spans(bucket[~copy], number[~copy], start[~copy], length[~copy], key[~copy], anchor[~copy]).to_batches()
                 yield from _spans(groups + number[copy] % groups, number[copy], start[copy], length[copy]).to_batches()
 
     def settle(table: pa.Table) -> pa.Table:
-        number, start, length = (_flat(table, c) for c in ("number", "start", "length"))
+        number, start, length, key, anchor = _flat(table, "number", "start", "length", "key", "anchor")
         if table["target"][0].as_py() >= groups:
             return _spans(number % groups, number, start, length)
-        key = _flat(table, "anchor").view(np.uint64)
-        order = np.lexsort((number, key))
-        key, number, start, length = key[order], number[order], start[order], length[order]
-        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
-        copy = number > np.repeat(number[first], np.diff(np.concatenate([first, [len(key)]])))
-        anchor = (key >> np.uint64(40)).astype(np.int64)
+        order = np.lexsort((key, anchor))
+        key, anchor, number, start, length = key[order], anchor[order], number[order], start[order], length[order]
+        copy = _copies(number, key, anchor)
+        first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (anchor[1:] != anchor[:-1])])[:len(key)])
         group = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(key)])
         sizes = np.diff(np.concatenate([group, [len(key)]]))
         distinct = np.add.reduceat(np.isin(np.arange(len(key)), first), group)
         several = (distinct > 1) & (np.minimum.reduceat(number, group) != np.maximum.reduceat(number, group))
         # the anchor tells where contexts meet; -1 has them split by window
-        meet = np.repeat(np.where(distinct > MANY, -1, anchor[group] * groups + table["target"][0].as_py()), sizes)
+        meet = np.repeat(np.where(distinct > MANY, -1, (anchor[group] & 0xFFFFFFFF) * groups + table["target"][0].as_py()), sizes)
         open_ = np.repeat(several, sizes) & ~copy
         return pa.concat_tables([
             _spans(number[copy] % groups, number[copy], start[copy], length[copy]),
             _spans(number[open_] % groups, number[open_], start[open_], length[open_], meet[open_])])
 
     def fetch(left: pa.Table, right: pa.Table) -> pa.Table:
-        number, start, length, meet = (_flat(right, c) for c in ("number", "start", "length", "anchor"))
+        number, start, length, meet = _flat(right, "number", "start", "length", "key")
         if not len(number) or not len(left):
             return pa.table([pa.array([], f.type) for f in pieces], schema=pieces)
         data, offsets = text_buffer(left["text"].combine_chunks() if left["text"].num_chunks != 1 else left["text"].chunk(0))
@@ -202,11 +217,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 value = np.zeros(len(window), np.uint64)
                 for i in range(MATCH):
                     value = mixed(value * np.uint64(_B) + window[:, i].astype(np.uint64) + np.uint64(1))
-            order = np.lexsort((number[which], value))
-            v, owner = value[order], number[which][order]
-            first = np.flatnonzero(np.concatenate([[True], v[1:] != v[:-1]]))
-            copy = np.zeros(len(v), bool)
-            copy[order] = owner > np.repeat(owner[first], np.diff(np.concatenate([first, [len(v)]])))
+            copy = _copies(number[which], value)
             keep = meet >= 0
             # copies are settled: a piece without bytes passes on as it is
             settled = number[which][copy], (start[which] + shift)[copy]
@@ -216,7 +227,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             meet = np.concatenate([meet[keep], (value[~copy] >> np.uint64(1)).astype(np.int64)])
         with np.errstate(over="ignore"):
             target = (mixed(meet.astype(np.uint64)) % np.uint64(4 * groups)).astype(np.int64)
-        targets, packed, order = _packed(target, [number, start, length], [pa.int64(), pa.int32(), pa.int32()])
+        targets, packed, order = _packed(target, [number, start, length], [pa.int64(), pa.int32(), pa.int8()])
         sizes, at = length[order], at[order]
         ends = packed[0].offsets.to_numpy()
         flat = data[spread(at, sizes)]
@@ -224,12 +235,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         out = pa.table([pa.array(targets, pa.int32()), *packed,
                         pa.array([flat[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary())], schema=pieces)
         if len(split) and len(settled[0]):
-            t, p, _ = _packed(4 * groups + settled[0] % groups, [*settled, np.full(len(settled[0]), MATCH)], [pa.int64(), pa.int32(), pa.int32()])
+            t, p, _ = _packed(4 * groups + settled[0] % groups, [*settled, np.full(len(settled[0]), MATCH)], [pa.int64(), pa.int32(), pa.int8()])
             out = pa.concat_tables([out, pa.table([pa.array(t, pa.int32()), *p, pa.array([b""] * len(t), pa.binary())], schema=pieces)])
         return out
 
     def compare(table: pa.Table) -> pa.Table:
-        number, start, length = (_flat(table, c) for c in ("number", "start", "length"))
+        number, start, length = _flat(table, "number", "start", "length")
         if table["target"][0].as_py() >= 4 * groups:
             return _spans(number % groups, number, start, length)
         text = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
@@ -244,7 +255,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         if not len(left):  # no text has such a number
             return pa.table({})
         data, offsets = text_buffer(left["text"].combine_chunks() if left["text"].num_chunks != 1 else left["text"].chunk(0))
-        number, start, length = (_flat(right, c) for c in ("number", "start", "length"))
+        number, start, length = _flat(right, "number", "start", "length")
         own = left["number"].to_numpy()
         by = np.argsort(own)
         at = offsets[by[np.searchsorted(own[by], number)]] + start if len(number) else start
@@ -268,14 +279,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          pa.array([rest[a:b].tobytes() for a, b in zip(kept[:-1], kept[1:])], pa.binary())], output)
 
     pieces = pa.schema([("target", pa.int32()), ("number", pa.list_(pa.int64())), ("start", pa.list_(pa.int32())),
-                        ("length", pa.list_(pa.int32())), ("bytes", pa.binary())])
+                        ("length", pa.list_(pa.int8())), ("bytes", pa.binary())])
     row = texts.schema["row"].dataType
     output = ["row", "n_bytes", "removed", "kept"]
     by_group = texts.withColumn("target", F.expr(f"cast(pmod(number, {groups}) as int)"))
     settled = saved(texts.select("number", "text").mapInArrow(find, _SPANS).groupBy("target").applyInArrow(settle, _SPANS), "settled-contexts")
-    compared = (by_group.groupBy("target").cogroup(settled.where("anchor is not null").groupBy("target")).applyInArrow(fetch, _PIECES)
+    compared = (by_group.groupBy("target").cogroup(settled.where("key is not null").groupBy("target")).applyInArrow(fetch, _PIECES)
                 .groupBy("target").applyInArrow(compare, _SPANS))
-    copies = settled.where("anchor is null").unionByName(compared)
+    copies = settled.where("key is null").unionByName(compared)
     return (by_group.groupBy("target").cogroup(copies.groupBy("target"))
             .applyInArrow(remove, f"row {row.simpleString()}, n_bytes long, removed array<struct<start long, length long>>, kept binary")
             .select("row.*", "n_bytes", "removed", "kept"))
