@@ -301,18 +301,19 @@ def leave_requests_from_mail(mails: DataFrame, employees: DataFrame, subject_pre
     """Leave requests from e-mails: subject starting with the prefix, sender
     in the domain; tags are stripped, the first two ``dd/MM/yyyy`` dates of
     the body are taken (one date means one day), days = difference + 1, and
-    the employee is matched by work e-mail, case-insensitively."""
+    the employee is matched by work e-mail, case-insensitively. A mail
+    without a readable date is rejected as ``no_date``."""
     m = mails.filter(F.lower("subject").startswith(subject_prefix.lower()) &
                      F.lower("sender").endswith("@" + domain.lower()))
     text = F.regexp_replace("body", "<[^>]*>", " ")
     found = F.regexp_extract_all(text, F.lit(r"(\d{2}/\d{2}/\d{4})"), F.lit(1))
-    d1 = F.try_to_date(F.element_at(found, 1), "dd/MM/yyyy")
-    d2 = F.try_to_date(F.coalesce(F.try_element_at(found, F.lit(2)), F.element_at(found, 1)), "dd/MM/yyyy")
+    first = F.try_element_at(found, F.lit(1))
+    d1 = F.try_to_date(first, "dd/MM/yyyy")
+    d2 = F.try_to_date(F.coalesce(F.try_element_at(found, F.lit(2)), first), "dd/MM/yyyy")
     x = m.select("mail_id", F.lower(F.trim("sender")).alias("email"), d1.alias("date_from"), d2.alias("date_to"))
-    x = x.filter(F.col("date_from").isNotNull())
     e = employees.filter(F.col("work_email").isNotNull()).select(
         F.col("id").alias("employee_id"), F.lower(F.trim("work_email")).alias("email"))
     j = x.join(e, "email", "left")
     return j.select("mail_id", "employee_id", "email", "date_from", "date_to",
                     (F.datediff("date_to", "date_from") + 1).alias("number_of_days"),
-                    F.when(F.col("employee_id").isNull(), "unknown_sender").alias("reject_reason"))
+                    F.when(F.col("date_from").isNull(), "no_date").when(F.col("employee_id").isNull(), "unknown_sender").alias("reject_reason"))

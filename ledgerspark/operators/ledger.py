@@ -439,16 +439,23 @@ CASH_FLOW_SECTIONS = {
 
 
 def cash_flow_statement(journal_lines, accounts, date_from, date_to, sections=None) -> DataFrame:
-    """Operating, investing and financing flows per company over the
-    accounts assigned to each section: cash in is the debit, cash out is
-    minus the credit, net is their sum."""
+    """Operating, investing and financing cash flows per company: what the
+    entries with a cash line book on their other accounts, seen from the cash
+    side. So the net flows of a company add up to the change in its cash.
+    Account types without a section count as operating."""
     spark = journal_lines.sparkSession
     sections = sections or CASH_FLOW_SECTIONS
     mapping = spark.createDataFrame([(t, s) for s, ts in sections.items() for t in ts], "account_type string, section string")
-    acc = accounts.join(F.broadcast(mapping), "account_type").select(F.col("id").alias("account_id"), "company_id", "section")
-    lines = posted_lines(journal_lines, ["date", "debit", "credit"]).filter(_in(date_from, date_to))
-    lines = lines.join(F.broadcast(acc), "account_id")
-    agg = lines.groupBy("company_id", "section").agg(F.sum("debit").alias("cash_in"), (-F.sum("credit")).alias("cash_out"))
+    acc = accounts.join(F.broadcast(mapping), "account_type", "left").select(
+        F.col("id").alias("account_id"), "company_id", (F.col("account_type") == "asset_cash").alias("_cash"),
+        F.coalesce("section", F.lit("operating")).alias("section"))
+    lines = posted_lines(journal_lines, ["date", "move_id", "debit", "credit"]).filter(_in(date_from, date_to))
+    # The cash lines' side of each entry, per section: one row per entry and section before entries are matched.
+    per_move = lines.join(F.broadcast(acc), "account_id").groupBy("move_id", "company_id", "section", "_cash").agg(
+        F.sum("credit").alias("cash_in"), (-F.sum("debit")).alias("cash_out"))
+    moved = per_move.filter("_cash").select("move_id").distinct()
+    agg = per_move.filter(~F.col("_cash")).join(moved, "move_id", "left_semi").groupBy("company_id", "section").agg(
+        F.sum("cash_in").alias("cash_in"), F.sum("cash_out").alias("cash_out"))
     return agg.select("company_id", "section", money("cash_in").alias("cash_in"), money("cash_out").alias("cash_out"),
                       money(F.col("cash_in") + F.col("cash_out")).alias("net"))
 
@@ -539,20 +546,24 @@ DEFAULT_LAYOUT = [
 
 
 def financial_statement(journal_lines, accounts, layout: list[dict], date_from, date_to, compare=None) -> DataFrame:
-    """Statement lines of a layout tree per company: each node's balance
-    over the period (and over a comparison period), shown with the node's
-    display sign; parents sum their children's raw balances."""
+    """Statement lines of a layout tree per company, shown with each node's
+    display sign; parents sum their children's raw balances. Accounts that
+    restart each fiscal year show their movements of the period (and of a
+    comparison period), the others their balance at its end."""
     spark = journal_lines.sparkSession
     closure = spark.createDataFrame(layout_closure(layout), "node_id long, kind string, key string, mult int")
     meta = spark.createDataFrame([(n["id"], n["name"], n.get("level", 0), n.get("sign", 1)) for n in layout],
                                  "node_id long, name string, level int, sign int")
-    lo = as_date(min(date_from, compare[0]) if compare else date_from)
     lines = posted_lines(journal_lines, ["date", "debit", "credit"]).filter(
-        (F.col("date") >= lo) & (F.col("date") <= as_date(max(date_to, compare[1]) if compare else date_to)))
-    per_acc = lines.groupBy("account_id").agg(
-        F.sum(F.when(_in(date_from, date_to), balance())).alias("bal"),
-        F.sum(F.when(_in(*compare), balance())).alias("cmp") if compare else F.lit(None).alias("cmp"))
-    acc = per_acc.join(_acc(accounts, "company_id", "account_type"), "account_id")
+        F.col("date") <= as_date(max(date_to, compare[1]) if compare else date_to))
+    sums = []
+    for name, period in (("bal", (date_from, date_to)), ("cmp", compare)):
+        moved = F.sum(F.when(_in(*period), balance())) if period else F.lit(None)
+        held = F.sum(F.when(F.col("date") <= as_date(period[1]), balance())) if period else F.lit(None)
+        sums += [moved.alias(f"{name}_moved"), held.alias(f"{name}_held")]
+    acc = lines.groupBy("account_id").agg(*sums).join(
+        _acc(accounts, "company_id", "account_type", "include_initial_balance"), "account_id").withColumns(
+        {n: F.when(F.col("include_initial_balance"), F.col(f"{n}_held")).otherwise(F.col(f"{n}_moved")) for n in ("bal", "cmp")})
     by_type = acc.select("company_id", F.lit("type").alias("kind"), F.col("account_type").alias("key"), "bal", "cmp")
     by_acc = acc.select("company_id", F.lit("account").alias("kind"), F.col("account_id").cast("string").alias("key"), "bal", "cmp")
     keyed = by_type.unionByName(by_acc).join(F.broadcast(closure), ["kind", "key"])

@@ -101,6 +101,9 @@ def compute_payslips(slips: DataFrame, applicable: DataFrame, rules: DataFrame,
     codes, cats = _names(conf)
     input_codes = sorted({c for r in conf for c in (r["input_codes"] or [])})
     z = lambda c: F.coalesce(c, F.lit(0))
+    known = F.col("code").isin(*worked_codes)
+    worked = worked.withColumn("code", F.when(known, F.col("code")).otherwise(
+        F.raise_error(F.concat(F.lit("no salary rule knows the leave type "), F.coalesce("code", F.lit("null"))))))
     wd = worked.groupBy("employee_id").agg(
         *[z(F.sum(F.when(F.col("code") == c, F.col("days")))).alias(f"{c.lower()}_days") for c in worked_codes],
         *[z(F.sum(F.when(F.col("code") == c, F.col("hours")))).alias(f"{c.lower()}_hours") for c in worked_codes])
@@ -254,6 +257,21 @@ def loan_status(loans: DataFrame, schedule: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_prev_last") >= F.col("start_date"), F.lit(False)).alias("new_while_outstanding"))
 
 
+def company_accounts(entries: DataFrame, companies: DataFrame, accounts: DataFrame, roles: dict[int, tuple[str, int]]) -> DataFrame:
+    """``entries`` whose ``account_id`` names a role, booked to the accounts
+    of each company. ``companies`` tells the company of each entry
+    (``entry_key, company_id``); ``roles`` give an account type and the place of
+    the account among that type's accounts, in order of their codes."""
+    spark = entries.sparkSession
+    wanted = spark.createDataFrame([(r, t, n) for r, (t, n) in roles.items()], "role bigint, account_type string, place int")
+    place = F.row_number().over(Window.partitionBy("company_id", "account_type").orderBy("code", "id"))  # a chart of accounts is small
+    acc = accounts.select("id", "company_id", "account_type", place.alias("place")).join(F.broadcast(wanted), ["account_type", "place"])
+    acc = acc.select("company_id", F.col("role").alias("account_id"), F.col("id").alias("_account"))
+    booked = entries.join(companies, "entry_key").join(F.broadcast(acc), ["company_id", "account_id"], "left")
+    account = F.coalesce("_account", F.raise_error(F.lit("a company lacks an account for payroll")).cast("bigint"))
+    return booked.withColumn("account_id", account).select(*entries.columns, "company_id")
+
+
 def loan_entries(loans: DataFrame, loan_account_id: int, bank_account_id: int) -> DataFrame:
     """A balanced entry per approved loan: debit the employee loan account,
     credit the bank."""
@@ -271,7 +289,7 @@ def payroll_deductions(slips: DataFrame, schedule: DataFrame, advances: DataFram
     become ``LO`` (summed, per loan), approved advances of the slip's year
     and month become ``SAR``."""
     s = slips.select("slip_id", "employee_id", "date_from", "date_to")
-    lo = schedule.join(s, "employee_id").filter(F.col("date").between(F.col("date_from"), F.col("date_to")))
+    lo = schedule.filter(~F.col("paid")).join(s, "employee_id").filter(F.col("date").between(F.col("date_from"), F.col("date_to")))
     lo = lo.groupBy("slip_id").agg(F.sum("installment").alias("amount")).select("slip_id", F.lit("LO").alias("code"), "amount")
     adv = advances.filter(F.col("state") == "approved").join(s, "employee_id").filter(
         (F.year("date") == F.year("date_from")) & (F.month("date") == F.month("date_from")))
@@ -287,8 +305,8 @@ def advance_checks(advances: DataFrame, employees: DataFrame, slips: DataFrame,
     e = employees.select(F.col("id").alias("employee_id"), "work_email", "contract_id", "contract_state", "wage")
     w = Window.partitionBy("employee_id", F.year("date"), F.month("date")).orderBy("date", "advance_id")
     a = advances.withColumn("_n", F.row_number().over(w)).join(e, "employee_id", "left")
-    paid = slips.select("employee_id", F.year("date_from").alias("_y"), F.month("date_from").alias("_m"),
-                        F.col("date_to").alias("_slip_end")).distinct()
+    paid = slips.groupBy("employee_id", F.year("date_from").alias("_y"), F.month("date_from").alias("_m")).agg(
+        F.max("date_to").alias("_slip_end"))  # a month may have two slips
     a = a.join(paid, (a["employee_id"] == paid["employee_id"]) & (F.year(a["date"]) == paid["_y"]) &
                (F.month(a["date"]) == paid["_m"]), "left").drop(paid["employee_id"])
     last = slips.groupBy("employee_id").agg(F.max("date_to").alias("_last_slip"))

@@ -155,7 +155,10 @@ def vat_return(journal_lines, taxes, accounts, date_from, date_to) -> DataFrame:
     cur = current_lines(journal_lines, ["state", "date", "company_id", "account_id", "tax_line_id", "move_type",
                                         "debit", "credit"])
     lines = cur.filter((F.col("state") == "posted") & (F.col("date") <= as_date(date_to)))
-    use = F.broadcast(taxes.select(F.col("id").alias("tax_line_id"), F.col("type_tax_use").alias("use")))
+    # The children of a group tax have no use of their own.
+    parent = taxes.select(F.col("id").alias("parent_id"), F.col("type_tax_use").alias("parent_use"))
+    use = F.broadcast(taxes.join(F.broadcast(parent), "parent_id", "left").select(
+        F.col("id").alias("tax_line_id"), F.coalesce("parent_use", "type_tax_use").alias("use")))
     vat_acc = F.broadcast(accounts.filter(F.col("is_vat")).select(F.col("id").alias("account_id"), F.lit(True).alias("is_vat")))
     j = lines.join(use, "tax_line_id", "left").join(vat_acc, "account_id", "left")
     inp = _in(date_from, date_to)

@@ -173,22 +173,20 @@ def customer_codes(partners) -> DataFrame:
 
 def labour_hours(timer_events: DataFrame, assigned: DataFrame | None = None) -> DataFrame:
     """Worked hours per timesheet from start, pause, resume and end events:
-    ``max(end - start - pauses, 0)`` once ended, else 0. A pause lasts
-    until the next resume (or the end). ``assigned`` (``timesheet_id,
+    the sum of its spells of work, each from a start or resume to the next
+    pause or end, once it has ended, else 0. ``assigned`` (``timesheet_id,
     assigned_hours``) adds the planned hours alongside."""
     w = Window.partitionBy("timesheet_id").orderBy("ts", "event_id")
     ev = timer_events.withColumn("_next_ts", F.lead("ts").over(w)).withColumn("_next_action", F.lead("action").over(w))
-    secs = lambda a, b: F.unix_micros(a) / 1e6 - F.unix_micros(b) / 1e6
-    pause = F.when((F.col("action") == "pause") & F.col("_next_action").isin("resume", "end"),
-                   secs(F.col("_next_ts"), F.col("ts")))
-    agg = ev.groupBy("timesheet_id").agg(
+    hours = (F.unix_micros("_next_ts") - F.unix_micros("ts")) / 3.6e9
+    work = F.when(F.col("action").isin("start", "resume") & F.col("_next_ts").isNotNull(), hours)
+    pause = F.when((F.col("action") == "pause") & F.col("_next_action").isin("resume", "end"), hours)
+    out = ev.groupBy("timesheet_id").agg(
         F.min(F.when(F.col("action") == "start", F.col("ts"))).alias("start_ts"),
         F.max(F.when(F.col("action") == "end", F.col("ts"))).alias("end_ts"),
-        F.coalesce(F.sum(pause), F.lit(0.0)).alias("_pause"))
-    worked = F.when(F.col("end_ts").isNotNull() & F.col("start_ts").isNotNull(),
-                    F.greatest(secs(F.col("end_ts"), F.col("start_ts")) - F.col("_pause"), F.lit(0.0)) / 3600.0).otherwise(0.0)
-    out = agg.select("timesheet_id", "start_ts", "end_ts", (F.col("_pause") / 3600.0).alias("pause_hours"),
-                     worked.alias("hours"))
+        F.coalesce(F.sum(pause), F.lit(0.0)).alias("pause_hours"), F.coalesce(F.sum(work), F.lit(0.0)).alias("_work"))
+    ended = F.col("start_ts").isNotNull() & (F.col("end_ts") >= F.col("start_ts"))
+    out = out.select("timesheet_id", "start_ts", "end_ts", "pause_hours", F.when(ended, F.col("_work")).otherwise(0.0).alias("hours"))
     if assigned is not None:
         out = out.join(assigned, "timesheet_id", "left")
     return out

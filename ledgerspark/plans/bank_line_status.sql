@@ -47,10 +47,10 @@ cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY write_date DESC) AS rn FROM journal_lines) WHERE rn = 1
 ),
-booked AS (SELECT DISTINCT journal_id, date, CAST(debit - credit AS DECIMAL(18,2)) AS amount FROM cur
-           WHERE state = 'posted' AND account_id IS NOT NULL),
-withj AS (SELECT i.*, f.journal_id FROM imported i LEFT JOIN f ON f.file_id = i.file_id)
+booked AS (SELECT journal_id, date, CAST(debit - credit AS DECIMAL(18,2)) AS amount, count(*) AS n FROM cur
+           WHERE state = 'posted' AND account_id IN (SELECT id FROM accounts WHERE account_type = 'asset_cash') GROUP BY ALL),
+withj AS (SELECT i.*, f.journal_id, row_number() OVER (PARTITION BY f.journal_id, i.date, i.amount ORDER BY i.file_id, i.line_no) AS turn
+          FROM imported i LEFT JOIN f ON f.file_id = i.file_id)
 SELECT w.file_id, w.line_no, w.journal_id, w.date, w.amount, w.partner_id, w.reject_reason,
-  CASE WHEN EXISTS (SELECT 1 FROM booked b WHERE b.journal_id = w.journal_id AND b.date = w.date AND b.amount = w.amount) THEN 'reconciled'
-       WHEN w.reject_reason IS NOT NULL THEN 'invalid' ELSE 'valid' END AS status
-FROM withj w
+  CASE WHEN w.turn <= b.n THEN 'reconciled' WHEN w.reject_reason IS NOT NULL THEN 'invalid' ELSE 'valid' END AS status
+FROM withj w LEFT JOIN booked b ON b.journal_id = w.journal_id AND b.date = w.date AND b.amount = w.amount

@@ -65,4 +65,4 @@ def bank_statement_import(spark, base_dir):
 def bank_line_status(spark, base_dir):
     t = Tables(spark, base_dir)
     lines = import_statements(t.statement_files, t.partners, P.AS_OF)
-    return status(lines, t.statement_files, t.journal_lines)
+    return status(lines, t.statement_files, t.journal_lines, t.accounts)

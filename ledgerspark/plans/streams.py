@@ -11,9 +11,6 @@ from ..streaming import jobs as st
 from . import params as P
 from .common import Tables, new_run_dir
 
-# Allowed lateness of the journal-line feed: longer than its whole span,
-# so no version is dropped as late.
-FEED_LATENESS = "1500 days"
 # Dates of the incremental depreciation runs (the last one twice: a rerun
 # must post nothing new).
 POSTING_DATES = [dt.date(2022, 12, 31), dt.date(2023, 6, 30), dt.date(2023, 12, 31), P.AS_OF, P.AS_OF]
@@ -34,7 +31,7 @@ def bank_statement_stream(spark, base_dir):
 
 
 def kpi_stream(spark, base_dir):
-    table = st.stream_kpis(spark, _source(base_dir, "journal_lines"), FEED_LATENESS, new_run_dir(spark, "kpi_stream"))
+    table = st.stream_kpis(spark, _source(base_dir, "journal_lines"), new_run_dir(spark, "kpi_stream"))
     return st.current_windows(spark, table)
 
 

@@ -3,7 +3,7 @@ WITH cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY write_date DESC) AS rn FROM journal_lines) WHERE rn = 1
 ),
-l AS (SELECT c.*, t.type_tax_use AS use, a.is_vat FROM cur c LEFT JOIN taxes t ON t.id = c.tax_line_id LEFT JOIN accounts a ON a.id = c.account_id AND a.is_vat
+l AS (SELECT c.*, coalesce(g.type_tax_use, t.type_tax_use) AS use, a.is_vat FROM cur c LEFT JOIN taxes t ON t.id = c.tax_line_id LEFT JOIN taxes g ON g.id = t.parent_id LEFT JOIN accounts a ON a.id = c.account_id AND a.is_vat
       WHERE c.state = 'posted' AND c.date <= $date_to),
 g AS (SELECT company_id,
   coalesce(sum(credit - debit) FILTER (WHERE date >= $date_from AND use = 'sale'), 0) AS s,

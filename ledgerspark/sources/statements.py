@@ -10,7 +10,7 @@ shared by several partners is reported as ambiguous.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import MONEY
@@ -107,18 +107,20 @@ def import_statements(files: DataFrame, partners: DataFrame, as_of) -> DataFrame
     return resolve_statement_lines(parse_statement_files(files, as_of), partners)
 
 
-def bank_line_status(lines: DataFrame, files: DataFrame, journal_lines: DataFrame) -> DataFrame:
+def bank_line_status(lines: DataFrame, files: DataFrame, journal_lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Status of each imported statement line: ``reconciled`` when its bank
-    journal has a posted current line of the same date and amount,
-    ``invalid`` when it was rejected at import (it would sit on the suspense
-    account), else ``valid``."""
+    journal has a posted current line of the same date and amount on a cash
+    account, ``invalid`` when it was rejected at import (it would sit on the
+    suspense account), else ``valid``. A booked line reconciles one statement
+    line, the first by file and line number."""
     f = files.dropDuplicates(["file_id"]).select("file_id", "journal_id")
+    cash = F.broadcast(accounts.filter(F.col("account_type") == "asset_cash").select(F.col("id").alias("account_id")))
     cur = current_lines(journal_lines, ["state", "journal_id", "date", "debit", "credit", "account_id"])
-    booked = cur.filter((F.col("state") == "posted") & F.col("account_id").isNotNull()).select(
-        "journal_id", "date", (F.col("debit") - F.col("credit")).cast(MONEY).alias("amount")).distinct()
-    l = lines.join(f, "file_id", "left")
-    hit = l.join(booked, ["journal_id", "date", "amount"], "left_semi").select("file_id", "line_no", F.lit(True).alias("_hit"))
-    out = l.join(hit, ["file_id", "line_no"], "left")
+    key = ["journal_id", "date", "amount"]
+    booked = cur.filter(F.col("state") == "posted").join(cash, "account_id").select(
+        "journal_id", "date", (F.col("debit") - F.col("credit")).cast(MONEY).alias("amount")).groupBy(*key).agg(F.count(F.lit(1)).alias("_booked"))
+    turn = F.row_number().over(Window.partitionBy(*key).orderBy("file_id", "line_no"))
+    out = lines.join(f, "file_id", "left").join(booked, key, "left").withColumn("_hit", turn <= F.col("_booked"))
     status = (F.when(F.col("_hit"), "reconciled").when(F.col("reject_reason").isNotNull(), "invalid").otherwise("valid"))
     return out.select("file_id", "line_no", "journal_id", "date", "amount", "partner_id", "reject_reason",
                       status.alias("status"))

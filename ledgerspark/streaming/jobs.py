@@ -3,15 +3,10 @@ timers and depreciation posting."""
 
 from __future__ import annotations
 
-import io
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..operators.workshop import labour_hours
 from ..sources.schemas import SCHEMAS
 from ..sources.statements import LINE_COLUMNS, import_statements
 
@@ -78,26 +73,28 @@ def statement_lines(spark: SparkSession, table: str) -> DataFrame:
 
 # --- KPI windows --------------------------------------------------------------
 
-def stream_kpis(spark: SparkSession, source: str, lateness: str, out_dir: str) -> str:
-    """Per company and one-day window of ``write_date``: versions written
-    and their debit and credit. Exact repeats count once. Updated windows
-    are appended per micro-batch with the batch id; the latest row of a
-    window is its current value."""
-    feed = spark.readStream.schema(SCHEMAS["journal_lines"]).parquet(source)
-    rows = (feed.select("id", "company_id", "debit", "credit", "write_date")
-            .withWatermark("write_date", lateness)
-            .dropDuplicates(["id", "write_date"]))
-    agg = rows.groupBy("company_id", F.window("write_date", "1 day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
-    table = f"{out_dir}/windows"
+def stream_kpis(spark: SparkSession, source: str, out_dir: str) -> str:
+    """Per company and day of ``write_date``: versions written and their debit
+    and credit. Exact repeats count once, however late they come.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("company_id", F.to_date(F.col("window.start")).alias("window_start"), "rows",
-                      F.col("debit").cast("decimal(18,2)").alias("debit"), F.col("credit").cast("decimal(18,2)").alias("credit"),
-                      F.lit(batch_id).alias("batch_id"))
-         .write.mode("append").parquet(table))
+    New rows are appended to a table partitioned by day; then the days that
+    they touch are summed again and appended with the batch id, so the latest
+    row of a window is its current value. No row is too late, and no state
+    grows with the feed."""
+    rows = (spark.readStream.schema(SCHEMAS["journal_lines"]).parquet(source)
+            .select("id", "company_id", "debit", "credit", "write_date", F.to_date("write_date").alias("day")))
+    versions, table = f"{out_dir}/versions", f"{out_dir}/windows"
 
-    run_stream(agg, handle, f"{out_dir}/_progress", mode="update")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.repartition("day").write.mode("append").partitionBy("day").parquet(versions)
+        touched = F.broadcast(batch.select("day").distinct())  # a row for each calendar day at most
+        days = spark.read.schema(rows.schema).parquet(versions).join(touched, "day", "left_semi").dropDuplicates(["day", "id", "write_date"])
+        (days.groupBy("company_id", F.col("day").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("debit").cast("decimal(18,2)").alias("debit"),
+            F.sum("credit").cast("decimal(18,2)").alias("credit"))
+         .withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table))
+
+    run_stream(rows, handle, f"{out_dir}/_progress")
     return table
 
 
@@ -152,60 +149,25 @@ class EntryPoster:
 
 # --- labour timers ------------------------------------------------------------------
 
-TIMER_STATE = "pending string"
-HOURS_SCHEMA = "timesheet_id bigint, start_ts timestamp, end_ts timestamp, pause_hours double, hours double"
-
-
-def _timer_step(key, pdfs, state):
-    """Keep a timesheet's events in state, ordered by time, and emit one
-    row for each completed start..end cycle; later events stay pending.
-    Events may arrive in any micro-batch order."""
-    pending = pd.read_json(io.StringIO(state.get[0]), orient="split") if state.exists else None
-    frames = [f[["event_id", "ts", "action"]] for f in pdfs]
-    if pending is not None and len(pending):
-        pending["ts"] = pd.to_datetime(pending["ts"], utc=True).dt.tz_localize(None)
-        frames.append(pending)
-    events = pd.concat(frames, ignore_index=True)
-    events["ts"] = pd.to_datetime(events["ts"])
-    events = events.sort_values(["ts", "event_id"]).reset_index(drop=True)
-    out, started, paused, pause_s, keep_from = [], None, None, 0.0, 0
-    for i, (ts, action) in enumerate(zip(events["ts"], events["action"])):
-        if action == "start" and started is None:
-            started, keep_from = ts, i
-        elif action == "pause" and started is not None and paused is None:
-            paused = ts
-        elif action == "resume" and paused is not None:
-            pause_s += (ts - paused).total_seconds()
-            paused = None
-        elif action == "end" and started is not None:
-            if paused is not None:
-                pause_s += (ts - paused).total_seconds()
-            hours = max((ts - started).total_seconds() - pause_s, 0.0) / 3600.0
-            out.append((key[0], started, ts, pause_s / 3600.0, hours))
-            started, paused, pause_s, keep_from = None, None, 0.0, i + 1
-    rest = events.iloc[keep_from:] if started is not None else events.iloc[0:0]
-    if len(rest):
-        state.update((rest.assign(ts=rest["ts"].astype(str)).to_json(orient="split", index=False),))
-    else:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=["timesheet_id", "start_ts", "end_ts", "pause_hours", "hours"])
-
-
 def stream_labour_hours(spark: SparkSession, source: str, schema: str, out_dir: str) -> str:
     """Worked hours per timesheet from a stream of timer events
-    (``event_id, timesheet_id, ts, action``), keeping each timesheet's open
-    timer as state and emitting a row when the timer ends."""
-    # Ship the state function with the job rather than requiring this
-    # package on every executor.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    ev = spark.readStream.schema(schema).parquet(source)
-    hours = ev.groupBy("timesheet_id").applyInPandasWithState(
-        _timer_step, HOURS_SCHEMA, TIMER_STATE, "append", GroupStateTimeout.NoTimeout)
-    table = f"{out_dir}/hours"
+    (``event_id, timesheet_id, ts, action``). Events are stored as they come,
+    in any order; the timesheets they touch are computed again by the batch
+    operator and appended with the batch id once they have ended."""
+    stored, table = f"{out_dir}/events", f"{out_dir}/hours"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table)
+        batch.write.mode("append").parquet(stored)
+        events = spark.read.schema(schema).parquet(stored).join(batch.select("timesheet_id").distinct(), "timesheet_id", "left_semi")
+        (labour_hours(events.dropDuplicates(["event_id"])).filter(F.col("end_ts").isNotNull())
+         .withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table))
 
-    run_stream(hours, handle, f"{out_dir}/_progress")
+    run_stream(spark.readStream.schema(schema).parquet(source), handle, f"{out_dir}/_progress")
     return table
+
+
+def current_hours(spark: SparkSession, table: str) -> DataFrame:
+    """Latest hours of each ended timesheet."""
+    h = spark.read.parquet(table)
+    latest = F.max_by(F.struct(*[c for c in h.columns if c not in ("timesheet_id", "batch_id")]), "batch_id")
+    return h.groupBy("timesheet_id").agg(latest.alias("v")).select("timesheet_id", "v.*")

@@ -103,10 +103,11 @@ def test_leave_requests_from_mail(spark):
         (1, "Leave request - sick", "ana.lu@STAFF.example", "<p>Off on <b>03/06/2024</b></p>"),
         (2, "LEAVE REQUEST", "Ana.Lu@staff.example", "from 10/06/2024 to 14/06/2024, back on 17/06/2024"),
         (3, "Lunch", "ana.lu@staff.example", "12/06/2024"),
-        (4, "Leave request", "someone@elsewhere.example", "12/06/2024")], "mail_id bigint, subject string, sender string, body string")
+        (4, "Leave request", "someone@elsewhere.example", "12/06/2024"),
+        (5, "Leave request", "ana.lu@staff.example", "I am ill")], "mail_id bigint, subject string, sender string, body string")
     out = {r["mail_id"]: (r["employee_id"], r["date_from"], r["number_of_days"])
            for r in hr.leave_requests_from_mail(mails, emp, "Leave Request", "staff.example").collect()}
-    assert out == {1: (1, dt.date(2024, 6, 3), 1), 2: (1, dt.date(2024, 6, 10), 5)}
+    assert out == {1: (1, dt.date(2024, 6, 3), 1), 2: (1, dt.date(2024, 6, 10), 5), 5: (1, None, None)}
 
 
 def test_overlapping_periods_without_pairs(spark):

@@ -84,7 +84,7 @@ def test_kpi_stream_equals_batch_counts(spark, scratch):
     src = os.path.join(scratch, "feed")
     jl.write.parquet(os.path.join(src, "a"))
     jl.limit(5).write.parquet(os.path.join(src, "b"))              # exact repeats of some versions
-    table = st.stream_kpis(spark, src + "/*", "3650 days", os.path.join(scratch, "k"))
+    table = st.stream_kpis(spark, src + "/*", os.path.join(scratch, "k"))
     got = sorted(tuple(r) for r in st.current_windows(spark, table).collect())
     exp = jl.groupBy("company_id", F.to_date("write_date").alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("debit").cast("decimal(18,2)").alias("debit"),
@@ -114,13 +114,15 @@ def test_labour_timer_stream_equals_batch(spark, scratch):
     ev = spark.createDataFrame([
         (1, 1, t(8, 0), "start"), (2, 1, t(10, 0), "pause"), (3, 1, t(10, 30), "resume"), (4, 1, t(12, 0), "end"),
         (5, 2, t(9, 0), "start"), (6, 2, t(9, 45), "pause"), (7, 2, t(11, 0), "end"),
-        (8, 3, t(13, 0), "start")], "event_id bigint, timesheet_id bigint, ts timestamp, action string")
+        (8, 3, t(13, 0), "start"),
+        # two separate spells of an hour each
+        (9, 4, t(8, 0), "start"), (10, 4, t(9, 0), "end"), (11, 4, t(15, 0), "start"), (12, 4, t(16, 0), "end")], "event_id bigint, timesheet_id bigint, ts timestamp, action string")
     src = os.path.join(scratch, "timers")
     ev.filter("event_id % 2 = 0").write.parquet(os.path.join(src, "a"))
     ev.filter("event_id % 2 = 1").write.parquet(os.path.join(src, "b"))
     table = st.stream_labour_hours(spark, src + "/*", "event_id bigint, timesheet_id bigint, ts timestamp, action string",
                                    os.path.join(scratch, "h"))
-    streamed = {r["timesheet_id"]: round(r["hours"], 6) for r in spark.read.parquet(table).collect()}
+    streamed = {r["timesheet_id"]: round(r["hours"], 6) for r in st.current_hours(spark, table).collect()}
     batch = {r["timesheet_id"]: round(r["hours"], 6) for r in labour_hours(ev).collect()}
-    assert streamed == {1: 3.5, 2: 0.75}
-    assert batch == {1: 3.5, 2: 0.75, 3: 0.0}
+    assert streamed == {1: 3.5, 2: 0.75, 4: 2.0}
+    assert batch == {1: 3.5, 2: 0.75, 3: 0.0, 4: 2.0}
