@@ -9,9 +9,10 @@ agree in a register with a probability equal to their weighted Jaccard
 similarity. Texts that agree in a whole band of registers share a bucket, and
 pairs from the buckets are verified on their shingles.
 
-A bucket is never paired off completely. Its members are first compared with
-one of them. After that only texts outside the bucket's largest class are
-compared with the rest, as long as classes in a bucket differ."""
+A bucket is never paired off in a join. Its members are first compared with one
+of them. Where that leaves several classes, the texts outside the largest are
+compared with all others of the bucket, a block of texts with a block of texts
+in one task."""
 
 from __future__ import annotations
 
@@ -22,15 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import lists, portions
+from .batches import lists, portions, spread
 from .tables import saved
 from .words import Words, mixed
 
 SHINGLE = 5  # words
 BANDS, ROWS = 20, 4  # a pair at similarity 0.8 shares a band with probability 0.99997
 SIMILAR = 0.8
-PIVOTS = 32  # texts of a bucket that are compared with the others in one round
-COMPARED = 256  # texts compared with one other in a task
+BLOCK = 2 << 20  # bytes of text, on average, on each side of a comparison in one task
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,44 +92,63 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     value = mixed(value * _STEP + first.view(np.uint64)[:, i::ROWS] + np.arange(BANDS, dtype=np.uint64))
             filled = np.isfinite(first[:, 0])
             yield pa.RecordBatch.from_arrays([
-                batch["id"][lo:hi], batch["node"][lo:hi],
+                batch["id"][lo:hi], batch["node"][lo:hi], batch["size"][lo:hi],
                 lists(value[filled].ravel().view(np.int64), np.concatenate([[0], np.cumsum(filled * BANDS)]), pa.int64())],
-                ["id", "node", "buckets"])
+                ["id", "node", "size", "buckets"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similar texts among rows that are sorted so that each pivot stands in
-    front of the texts it is compared with."""
-    pivot = hashes = counts = None
-    total = 0
+    """Links (a, b) between similar texts, among rows that are sorted by block
+    with its pivots in front of the texts they are compared with. Pivots that
+    are known to be linked count as one, so a block gives no more links than it
+    has texts."""
+    block, pivots, parts, ready = None, [], [], False
     for batch in batches:
         for lo, hi, data, offsets in portions(batch["text"]):
             texts, all_hashes, all_counts = shingle_counts(data, offsets)
             at = np.searchsorted(texts, np.arange(hi - lo + 1))
             a, b = [], []
-            for i, (node, compared) in enumerate(zip(batch["node"][lo:hi].to_pylist(), batch["compared"][lo:hi].to_pylist())):
+            for i, (own_block, pivot, node) in enumerate(zip(*(batch[c][lo:hi].to_pylist() for c in ("block", "pivot", "node")))):
                 own, n = all_hashes[at[i]:at[i + 1]], all_counts[at[i]:at[i + 1]]
-                if not compared:
-                    pivot, hashes, counts, total = node, own, n, n.sum()
-                elif len(hashes):
-                    where = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-                    both = np.minimum(counts[where], n)[hashes[where] == own].sum()
-                    if both >= SIMILAR * (total + n.sum() - both):
-                        a.append(pivot)
-                        b.append(node)
+                if own_block != block:
+                    block, pivots, parts, ready = own_block, [], [], False
+                if pivot:
+                    pivots.append(node)
+                    parts.append((own, n))
+                    continue
+                if not ready:
+                    hashes, counts = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
+                    order = np.argsort(hashes, kind="stable")
+                    owner = np.repeat(np.arange(len(parts)), [len(part[0]) for part in parts])[order]
+                    totals = np.array([part[1].sum() for part in parts])
+                    hashes, counts, parts, ready = hashes[order], counts[order], [], True
+                    linked = np.arange(len(pivots))
+                first = np.searchsorted(hashes, own)
+                found = np.searchsorted(hashes, own, "right") - first
+                shared = spread(first, found)
+                both = np.bincount(owner[shared], np.minimum(counts[shared], np.repeat(n, found)), len(pivots))
+                similar = np.unique(linked[(both > 0) & (both >= SIMILAR * (totals + n.sum() - both))])
+                if len(similar):
+                    a += [pivots[k] for k in similar]
+                    b += [node] * len(similar)
+                    linked[np.isin(linked, similar)] = similar[0]
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar. Texts compared with one
-    common text are dealt out to many tasks."""
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / COMPARED).alias("parts"))
-    dealt = pairs.join(parts, "a").withColumn("part", F.expr("pmod(xxhash64(b), parts)"))
-    wanted = (dealt.select("a", "part", F.lit(True).alias("compared"), F.col("b").alias("node"))
-              .unionByName(parts.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-                                        F.lit(False).alias("compared"), F.col("a").alias("node"))))
-    return (wanted.join(texts, "node").repartition("a", "part").sortWithinPartitions("a", "part", "compared")
-            .select("node", "compared", "text").mapInArrow(_compare, "a binary, b binary"))
+def _links(pivots: DataFrame, others: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between similar texts of one ``unit``. ``pivots`` and
+    ``others`` have the columns unit, node and size (bytes); large units are
+    cut into blocks on both sides, and every pivot meets every other text."""
+    blocks = F.ceil(F.sum("size") / BLOCK).cast("int")
+    sizes = (pivots.groupBy("unit").agg(F.greatest(blocks, F.lit(1)).alias("rows"))
+             .join(others.groupBy("unit").agg(F.greatest(blocks, F.lit(1)).alias("columns")), "unit"))
+    row, column = F.expr("pmod(xxhash64(node), rows)"), F.expr("pmod(xxhash64(node), columns)")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n).cast("long") - 1))
+    dealt = (pivots.join(sizes, "unit").select("unit", row.alias("row"), every("columns").alias("column"), F.lit(True).alias("pivot"), "node")
+             .unionByName(others.join(sizes, "unit").select("unit", every("rows").alias("row"), column.alias("column"), F.lit(False).alias("pivot"), "node")))
+    return (dealt.select(F.xxhash64("unit", "row", "column").alias("block"), "pivot", "node").join(texts, "node")
+            .repartition("block").sortWithinPartitions("block", F.desc("pivot"))
+            .mapInArrow(_compare, "a binary, b binary").where("a != b"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -170,33 +189,27 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), F.unhex(F.md5(text)).alias("node"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    signed = saved(rows.mapInArrow(_bands, f"id {kind}, node binary, buckets array<long>"), "signatures")
-    members = signed.groupBy("node").agg(F.first("buckets").alias("buckets")).select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
-    members = saved(members.join(shared, "bucket"), "buckets")
-    texts = saved(rows.groupBy("node").agg(F.first("text").alias("text"))
-                  .join(members.select("node").distinct(), "node", "left_semi"), "candidate-texts")
-
-    pairs = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = saved(_verified(pairs, texts), "similar")
-    compared = members.where("node = first").select("bucket", "node")
-    while True:
-        classes = saved(components(links), "classes")
-        placed = members.select("bucket", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        largest = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-                   .groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("classes")).where("classes > 1"))
-        outside = (placed.join(largest, "bucket").where("root != largest.root").select("bucket", "node", "root")
-                   .join(compared, ["bucket", "node"], "left_anti"))
-        outside = saved(outside, "outside")
-        if outside.isEmpty():
-            break
-        left = outside.groupBy("bucket").agg(F.ceil(F.count("*") / PIVOTS).alias("turns"))
-        pivots = saved(outside.join(left, "bucket").where("turns = 1 or pmod(xxhash64(node, rand()), turns) = 0")
-                       .select("bucket", "node", "root"), "pivots")
-        pairs = (pivots.select("bucket", F.col("node").alias("p"), F.col("root").alias("of")).join(placed, "bucket").where("of != root")
-                 .select(F.least("p", "node").alias("a"), F.greatest("p", "node").alias("b")).distinct())
-        links = links.unionByName(saved(_verified(pairs, texts), "similar"))
-        compared = compared.unionByName(pivots.select("bucket", "node"))
+    signed = saved(rows.withColumn("size", F.octet_length("text")).mapInArrow(
+        _bands, f"id {kind}, node binary, size int, buckets array<long>"), "signatures")
+    members = (signed.groupBy("node").agg(F.first("size").alias("size"), F.first("buckets").alias("buckets"))
+               .select("node", "size", F.explode("buckets").alias("bucket")))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("node", "size")).alias("first")).where("n > 1")
+    members = saved(members.join(shared, "bucket").where("node != first.node"), "buckets")
+    in_buckets = members.select("node").unionByName(members.select("first.node")).distinct()
+    texts = saved(rows.select("node", "text").join(in_buckets, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
+
+    # each bucket's least text with the others; buckets with the same one are one unit
+    pivots = members.select(F.col("first.node").alias("unit"), "first.*").distinct()
+    links = saved(_links(pivots, members.select(F.col("first.node").alias("unit"), "node", "size").distinct(), texts), "links")
+    # then, where these others are in several classes, those outside the largest with all
+    placed = saved(members.select("bucket", "node", "size").join(components(links), "node", "left")
+                   .select(F.col("bucket").alias("unit"), "node", "size", F.coalesce("root", "node").alias("root")), "placed")
+    largest = (placed.groupBy("unit", "root").agg(F.count("*").alias("n"))
+               .groupBy("unit").agg(F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("classes")).where("classes > 1"))
+    mixed_units = placed.join(largest, "unit")
+    links = links.unionByName(_links(mixed_units.where("root != largest.root").select("unit", "node", "size"),
+                                     mixed_units.select("unit", "node", "size"), texts))
+    classes = saved(components(links), "classes")
     placed = signed.select("id", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     own = F.struct(F.col("id").isNull().alias("missing"), "id", "node")
     least = placed.groupBy("root").agg(F.min(own).alias("least"))
