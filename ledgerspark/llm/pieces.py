@@ -114,14 +114,6 @@ class PieceEncoder:
         pieces, first = self.distinct(data, offsets)
         return np.diff(np.concatenate([[0], np.cumsum(self.lengths[pieces])])[first])
 
-    def id_totals(self, data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
-        """How often each id below ``size`` occurs in all texts together."""
-        pieces, _ = self.distinct(data, offsets)
-        uses = np.bincount(pieces, minlength=self.n_pieces)
-        used = np.flatnonzero(uses)
-        lengths = self.lengths[used]
-        return np.bincount(self.flat[spread(self.starts[used], lengths)], np.repeat(uses[used], lengths), size)
-
 
 def read_file(path: str) -> bytes:
     """A tokenizer file, read where the job starts and sent with its tasks

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from .batches import lists, portions, spread
 from .bpe import packed
-from .pieces import json_pieces, json_tokenizer
+from .pieces import json_pieces
+from .tables import saved
 
 LONGEST = 16  # bits of a code, so a table of 65,536 entries decodes a token
 STRIDE = 256  # tokens between checkpoints
@@ -108,24 +109,40 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, path: str, end_id: int,
                       text_column: str = "text") -> None:
     """Encode all texts with a ``tokenizers`` file, put ``end_id`` after each
     and write them to the new folder ``path``, in ascending order of
-    ``id_column`` (a long; null first, equal ids by text).
+    ``id_column`` (a long; null first, rows of one id by a hash of their tokens).
 
     A null text is an empty one: its end id alone. Other columns are left
     out. An empty table gives files without blocks."""
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = json_pieces(tokenizer)
-        total = np.zeros(max(json_tokenizer(tokenizer).get_vocab_size(), end_id + 1), np.int64)
         for batch in batches:
-            for _, _, data, offsets in portions(batch["text"]):
-                total += encoder.id_totals(data, offsets, len(total)).astype(np.int64)
-            total[end_id] += len(batch)
+            for lo, hi, data, offsets in portions(batch["text"]):
+                ids, at = encoder.ids(data, offsets)
+                n = np.diff(at) + 1
+                ends = np.cumsum(n)
+                with_ends = np.full(ends[-1], end_id, "<u4")
+                with_ends[spread(ends - n, n - 1)] = ids
+                bounds = np.concatenate([[0], 4 * ends]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch["id"][lo:hi], pa.Array.from_buffers(
+                    pa.binary(), hi - lo, [None, pa.py_buffer(bounds), pa.py_buffer(with_ends)])], ["id", "ids"])
+
+    # The codes need the counts of all ids first, so the ids are kept in between.
+    tokens = saved(rows.mapInArrow(encoded, "id long, ids binary"), "document-tokens")
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for _, _, data, _ in portions(batch["ids"]):
+                more = np.bincount(data.view("<u4"), minlength=len(total))
+                more[:len(total)] += total
+                total = more
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["token", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["token", "n"])
 
     # One row for each id of the vocabulary at most.
-    counted = rows.select("text").mapInArrow(totals, "token long, n long").groupBy("token").agg(F.sum("n")).collect()
+    counted = tokens.select("ids").mapInArrow(totals, "token long, n long").groupBy("token").agg(F.sum("n")).collect()
     counts = np.zeros(1 + max((t for t, _ in counted), default=0), np.int64)
     for token, n in counted:
         counts[token] = n
@@ -136,25 +153,22 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, path: str, end_id: int,
                           "token int, length int").coalesce(1).write.parquet(f"{path}/codes")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number, before = json_pieces(tokenizer), TaskContext.get().partitionId(), 0, 0
+        part, number, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            for lo, hi, data, offsets in portions(batch["text"]):
-                ids, at = encoder.ids(data, offsets)
-                n = np.diff(at) + 1
-                ends = np.cumsum(n)
-                with_ends = np.full(ends[-1], end_id, np.int64)
-                with_ends[spread(ends - n, n - 1)] = ids
-                bits, checkpoints = pack(with_ends, codes, lengths)
+            for lo, hi, data, offsets in portions(batch["ids"]):
+                n = np.diff(offsets) // 4
+                bits, checkpoints = pack(data.view("<u4"), codes, lengths)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([part], pa.int32()), pa.array([number], pa.int64()), pa.array([before], pa.int64()),
                     pa.array([batch["id"][lo:hi].to_pylist()], pa.list_(pa.int64())),
                     lists(n, np.array([0, len(n)]), pa.int32()), pa.array([bits], pa.binary()),
                     lists(checkpoints, np.array([0, len(checkpoints)]), pa.int64())],
                     ["part", "block", "before", "ids", "lengths", "bits", "checkpoints"])
-                number, before = number + 1, before + int(ends[-1])
+                number, before = number + 1, before + int(n.sum())
 
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (rows.repartitionByRange(n, "id", F.xxhash64("text")).sortWithinPartitions("id", "text")
+    order = ["id", F.xxhash64("ids")]
+    (tokens.repartitionByRange(n, *order).sortWithinPartitions(*order)
      .mapInArrow(blocks, "part int, block long, before long, ids array<long>, lengths array<int>, bits binary, "
                          "checkpoints array<long>")
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
