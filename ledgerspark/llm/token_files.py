@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .batches import lists, portions, spread
 from .bpe import packed
-from .pieces import json_pieces
+from .pieces import json_pieces, json_tokenizer
 from .tables import saved
 
 LONGEST = 16  # bits of a code, so a table of 65,536 entries decodes a token
@@ -109,68 +109,68 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, path: str, end_id: int,
                       text_column: str = "text") -> None:
     """Encode all texts with a ``tokenizers`` file, put ``end_id`` after each
     and write them to the new folder ``path``, in ascending order of
-    ``id_column`` (a long; null first, rows of one id by a hash of their tokens).
+    ``id_column`` (a long; null first, rows of one id by a hash of their texts).
 
     A null text is an empty one: its end id alone. Other columns are left
     out. An empty table gives files without blocks."""
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
+    vocabulary = json_tokenizer(tokenizer).get_vocab()
+    kind = np.min_scalar_type(max([end_id, *vocabulary.values()])).newbyteorder("<")
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = json_pieces(tokenizer)
+        encoder, part, number, before = json_pieces(tokenizer), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for lo, hi, data, offsets in portions(batch["text"]):
                 ids, at = encoder.ids(data, offsets)
                 n = np.diff(at) + 1
                 ends = np.cumsum(n)
-                with_ends = np.full(ends[-1], end_id, "<u4")
+                with_ends = np.full(ends[-1], end_id, kind)
                 with_ends[spread(ends - n, n - 1)] = ids
-                bounds = np.concatenate([[0], 4 * ends]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch["id"][lo:hi], pa.Array.from_buffers(
-                    pa.binary(), hi - lo, [None, pa.py_buffer(bounds), pa.py_buffer(with_ends)])], ["id", "ids"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([part], pa.int32()), pa.array([number], pa.int64()), pa.array([before], pa.int64()),
+                    pa.array([batch["id"][lo:hi].to_pylist()], pa.list_(pa.int64())),
+                    lists(n, np.array([0, len(n)]), pa.int32()), pa.array([with_ends.tobytes()], pa.binary())],
+                    ["part", "block", "before", "ids", "lengths", "tokens"])
+                number, before = number + 1, before + int(ends[-1])
 
-    # The codes need the counts of all ids first, so the ids are kept in between.
-    tokens = saved(rows.mapInArrow(encoded, "id long, ids binary"), "document-tokens")
+    # The codes need the counts of all tokens first, so the blocks are kept in between.
+    spark = docs.sparkSession
+    order = ["id", F.xxhash64("text")]
+    plain = "part int, block long, before long, ids array<long>, lengths array<int>"
+    blocks = saved(rows.repartitionByRange(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))), *order)
+                   .sortWithinPartitions(*order).mapInArrow(encoded, f"{plain}, tokens binary"), "plain-blocks")
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for _, _, data, _ in portions(batch["ids"]):
-                more = np.bincount(data.view("<u4"), minlength=len(total))
+            for tokens in batch["tokens"]:
+                more = np.bincount(np.frombuffer(tokens.as_buffer(), kind), minlength=len(total))
                 more[:len(total)] += total
                 total = more
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["token", "n"])
 
     # One row for each id of the vocabulary at most.
-    counted = tokens.select("ids").mapInArrow(totals, "token long, n long").groupBy("token").agg(F.sum("n")).collect()
+    counted = blocks.select("tokens").mapInArrow(totals, "token long, n long").groupBy("token").agg(F.sum("n")).collect()
     counts = np.zeros(1 + max((t for t, _ in counted), default=0), np.int64)
     for token, n in counted:
         counts[token] = n
     lengths = code_lengths(counts)
     codes = canonical_codes(lengths)
-    spark = docs.sparkSession
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)],
                           "token int, length int").coalesce(1).write.parquet(f"{path}/codes")
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, before = TaskContext.get().partitionId(), 0, 0
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in portions(batch["ids"]):
-                n = np.diff(offsets) // 4
-                bits, checkpoints = pack(data.view("<u4"), codes, lengths)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([part], pa.int32()), pa.array([number], pa.int64()), pa.array([before], pa.int64()),
-                    pa.array([batch["id"][lo:hi].to_pylist()], pa.list_(pa.int64())),
-                    lists(n, np.array([0, len(n)]), pa.int32()), pa.array([bits], pa.binary()),
-                    lists(checkpoints, np.array([0, len(checkpoints)]), pa.int64())],
-                    ["part", "block", "before", "ids", "lengths", "bits", "checkpoints"])
-                number, before = number + 1, before + int(n.sum())
-
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    order = ["id", F.xxhash64("ids")]
-    (tokens.repartitionByRange(n, *order).sortWithinPartitions(*order)
-     .mapInArrow(blocks, "part int, block long, before long, ids array<long>, lengths array<int>, bits binary, "
-                         "checkpoints array<long>")
+            for i, tokens in enumerate(batch["tokens"]):
+                bits, checkpoints = pack(np.frombuffer(tokens.as_buffer(), kind), codes, lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(i, 1).columns[:-1], pa.array([bits], pa.binary()),
+                     lists(checkpoints, np.array([0, len(checkpoints)]), pa.int64())],
+                    [*batch.schema.names[:-1], "bits", "checkpoints"])
+
+    (blocks.mapInArrow(coded, f"{plain}, bits binary, checkpoints array<long>")
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
 
 
@@ -183,7 +183,7 @@ def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id")
         sizes[r["token"]] = r["length"]
     lengths = sizes.tobytes()
     blocks = spark.read.parquet(f"{path}/blocks")
-    # A row for each part: the tokens in front of it.
+    # The tokens in front of each part: a row for each partition of the writing job.
     parts = (blocks.select("part", (F.col("before") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
              .groupBy("part").agg(F.max("n").alias("n"))
              .select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier")))
@@ -198,6 +198,6 @@ def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id")
                     pa.array(row["ids"], pa.int64()), pa.array(row["start"] + at[:-1], pa.int64()),
                     pa.array(packed(ids, at), pa.binary())], ["id", "start", "ids"])
 
-    return (blocks.join(parts, "part")
+    return (blocks.join(F.broadcast(parts), "part")
             .select((F.col("earlier") + F.col("before")).alias("start"), "ids", "lengths", "bits", "checkpoints")
             .mapInArrow(documents, "id long, start long, ids binary").withColumnRenamed("id", id_column))
