@@ -169,6 +169,31 @@ def expiry_alerts(employees, as_of) -> DataFrame:
     return d.select("employee_id", "kind", "expiry", F.datediff("expiry", t).cast("int").alias("days_left"))
 
 
+def document_reminders(employees, date_from, date_to, rules) -> DataFrame:
+    """Reminders due on each day of a period for expiring documents.
+
+    ``rules`` has (kind, mode, before_days) per kind of document. Modes:
+    ``single`` reminds on the day of expiry, ``multi`` also ``before_days``
+    earlier, ``everyday`` daily from then on, ``everyday_after`` daily until
+    ``before_days`` past expiry, and None once, a week before."""
+    def due(mode, before, expiry):
+        return {"single": lambda d: d == expiry,
+                "multi": lambda d: (d == expiry) | (d == F.date_sub(expiry, before)),
+                "everyday": lambda d: d >= F.date_sub(expiry, before),
+                "everyday_after": lambda d: d <= F.date_add(expiry, before),
+                None: lambda d: d == F.date_sub(expiry, 7)}[mode]
+
+    days = F.sequence(as_date(date_from), as_date(date_to))
+
+    def reminders(kind, mode, before):
+        expiry = F.col(DOCUMENT_NOTICE[kind][0])
+        return F.transform(F.filter(days, due(mode, before or 0, expiry)),
+                           lambda d: F.struct(d.alias("day"), F.lit(kind).alias("kind"), expiry.alias("expiry")))
+
+    r = employees.select(F.col("id").alias("employee_id"), "work_email", F.inline(F.concat(*[reminders(*r) for r in rules])))
+    return r.select("day", "employee_id", "kind", "expiry", F.datediff("expiry", "day").cast("int").alias("days_left"), "work_email")
+
+
 def manager_chain(employees, max_depth: int | None = None) -> DataFrame:
     """Every direct and indirect manager of every employee with the length
     of the shortest path. Breadth-first: each round extends the newest

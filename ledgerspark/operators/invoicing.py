@@ -90,3 +90,41 @@ def settlement_payments(journal_lines, matches) -> DataFrame:
     open_pt = _open_customer_invoices(journal_lines, matches).filter(F.col("residual") > 0)
     return open_pt.select(F.concat(F.lit("PAY-"), F.col("move_id").cast("string")).alias("payment_key"), "move_id",
                           "partner_id", "company_id", "currency", F.col("residual").alias("amount"))
+
+
+def deferred_revenue(journal_lines, products, deferrals, as_of) -> DataFrame:
+    """Instalments in which the revenue of invoice lines is recognised.
+
+    ``deferrals`` has (categ_id, number of instalments, months between them)
+    per product category. The first instalment falls on the first day of the
+    invoice's month, and the last one takes the rounding remainder. ``due``
+    tells those up to ``as_of``."""
+    terms = F.create_map(*[x for categ, number, months in deferrals for x in (
+        F.lit(categ).cast("bigint"), F.struct(F.lit(number).alias("number"), F.lit(months).alias("months")))])
+    sold = F.broadcast(products.select(F.col("id").alias("product_id"), F.try_element_at(terms, F.col("categ_id")).alias("terms"))
+                       .filter(F.col("terms").isNotNull()))
+    cur = current_lines(journal_lines, ["state", "move_type", "display_type", "company_id", "account_id", "product_id",
+                                        "invoice_date", "date", "debit", "credit"])
+    lines = cur.filter((F.col("state") == "posted") & (F.col("move_type") == "out_invoice") &
+                       (F.col("display_type") == "product") & (F.col("credit") > F.col("debit"))).join(sold, "product_id")
+    n, k, value = F.col("terms.number"), F.col("instalment"), money(-balance())
+    each = money(value / n)
+    period = F.add_months(F.trunc(F.coalesce("invoice_date", "date"), "month"), (k - 1) * F.col("terms.months"))
+    return lines.withColumn("instalment", F.explode(F.sequence(F.lit(1), n))).select(
+        F.col("id").alias("line_id"), "instalment", "company_id", "account_id", period.alias("period"),
+        money(F.when(k == n, value - each * (n - 1)).otherwise(each)).alias("amount"),
+        money(F.when(k == n, 0).otherwise(value - each * k)).alias("remaining"), (period <= as_date(as_of)).alias("due"))
+
+
+def deferred_revenue_entries(instalments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Two balanced rows per due instalment: debit the company's first
+    current-liability account, where the revenue waits, and credit the
+    income account of the invoice line. ``entry_key`` is stable across runs."""
+    waiting = F.broadcast(accounts.filter(F.col("account_type") == "liability_current").groupBy("company_id")
+                          .agg(F.min("id").alias("_deferred")))
+    zero = F.lit(0).cast("decimal(18,2)")
+    rows = F.array(
+        F.struct(F.lit("debit").alias("side"), F.col("_deferred").alias("account_id"), F.col("amount").alias("debit"), zero.alias("credit")),
+        F.struct(F.lit("credit").alias("side"), F.col("account_id"), zero.alias("debit"), F.col("amount").alias("credit")))
+    return instalments.filter("due").join(waiting, "company_id", "left").select(
+        F.concat_ws("/", "line_id", "instalment").alias("entry_key"), "company_id", F.col("period").alias("date"), F.inline(rows))

@@ -713,3 +713,38 @@ def filter_lines(lines: DataFrame, accounts: DataFrame, scope: Scope, partners:
         any_match = matches.select(F.col("debit_move_id").alias("id")).unionByName(matches.select(F.col("credit_move_id").alias("id")))
         out = out.join(any_match.distinct().join(touched.distinct(), "id", "left_anti"), "id", "left_anti")
     return out
+
+
+def ledger_requests(journal_lines, accounts, partners, requests: DataFrame) -> DataFrame:
+    """Account totals of many saved ledger requests in one pass over the lines.
+
+    ``requests``: request_id, company_id, date_from, date_to, with_drafts,
+    and the lists journal_ids, account_ids, partner_ids,
+    partner_category_ids and analytic_ids; an empty list does not filter.
+    A line meets the requests of its company only, and totals are summed
+    before the shuffle. Accounts that restart each year open on 1 January."""
+    cur = current_lines(journal_lines, ["state", "company_id", "display_type", "account_id", "journal_id", "partner_id", "date",
+                                        "debit", "credit", "analytic_distribution"])
+    keys = F.map_keys(F.coalesce("analytic_distribution", F.create_map().cast("map<string,decimal(18,2)>")))
+    ids = F.flatten(F.transform(keys, lambda k: F.transform(F.split(k, ","), lambda p: F.trim(p).try_cast("bigint"))))
+    lines = cur.filter(F.col("state").isin("posted", "draft") & (F.col("display_type") != "line_section")).withColumn("_analytic", ids)
+    lines = lines.join(F.broadcast(accounts.select(F.col("id").alias("account_id"), "include_initial_balance")), "account_id")
+    # Only partners in a requested category matter, so their table stays small.
+    wanted = requests.select(F.explode("partner_category_ids").alias("category")).distinct()
+    tagged = (partners.select(F.col("id").alias("partner_id"), F.explode("category_ids").alias("category"))
+              .join(F.broadcast(wanted), "category").groupBy("partner_id").agg(F.collect_set("category").alias("_categories")))
+    lines = lines.join(tagged, "partner_id", "left")
+    r = requests.withColumnRenamed("company_id", "_company")
+    one_of = lambda values, c: (F.size(values) == 0) | F.coalesce(F.array_contains(values, F.col(c)), F.lit(False))
+    shared = lambda values, c: (F.size(values) == 0) | F.coalesce(F.arrays_overlap(values, c), F.lit(False))
+    counted = ((F.col("date") <= F.col("date_to")) & (F.col("include_initial_balance") | (F.col("date") >= F.trunc("date_from", "year"))))
+    hits = lines.join(F.broadcast(r), (
+        (F.col("company_id") == F.col("_company")) & counted & ((F.col("state") == "posted") | F.col("with_drafts"))
+        & one_of("journal_ids", "journal_id") & one_of("account_ids", "account_id") & one_of("partner_ids", "partner_id")
+        & shared("partner_category_ids", "_categories") & shared("analytic_ids", "_analytic")))
+    inside = F.col("date") >= F.col("date_from")
+    total = lambda when, c: F.coalesce(F.sum(F.when(when, c)), F.lit(0))
+    sums = hits.groupBy("request_id", "account_id").agg(
+        money(total(~inside, balance())).alias("opening"), money(total(inside, F.col("debit"))).alias("debit"),
+        money(total(inside, F.col("credit"))).alias("credit"))
+    return sums.withColumn("closing", money(F.col("opening") + F.col("debit") - F.col("credit")))

@@ -302,3 +302,50 @@ def statement_moves(journal_lines, matches, side: str, date_from, date_to) -> Da
                       money(F.when(is_refund, total).otherwise(0)).alias("credit"),
                       money(F.abs("residual")).alias("residual"),
                       money(total - F.abs("residual")).alias("paid"))
+
+
+def followup_lines(journal_lines, matches, accounts, run_dates, levels) -> DataFrame:
+    """Every open receivable line in every follow-up run, with its reminder
+    ``level`` after the run (0: none yet) and whether it ``moved``.
+
+    A run raises an open line by one level when it has been due for that
+    level's delay. ``levels``: (level_id, delay_days, ...) by rising delay.
+    All runs are worked out inside the line's own row."""
+    def by_run(sign, key):
+        sums = [F.sum(F.when(F.col("max_date") <= as_date(d), sign * F.col("amount"))) for d in run_dates]
+        return matches.groupBy(F.col(key).alias("id")).agg(F.array(*[F.coalesce(x, F.lit(0)) for x in sums]).alias(f"_{key}"))
+
+    lines = typed_lines(journal_lines, accounts, [RECEIVABLE], ["company_id", "partner_id", "due_date", "debit", "credit"], run_dates[-1])
+    lines = lines.filter((F.col("debit") > 0) & F.col("partner_id").isNotNull())
+    for sign, key in ((-1, "debit_move_id"), (1, "credit_move_id")):
+        lines = lines.join(by_run(F.lit(sign), key), "id", "left")
+    part = lambda key, i: F.coalesce(F.col(f"_{key}")[i], F.lit(0))
+    runs = F.array(*[F.struct(as_date(d).alias("run_date"), money(balance() + part("debit_move_id", i) + part("credit_move_id", i)).alias("residual"))
+                     for i, d in enumerate(run_dates)])
+    delays = F.array(*[F.lit(x[1]) for x in levels])
+    kind = "array<struct<run_date date, residual decimal(18,2), level int, moved boolean>>"
+
+    def step(done, run):
+        level = F.coalesce(F.try_element_at(done, F.lit(-1))["level"], F.lit(0))
+        due = F.coalesce("due_date", "date") <= F.date_sub(run["run_date"], F.get(delays, level))
+        moved = F.coalesce((run["residual"] != 0) & (F.col("date") <= run["run_date"]) & due, F.lit(False))
+        return F.concat(done, F.array(F.struct(run["run_date"], run["residual"], (level + moved.cast("int")).alias("level"),
+                                               moved.alias("moved"))).cast(kind))
+
+    return (lines.select("id", "company_id", "partner_id", "date", "due_date", F.inline(F.aggregate(runs, F.array().cast(kind), step)))
+            .filter((F.col("residual") != 0) & (F.col("date") <= F.col("run_date"))))
+
+
+def followup_runs(lines: DataFrame, partners: DataFrame, levels) -> DataFrame:
+    """One row per run and customer with a line that moved: the highest level
+    of the customer's open lines and what it asks for. ``lines`` come from
+    ``followup_lines``; ``levels``: (level_id, delay_days, send_email,
+    send_letter, manual_action)."""
+    ladder = F.array(*[F.struct(F.lit(i).cast("bigint").alias("level_id"), F.lit(e).alias("send_email"), F.lit(l).alias("send_letter"),
+                                F.lit(m).alias("manual_action")) for i, _, e, l, m in levels])
+    runs = (lines.groupBy("run_date", "company_id", "partner_id")
+            .agg(F.count_if("moved").alias("moved_lines"), F.max("level").alias("_level"), money(F.sum("residual")).alias("balance"))
+            .filter("moved_lines > 0").withColumn("_a", F.get(ladder, F.col("_level") - 1)))
+    no_address = F.coalesce(F.trim("email"), F.lit("")) == ""
+    return (runs.join(partners.select(F.col("id").alias("partner_id"), "email"), "partner_id", "left")
+            .select("run_date", "company_id", "partner_id", "moved_lines", "_a.*", (F.col("_a.send_email") & no_address).alias("email_missing"), "balance"))

@@ -128,7 +128,8 @@ def generate_periods(period_types: DataFrame) -> DataFrame:
     days, weeks, months or years from ``date_start``, up to ``count`` ranges
     or until ``date_end``; each ends the day before the next begins; a
     month step is clamped to the month end (31 January + 1 month is 29 or
-    28 February), and names are the prefix plus the padded index."""
+    28 February), and names are the prefix plus the index, padded to ``pad``
+    digits or, where that is null, to those of the last index."""
     unit, step = F.col("unit"), F.col("step")
     months = F.when(unit == "months", step).when(unit == "years", step * 12)
     days = F.when(unit == "days", step).when(unit == "weeks", step * 7)
@@ -139,6 +140,8 @@ def generate_periods(period_types: DataFrame) -> DataFrame:
         _add_months_clamped(F.col("date_start"), i * months))
     starts = F.transform(k, lambda i: start_of(i))
     t = period_types.withColumn("_starts", starts)
+    kept = F.filter(F.slice("_starts", 1, F.size("_starts") - 1), lambda d: F.col("date_end").isNull() | (d <= F.col("date_end")))
+    t = t.withColumn("pad", F.coalesce("pad", F.length((F.size(kept) + F.col("index_start") - 1).cast("string"))))
     s = t.select("*", F.posexplode(F.slice("_starts", 1, F.size("_starts") - 1)).alias("_i", "date_from")).withColumn(
         "date_to", F.date_sub(F.element_at("_starts", F.col("_i") + 2), 1))
     if "date_end" in period_types.columns:

@@ -290,26 +290,29 @@ def contract_usage(contracts: DataFrame, jobs: DataFrame, job_lines: DataFrame,
                       F.coalesce("used_services", F.array().cast("array<string>")).alias("used_services"),
                       F.coalesce("services_chosen_again", F.array().cast("array<string>")).alias("services_chosen_again"))
 
-
-def enrich_jobs(jobs: DataFrame, vehicles: DataFrame, contracts: DataFrame, partners: DataFrame) -> DataFrame:
-    """Job cards with their vehicle (found by normalised plate, else by
-    VIN), the customer found by phone when the job has none, and the
-    contract status: the vehicle's contract with the highest id decides
-    ``incontract`` when it is open, else ``outcontract``.
-
-    ``vehicles``: vehicle_id, plate, vin. ``contracts``: contract_id,
-    vehicle_id, state. ``jobs`` may carry a ``phone`` column."""
-    v = vehicles.select("vehicle_id", plate_key("plate").alias("_pk"), F.upper(F.trim("vin")).alias("_vin"))
-    by_plate = v.filter(F.col("_pk").isNotNull()).groupBy("_pk").agg(F.min("vehicle_id").alias("_v_plate"))
-    by_vin = v.filter(F.col("_vin").isNotNull()).groupBy("_vin").agg(F.min("vehicle_id").alias("_v_vin"))
-    j = jobs.withColumn("_pk", plate_key()).withColumn("_vin", F.upper(F.trim("vin_sn")))
-    j = j.join(by_plate, "_pk", "left").join(by_vin, "_vin", "left").withColumn("vehicle_id", F.coalesce("_v_plate", "_v_vin"))
-    if "phone" in jobs.columns:
-        ph = partners.filter(F.col("phone").isNotNull()).groupBy(F.regexp_replace("phone", r"[^0-9+]", "").alias("_ph")).agg(
-            F.min("id").alias("_p_phone"))
-        j = j.join(ph, F.regexp_replace(j["phone"], r"[^0-9+]", "") == ph["_ph"], "left").withColumn(
-            "partner_id", F.coalesce("partner_id", "_p_phone")).drop("_ph", "_p_phone")
-    last = contracts.groupBy("vehicle_id").agg(F.max_by("state", "contract_id").alias("_state"), F.max("contract_id").alias("contract_id"))
-    j = j.join(last, "vehicle_id", "left")
-    status = F.when(F.col("_state") == "open", "incontract").when(F.col("_state").isNotNull(), "outcontract")
-    return j.withColumn("contract_status", status).drop("_pk", "_vin", "_v_plate", "_v_vin", "_state")
+def enrich_jobs(jobs: DataFrame, vehicles: DataFrame, check_ins: DataFrame, partners: DataFrame) -> DataFrame:
+    """Vehicle, latest service contract and customer of every job card.
+
+    The vehicle is found by plate (case and white space aside), else by the
+    exact VIN. Its contract with the greatest id decides the status:
+    ``incontract`` when open, else ``outcontract``. The customer is the
+    partner with the phone given at the desk (``check_ins``: id, job_id,
+    phone; the first one counts), and without a phone the vehicle's owner.
+    Of several vehicles or partners the lowest id is taken."""
+    filled = lambda c: F.when(c != "", c)
+    plate = lambda c: filled(F.upper(F.regexp_replace(c, r"\s+", "")))
+    last = F.array_max(F.transform("contracts", lambda c: F.struct(c["id"].alias("id"), c["state"].alias("state"))))
+    v = vehicles.select(plate(F.col("plate")).alias("_plate"), filled(F.col("vin_sn")).alias("_vin"),
+                        F.struct(F.col("id").alias("vehicle_id"), "partner_id", last.alias("contract")).alias("_v"))
+    first = lambda key, name: v.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min_by("_v", "_v.vehicle_id").alias(name))
+    phones = (check_ins.filter(F.col("job_id").isNotNull() & (F.col("phone") != "")).groupBy("job_id")
+              .agg(F.min_by("phone", "id").alias("phone")))
+    by_phone = partners.filter(F.col("phone") != "").groupBy("phone").agg(F.min("id").alias("_customer"))
+    customers = phones.join(by_phone, "phone", "left")
+    j = (jobs.select(F.col("id").alias("job_id"), plate(F.col("vehicle_plate")).alias("_plate"), filled(F.col("vin_sn")).alias("_vin"))
+         .join(first("_plate", "_by_plate"), "_plate", "left").join(first("_vin", "_by_vin"), "_vin", "left")
+         .withColumn("_v", F.coalesce("_by_plate", "_by_vin")).join(customers, "job_id", "left"))
+    contract = F.col("_v.contract")
+    return j.select("job_id", F.col("_v.vehicle_id").alias("vehicle_id"), contract["id"].alias("contract_id"),
+                    F.when(contract["id"].isNotNull(), F.when(contract["state"] == "open", "incontract").otherwise("outcontract")).alias("contract_status"),
+                    F.when(F.col("phone").isNotNull(), F.col("_customer")).otherwise(F.col("_v.partner_id")).alias("customer_id"))

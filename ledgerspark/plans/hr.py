@@ -46,6 +46,10 @@ def expiry_alerts(spark, base_dir):
     return hr.expiry_alerts(Tables(spark, base_dir).employees, P.AS_OF)
 
 
+def document_reminders(spark, base_dir):
+    return hr.document_reminders(Tables(spark, base_dir).employees, P.DATE_FROM, P.DATE_TO, P.REMINDER_RULES)
+
+
 def manager_chain(spark, base_dir):
     return hr.manager_chain(Tables(spark, base_dir).employees)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ..operators import ledger as gl
+from ..operators.schedules import generate_periods
 from ..sources.feed import CurrentLinesTable
 from ..functions.reuse import reuse
 from ..sources.tables import current_lines
@@ -151,3 +152,18 @@ def currency_conversion(spark, base_dir):
     out = gl.convert_currency(lines, gl.implied_rates(cur), P.REPORTING_CURRENCY)
     return out.select("id", "company_id", "date", "currency", "amount_currency", "rate",
                       F.col("converted").alias("amount_reporting"))
+
+
+def ledger_requests(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return gl.ledger_requests(t.journal_lines, t.accounts, t.partners, spark.createDataFrame(P.LEDGER_REQUESTS, P.LEDGER_REQUEST_COLUMNS))
+
+
+def period_generation(spark, base_dir):
+    """Named, adjacent date ranges of every period type for each company."""
+    types = F.array(*[F.struct(*[F.lit(v).cast(k).alias(n) for v, (n, k) in zip(row, P.PERIOD_TYPE_COLUMNS)]) for row in P.PERIOD_TYPES])
+    each = Tables(spark, base_dir).accounts.select("company_id").distinct().select("company_id", F.inline(types))
+    ranges = generate_periods(each.withColumns({
+        "type_id": F.struct("company_id", "prefix"), "index_start": F.lit(1), "pad": F.lit(None).cast("int")}))
+    return ranges.select("type_id.company_id", F.col("type_id.prefix").alias("name_prefix"), F.col("index").alias("n"), "name",
+                         F.col("date_from").alias("date_start"), F.col("date_to").alias("date_end"))

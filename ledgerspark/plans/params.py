@@ -25,12 +25,37 @@ REPORTING_CURRENCY = "EUR"
 HOURS_PER_DAY = 8
 LOCK_DATES = {1: dt.date(2023, 12, 31), 2: dt.date(2023, 12, 31), 3: dt.date(2024, 3, 31)}
 
+REMINDER_RULES = [("id_card", "everyday_after", 14), ("passport", "multi", 180)]
+DEFERRALS = [(1, 12, 1), (2, 3, 1), (3, 7, 2)]  # product category, instalments, months between them
+FOLLOWUP_DATES = [dt.date(2024, m, 1) for m in range(1, 7)]
+FOLLOWUP_LEVELS = [(1, 15, True, False, False), (2, 30, True, True, False), (3, 60, False, True, True)]
+LEDGER_REQUEST_COLUMNS = ("request_id bigint, company_id bigint, date_from date, date_to date, with_drafts boolean, journal_ids array<bigint>, "
+                          "account_ids array<bigint>, partner_ids array<bigint>, partner_category_ids array<bigint>, analytic_ids array<bigint>")
+LEDGER_REQUESTS = [
+    (1, 1, DATE_FROM, DATE_TO, False, [], [], [], [], []),
+    (2, 1, DATE_FROM, DATE_TO, True, [], [], [1, 2], [], []),
+    (3, 2, dt.date(2023, 4, 1), dt.date(2023, 12, 31), False, [], [], [], [1, 2], []),
+    (4, 3, DATE_FROM, DATE_TO, True, [], [], [], [], [5, 6, 23]),
+]
+PERIOD_TYPE_COLUMNS = [("prefix", "string"), ("date_start", "date"), ("unit", "string"), ("step", "int"), ("count", "int"), ("date_end", "date")]
+PERIOD_TYPES = [
+    ("FY", dt.date(2020, 1, 1), "years", 1, None, dt.date(2026, 12, 31)),
+    ("Q", dt.date(2022, 1, 1), "months", 3, 12, None),
+    ("M", dt.date(2022, 1, 1), "months", 1, None, dt.date(2024, 12, 31)),
+    ("Pay", dt.date(2022, 1, 3), "weeks", 2, None, dt.date(2024, 12, 31)),
+    ("Cut", dt.date(2022, 1, 31), "months", 1, None, dt.date(2023, 6, 30)),
+]
+
 
 def sql_params() -> dict:
     """The same parameters as SQL literals, for the plain-SQL checks."""
     d = lambda v: f"DATE '{v.isoformat()}'"
     ts = lambda v: f"TIMESTAMP '{v.isoformat(sep=' ')}'"
+    ids = lambda v: f"CAST({v} AS BIGINT[])"
     return {
+        "ledger_requests": ", ".join(
+            f"({i}, {c}, {d(lo)}, {d(hi)}, {drafts}, {', '.join(map(ids, lists))})" for i, c, lo, hi, drafts, *lists in LEDGER_REQUESTS),
+        "deferrals": ", ".join(map(str, DEFERRALS)),
         "as_of": d(AS_OF), "date_from": d(DATE_FROM), "date_to": d(DATE_TO), "fy_start": d(FY_START),
         "stock_start": ts(STOCK_START), "stock_end": ts(STOCK_END), "horizon": str(HORIZON_DAYS),
         "age_days": str(AGE_BUCKET_DAYS), "period_length": str(PERIOD_LENGTH), "fy_month": str(FY_MONTH),

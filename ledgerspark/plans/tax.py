@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from ..functions.reuse import reuse
 from ..operators import invoicing as inv
 from ..operators import tax
+from ..streaming.jobs import EntryPoster
 from . import params as P
-from .common import Tables
+from .common import Tables, new_run_dir
 
 
 def vat_report(spark, base_dir):
@@ -63,3 +65,12 @@ def consolidated_invoices(spark, base_dir):
 def settlement_payments(spark, base_dir):
     t = Tables(spark, base_dir)
     return inv.settlement_payments(t.journal_lines, t.matches)
+
+
+def deferred_revenue(spark, base_dir):
+    """Revenue spread over time; entries of due instalments are posted once."""
+    t = Tables(spark, base_dir)
+    plan = reuse(inv.deferred_revenue(t.journal_lines, t.products, P.DEFERRALS, P.AS_OF))
+    poster = EntryPoster(spark, f"{new_run_dir(spark, 'deferred_revenue')}/entries")
+    poster.post(inv.deferred_revenue_entries(plan, t.accounts))
+    return plan.drop("account_id")

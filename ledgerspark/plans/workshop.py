@@ -52,3 +52,8 @@ def job_billing(spark, base_dir):
 def jobs_from_estimates(spark, base_dir):
     t = Tables(spark, base_dir)
     return ws.jobs_from_estimates(t.jobs, t.job_lines)
+
+
+def job_enrichment(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return ws.enrich_jobs(t.jobs, t.vehicles, t.desk_lines.filter("kind = 'check_in'"), t.partners)

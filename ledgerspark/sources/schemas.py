@@ -63,4 +63,14 @@ SCHEMAS = {
                          ("notice_days", I), ("id_card_expiry", D), ("passport_expiry", D)),
     "leaves": _schema(("id", L), ("employee_id", L), ("leave_type", S), ("state", S), ("date_from", TS),
                       ("date_to", TS), ("number_of_days", QTY), ("name", S), ("create_date", TS)),
+    "vehicles": _schema(("id", L), ("in_stock", B), ("plate", S), ("vin_sn", S), ("model", S), ("partner_id", L),
+                        ("contracts", T.ArrayType(_schema(
+                            ("id", L), ("state", S), ("start_date", D), ("end_date", D), ("service_ids", T.ArrayType(L)),
+                            ("uses", T.ArrayType(_schema(("job_id", L), ("move_id", L), ("service_ids", T.ArrayType(L)))))))),
+                        ("name", S), ("product_code", S), ("vehicle_type", S), ("year_model", S),
+                        ("landing_price", MONEY), ("sales_price", MONEY), ("quantity", QTY)),
+    "desk_lines": _schema(("id", L), ("kind", S), ("document_id", L), ("company_id", L), ("partner_id", L),
+                          ("job_id", L), ("state", S), ("department", S), ("product_id", L), ("description", S),
+                          ("quantity", QTY), ("price_unit", QTY), ("ticked", B), ("vendor_ids", T.ArrayType(L)),
+                          ("valid_from", D), ("valid_to", D), ("phone", S)),
 }

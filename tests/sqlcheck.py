@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["accounts", "taxes", "products", "partners", "journal_lines", "matches", "statement_files",
-          "stock_moves", "jobs", "job_lines", "employees", "leaves"]
+          "stock_moves", "jobs", "job_lines", "employees", "leaves", "vehicles", "desk_lines"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
