@@ -260,35 +260,19 @@ def vehicle_catalog(stock_book: DataFrame) -> DataFrame:
                     (F.col("quantity") != 1).alias("odd_quantity"))
 
 
-def contract_usage(contracts: DataFrame, jobs: DataFrame, job_lines: DataFrame, journal_lines: DataFrame) -> DataFrame:
-    """Per service contract (``contract_id, partner_id, date_start,
-    date_end, services``): jobs of its customer in its dates, their
-    customer invoices, the services used (departments of the jobs' lines
-    that the contract covers) and the services chosen again after a job
-    had been billed."""
-    c = contracts.select("contract_id", "partner_id", "date_start", "date_end", "services")
-    j = jobs.select(F.col("id").alias("job_id"), "partner_id", "created_at")
-    cj = c.join(j, "partner_id").filter(F.to_date("created_at").between(F.col("date_start"), F.col("date_end")))
-    cur = current_lines(journal_lines, ["move_type", "state", "job_id", "move_id", "date"])
-    inv = (cur.filter((F.col("move_type") == "out_invoice") & (F.col("state") != "cancel") & F.col("job_id").isNotNull())
-           .groupBy("job_id").agg(F.countDistinct("move_id").alias("invoices"), F.min("date").alias("billed_on")))
-    depts = job_lines.withColumn("dept", normalize_department()).groupBy("job_id").agg(F.collect_set("dept").alias("depts"))
-    x = cj.join(inv, "job_id", "left").join(depts, "job_id", "left").withColumn(
-        "used", F.array_intersect(F.coalesce("depts", F.array().cast("array<string>")), F.col("services")))
-    totals = x.groupBy("contract_id", "partner_id").agg(
-        F.count(F.lit(1)).alias("job_count"), F.coalesce(F.sum("invoices"), F.lit(0)).cast("bigint").alias("invoice_count"))
-    # A service is chosen again when a job using it was created after
-    # another job using it had been billed: per service, the latest use is
-    # later than the earliest billing.
-    per_service = x.select("contract_id", "created_at", "billed_on", F.explode("used").alias("service")).groupBy(
-        "contract_id", "service").agg(F.max(F.to_date("created_at")).alias("_last_use"), F.min("billed_on").alias("_first_bill"))
-    svc = per_service.groupBy("contract_id").agg(
-        F.array_sort(F.collect_list("service")).alias("used_services"),
-        F.array_sort(F.collect_list(F.when(F.col("_last_use") > F.col("_first_bill"), F.col("service")))).alias("services_chosen_again"))
-    out = totals.join(svc, "contract_id", "left")
-    return out.select("contract_id", "partner_id", "job_count", "invoice_count",
-                      F.coalesce("used_services", F.array().cast("array<string>")).alias("used_services"),
-                      F.coalesce("services_chosen_again", F.array().cast("array<string>")).alias("services_chosen_again"))
+def contract_usage(vehicles: DataFrame) -> DataFrame:
+    """Per service contract of a vehicle: how many jobs and invoices used it,
+    the services billed so far, and those of them that are chosen again now.
+    A contract keeps its uses, so all of it is worked out in its own row."""
+    c = vehicles.select(F.col("id").alias("vehicle_id"), "partner_id", F.explode("contracts").alias("c"))
+    uses = F.coalesce("c.uses", F.array())
+    different = lambda key: F.size(F.array_distinct(F.filter(F.transform(uses, lambda u: u[key]), lambda x: x.isNotNull()))).cast("long")
+    billed = F.flatten(F.transform(uses, lambda u: F.coalesce(u["service_ids"], F.array())))
+    used = F.array_sort(F.array_distinct(billed))
+    return c.select(F.col("c.id").alias("contract_id"), "vehicle_id", "partner_id", different("job_id").alias("job_count"),
+                    different("move_id").alias("invoice_count"), used.alias("used_services"),
+                    F.array_intersect(used, F.coalesce("c.service_ids", F.array())).alias("services_chosen_again"))
+
 
 def enrich_jobs(jobs: DataFrame, vehicles: DataFrame, check_ins: DataFrame, partners: DataFrame) -> DataFrame:
     """Vehicle, latest service contract and customer of every job card.

@@ -57,3 +57,13 @@ def jobs_from_estimates(spark, base_dir):
 def job_enrichment(spark, base_dir):
     t = Tables(spark, base_dir)
     return ws.enrich_jobs(t.jobs, t.vehicles, t.desk_lines.filter("kind = 'check_in'"), t.partners)
+
+
+def contract_usage(spark, base_dir):
+    return ws.contract_usage(Tables(spark, base_dir).vehicles)
+
+
+def vehicle_catalog(spark, base_dir):
+    """Product codes of the vehicles in the stock book."""
+    stock = Tables(spark, base_dir).vehicles.filter("in_stock")
+    return ws.vehicle_catalog(stock.selectExpr("id AS row_id", "vin_sn AS vin", "model", "landing_price", "quantity"))

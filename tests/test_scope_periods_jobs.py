@@ -119,3 +119,11 @@ def test_deferred_entries_balance_and_are_posted_once(spark, scratch):
         poster.post(inv.deferred_revenue_entries(plan, acc))
     posted = [(r["account_id"], r["debit"], r["credit"]) for r in poster.posted().collect()]
     assert sorted(posted) == [(1, D("0.00"), D("33.33"))] * 2 + [(2, D("33.33"), D("0.00"))] * 2
+
+
+def test_contract_usage_counts_each_job_and_invoice_once(spark):
+    use = lambda job, move, *services: (job, move, list(services))
+    contracts = [(1, "open", None, None, [7, 9], [use(5, None), use(5, None), use(None, 8, 9, 9, 3), use(None, 6, 3)]), (2, "open", None, None, [4], [])]
+    vehicles = spark.createDataFrame([(10, False, None, None, None, 7, contracts, *[None] * 7), (11, False, None, None, None, 7, None, *[None] * 7)],
+                                     SCHEMAS["vehicles"])
+    assert sorted(tuple(r) for r in ws.contract_usage(vehicles).collect()) == [(1, 10, 7, 1, 2, [3, 9], [9]), (2, 10, 7, 0, 0, [], [])]
