@@ -116,6 +116,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pivots.append(node)
                     parts.append((own, n))
                     continue
+                if not pivots:  # few long pivots leave some blocks without any
+                    continue
                 if not ready:
                     hashes, counts = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
                     order = np.argsort(hashes, kind="stable")

@@ -182,7 +182,9 @@ def test_text_measures(docs):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)], text
 
 
-def test_near_duplicate_classes(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 300])  # bytes; the small one has blocks without pivots
+def test_near_duplicate_classes(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(3)
     base = [[f"w{rng.randrange(500)}" for _ in range(120)] for _ in range(6)]
     rows = []
@@ -219,6 +221,14 @@ def test_near_duplicate_classes(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_near_copies_longer_than_a_block(spark):
+    # invented words
+    text = " ".join(f"word{i}" for i in range(250_000))
+    assert len(text) > near_duplicates.BLOCK
+    df = spark.createDataFrame([(1, text), (2, text + " more"), (3, "another text")], "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(df).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_signatures_estimate_weighted_similarity():
     hashes = np.arange(1, 61, dtype=np.uint64)
     counts = np.concatenate([np.full(60, 3), np.r_[np.full(30, 3), np.full(30, 1)]])
