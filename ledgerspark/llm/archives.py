@@ -9,8 +9,8 @@ with a loser tree."""
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -70,15 +70,16 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (rest[cut:] or "/")
 
 
-def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and blocks of an uncompressed WARC file."""
-    at = 0
-    while at < len(content):
-        head = content.index(b"\r\n\r\n", at)
-        headers = dict(x.split(": ", 1) for x in content[at:head].decode().split("\r\n")[1:])
-        at = head + 4 + int(headers["Content-Length"])
-        yield headers, content[head + 4:at]
-        at += 4
+def read_records(packed: pa.Buffer) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and blocks of a gzipped WARC file, unpacked record by record,
+    so that only one of them is in memory besides the packed file."""
+    with gzip.GzipFile(fileobj=pa.BufferReader(packed)) as file:
+        while file.readline():  # the version
+            headers = dict(line[:-2].decode().split(": ", 1) for line in iter(file.readline, b"\r\n"))
+            block = file.read(size := int(headers["Content-Length"]))
+            if len(block) < size or file.read(4) != b"\r\n\r\n":
+                raise ValueError(f"{headers['WARC-Record-ID']} doesn't end where its length says")
+            yield headers, block
 
 
 def _capture(headers: dict[str, str], block: bytes) -> tuple:
@@ -138,8 +139,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"]):
-                plain = zlib.decompress(content.as_buffer(), wbits=31) if len(content.as_buffer()) else b""
-                run = sorted((_capture(*r) for r in read_records(plain)), key=_order)
+                run = sorted((_capture(*r) for r in read_records(content.as_buffer())), key=_order)
                 yield pa.RecordBatch.from_arrays([*columns(run), pa.array([file.as_py()] * len(run), pa.string())], [*names, "file"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,13 +3,16 @@ library itself, on small rows with nulls, empty and repeated texts, ties and
 columns whose names clash with those the operators use."""
 
 import base64
+import gzip
 import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -254,6 +257,18 @@ def test_archives(spark, least_bytes):
     assert order == sorted(order) and len(order) == len(html)
 
 
+def test_archives_are_unpacked_record_by_record():
+    # invented records of 1 MB, each packed by itself as crawlers do
+    record = b"WARC/1.1\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 1000000\r\n\r\n" + b"x" * 1_000_000 + b"\r\n\r\n"
+    packed = pa.py_buffer(gzip.compress(record) * 40)
+    tracemalloc.start()
+    try:
+        assert [len(block) for _, block in archives.read_records(packed)] == [1_000_000] * 40
+        assert tracemalloc.get_traced_memory()[1] < 10_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_runs_merge_in_order():
     rng = random.Random(5)
     for k in (0, 1, 2, 3, 7):
