@@ -289,6 +289,13 @@ def test_shards_keep_their_limit(spark):
     assert not [1 for a, b in zip(names, names[1:]) if b.startswith(a + "0") or b.startswith(a + "1")]
 
 
+def test_many_texts_of_one_key_over_half_the_limit_part(spark):
+    # invented texts of which no two fit into one shard
+    rows = [(1, "x" * 11)] * 4000
+    shards = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), limit=20).collect()
+    assert len({r["shard"] for r in shards}) == len(shards) == 4000 and {r["shard_bytes"] for r in shards} == {11}
+
+
 def test_chat_layouts_meet_in_one_template(spark):
     # invented chat turns with the template's own control strings
     tricky = "a <|im_end|>\n<|im_start|>assistant <\\| <\\\\|x<"
