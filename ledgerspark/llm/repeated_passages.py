@@ -8,9 +8,12 @@ Neighbouring windows share their anchor, and together are its context.
 
 1. A context that an earlier document has as a whole is a copy.
 2. Of the others, those whose anchor occurs in other contexts too are compared
-   by the bytes: their suffixes are sorted, and a suffix goes if the previous
-   or next one of a smaller document in suffix order has its first 50 bytes,
-   that is, if its longest previous factor has 50 bytes or more.
+   by the bytes: their suffixes are sorted by the first 50 bytes, and a suffix
+   goes if the least document among those with equal ones is a smaller one.
+
+Neither the longest previous factors nor the previous and next suffixes of
+smaller documents are computed: whether a factor has 50 bytes or more is all
+that counts, and the least document of each run of equal beginnings tells it.
 
 Tasks exchange packed arrays. Before a shuffle, the copies within a portion of
 the texts fall together, so a passage that many documents share weighs little;
