@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import archives, bpe, decontaminate, near_duplicates, quality, repeated_passages, sharding, token_counts, token_files
+from . import archives, bpe, decontaminate, near_duplicates, quality, repeated_passages, repeated_words, sharding, token_counts, token_files
 from .pieces import read_file
 from .tables import shared_folder
 
@@ -88,3 +88,10 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     decoded = bpe.decode(bpe.encode(table(spark, folder, "documents"), content), content)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def new_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document an earlier one has in the same order,
+    and a digest of the others."""
+    left = repeated_words.remove_repeated_words(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

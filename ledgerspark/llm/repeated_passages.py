@@ -27,10 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .batches import lists, portions, spread, text_buffer
-from .tables import saved
+from .tables import numbered, saved
 from .words import mixed
 
 MATCH, GRAM = 50, 16  # bytes
@@ -141,20 +140,6 @@ def _flat(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [np.repeat(flat(n), flat("runs")) if n == "number" and "runs" in table.column_names else flat(n) for n in names]
 
 
-def _numbered(docs: DataFrame, id_column: str, text_column: str, carry: Sequence[str]) -> DataFrame:
-    """``row`` (the id and the carried columns), ``text`` and ``number``, a
-    long that is unique and orders the rows by id: the id itself where that
-    serves."""
-    rows = docs.select(F.struct(id_column, *carry).alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-                       F.col(id_column).alias("id"))
-    if isinstance(rows.schema["id"].dataType, T.IntegralType):
-        repeated = rows.groupBy("id").agg(F.count("*").alias("n")).where("n > 1 or id is null")
-        if repeated.isEmpty():
-            return rows.select("row", "text", F.col("id").cast("long").alias("number"))
-    return saved(rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
-                 .select("row", "text", F.monotonically_increasing_id().alias("number")), "numbered-texts")
-
-
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    whole_characters: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """``id_column``, the columns in ``carry``, ``n_bytes``, ``removed`` (first byte and length of the
@@ -165,7 +150,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     bytes stay as they are. Rows that repeat an id are documents of their own,
     in the order of their texts; null ids come first. Other columns are left
     out, and an empty table gives an empty one."""
-    texts = _numbered(docs, id_column, text_column, carry)
+    texts = numbered(docs, id_column, text_column, carry)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = total // GROUP_BYTES + 1
 
