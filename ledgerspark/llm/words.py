@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 _B = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -22,7 +22,7 @@ class Words:
     non-ASCII characters, with their hashes."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        low = _LOWER[data]
+        low = LOWER[data]
         inside = np.concatenate([[False], _IN_WORD[low], [False]])
         edge = np.zeros(len(low) + 1, bool)
         edge[offsets] = True

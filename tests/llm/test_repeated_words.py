@@ -59,4 +59,4 @@ def test_sketch_never_counts_too_little():
     values = np.random.default_rng(4).integers(0, 3000, 5000).astype(np.uint64)
     assert (repeated_words.estimated_counts(values) >= np.bincount(values.astype(int))[values.astype(int)]).all()
     distinct = np.random.default_rng(5).choice(1 << 32, 100_000, replace=False).astype(np.uint64)
-    assert (repeated_words.estimated_counts(distinct) > 1).mean() < 0.02
+    assert (repeated_words.estimated_counts(distinct) > 1).mean() < (1 - np.exp(-1 / repeated_words.LOAD)) ** repeated_words.ROWS
