@@ -2,15 +2,15 @@
 and how much text a cache of shared beginnings would save.
 
 Each distinct sequence of first turns is a node. Totals over subtrees come from
-contracting the tree in rounds, each a few joins:
+contracting the tree in rounds of a few joins, each of which does both:
 
-* rake: leaves add their totals to their parents and go;
-* compress: in chains of nodes with a single child, nodes that have no neighbour
-  chosen too are taken out, and their parent takes over their child.
+* compress: in chains of nodes with a single child, every few nodes, of which no
+  two are neighbours, are taken out, and their parents take over their children;
+* rake: leaves add their totals to their parents and go.
 
-A node that goes keeps a note of what it has gathered and of the child whose total
-is still missing. Once only the root is left, the notes are read backwards, a round
-at a time, and give every node its total. Long conversations take a number of
+The table of each round tells what a node had gathered when it went, and the child
+whose total was still missing. Once no node is left, these tables are read
+backwards and give every node its total. Long conversations take a number of
 rounds that grows with the logarithm of their length."""
 
 from __future__ import annotations
@@ -66,35 +66,31 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def subtree_sums(tree: DataFrame, *columns: str) -> DataFrame:
     """``node`` and the sum of each of ``columns`` (long) over the node and all
     below it, for a tree with the columns node and parent (null for the root)."""
-    left, notes = saved(tree.select("node", "parent", *columns), "tree"), []
-    sums = lambda prefix="": [F.sum(prefix + c).alias(f"{c}_below") for c in columns]
-    gathered = [(F.col(c) + F.coalesce(f"{c}_below", F.lit(0))).alias(c) for c in columns]
+    below = {c: f"{c}_below" for c in columns}
+    gathered = [(F.col(c) + F.coalesce(below[c], F.lit(0))).alias(c) for c in columns]
+    left, rounds = tree.select("node", "parent", *columns), []
     while True:
-        # rake: all leaves go
-        inner = left.select(F.col("parent").alias("node")).where("node is not null").distinct()
-        leaves = left.join(inner, "node", "left_anti")
-        notes.append(saved(leaves.select("node", F.lit(None).cast("binary").alias("child"), *columns), "raked"))
-        below = leaves.groupBy(F.col("parent").alias("node")).agg(*sums())
-        left = saved(left.join(inner, "node", "left_semi").join(below, "node", "left").select("node", "parent", *gathered), "tree")
-        if left.isEmpty():
+        children = left.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n"), F.min("node").alias("child"))
+        draw = lambda c: F.xxhash64(c, F.lit(len(rounds)))
+        # Of two neighbours in a chain only the one of the smaller draw can be taken out.
+        inside = (F.col("n") == 1) & F.col("parent").isNotNull() & (draw("node") < draw("parent")) & (draw("node") < draw("child"))
+        now = saved(left.join(children, "node", "left").select("*", F.col("n").isNull().alias("leaf"), F.coalesce(inside, F.lit(False)).alias("inside")), "tree")
+        if now.isEmpty():
             break
-        # compress: of the single children of parents with one child, those of a smaller draw than both neighbours go
-        single = left.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n"), F.min("node").alias("child")).where("n = 1 and node is not null")
-        draw = lambda c: F.xxhash64(c, F.lit(len(notes)))
-        links = saved(single.select("node", "child"), "chains")
-        gone = (links.select(F.col("node").alias("above"), F.col("child").alias("node")).join(links, "node")
-                .where((draw("node") < draw("above")) & (draw("node") < draw("child"))))
-        gone = saved(gone.join(left, "node").select("node", "above", "child", *columns), "compressed")
-        notes.append(gone.select("node", "child", *columns))
-        moved = gone.select(F.col("child").alias("node"), F.col("above").alias("new_parent"))
-        taken = gone.select(F.col("above").alias("node"), *[F.col(c).alias(f"{c}_below") for c in columns])
-        left = saved(left.join(gone, "node", "left_anti").join(moved, "node", "left").join(taken, "node", "left")
-                     .select("node", F.coalesce("new_parent", "parent").alias("parent"), *gathered), "tree")
-    totals = notes.pop()
-    totals = totals.select("node", *columns)
-    for note in reversed(notes):
-        known = totals.select(F.col("node").alias("child"), *[F.col(c).alias(f"{c}_below") for c in columns])
-        totals = saved(totals.unionByName(note.join(known, "child", "left").select("node", *gathered)), "totals")
+        rounds.append(now)
+        # compress: what hangs below a node that is taken out moves up to its parent
+        out = now.where("inside")
+        moved = out.select(F.col("node").alias("parent"), F.col("parent").alias("new_parent"))
+        rest = now.where("not inside").join(moved, "parent", "left").withColumn("parent", F.coalesce("new_parent", "parent"))
+        # rake: all leaves go; parents take the sums of both
+        given = (rest.where("leaf").select("parent", *columns).unionByName(out.select("parent", *columns))
+                 .groupBy(F.col("parent").alias("node")).agg(*[F.sum(c).alias(below[c]) for c in columns]))
+        left = rest.where("not leaf").join(given, "node", "left").select("node", "parent", *gathered)
+    totals = tree.select("node", *columns).limit(0)
+    for now in reversed(rounds):
+        totals = totals.unionByName(now.where("leaf").select("node", *columns))
+        known = totals.select(F.col("node").alias("child"), *[F.col(c).alias(below[c]) for c in columns])
+        totals = saved(totals.unionByName(now.where("inside").join(known, "child").select("node", *gathered)), "totals")
     return totals
 
 

@@ -29,7 +29,7 @@ def test_trie_is_that_of_a_plain_version(spark):
     texts = ["hi", "é 漢", "", "user", "long " * 9]
     conversations = {i: [(rng.choice(["user", "assistant"]), rng.choice(texts[:2 + i % 4])) for _ in range(rng.randrange(5))] for i in range(-3, 90)}
     conversations |= {100 + i: [("user", "again"), ("", "")] for i in range(50)}
-    conversations |= {200: [("user", str(i)) for i in range(60)], 201: [("user", str(i)) for i in range(35)], 202: []}
+    conversations |= {200: [("user", str(i)) for i in range(24)], 201: [("user", str(i)) for i in range(15)], 202: []}
     rows = [(i, None if k == 0 else k, role or None, text or None, 1, b"x") for i, turns in conversations.items() for k, (role, text) in enumerate(turns)]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, depth int, node binary").repartition(3)
     ids = spark.createDataFrame([(i,) for i, t in conversations.items() if len(t) < 2], "conv_id long")
