@@ -61,6 +61,7 @@ class Layout:
         return role
 
 
+LARGEST = 120_000_000  # bytes of a record
 LAYOUTS = (
     Layout("messages", messages=("messages", "role", "content")),
     Layout("exchange", messages=("conversations", "from", "value"), roles={"human": "user", "gpt": "assistant"}),
@@ -80,10 +81,14 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, id_
     """``id_column``, ``layout`` and ``turns`` (role and text) of every record.
 
     A record that is null, no JSON, or of a layout that none describes has a
-    null layout and no turns. A null text is an empty one, a null role an
+    null layout and no turns; one of over 120 MB that can't be read is an error. A null text is an empty one, a null role an
     empty string. Repeated records each give a row, other columns are left
     out, and an empty table gives an empty one."""
-    parsed = (records.select(id_column, F.try_parse_json(record_column).alias("record"))
+    # Parsing gives up on texts of over 20 million characters unless told otherwise; a variant has 128 MB at most.
+    record, size = F.col(record_column), F.octet_length(record_column)
+    long = F.when(size > LARGEST, F.raise_error(F.concat(F.lit("A chat record is too large: "), size, F.lit(" bytes")))).when(
+        size > 20_000_000, F.from_json(record, "variant", {"maxStringLen": str(LARGEST)}))
+    parsed = (records.select(id_column, F.coalesce(F.try_parse_json(record), long).alias("record"))
               .withColumn("fingerprint", F.xxhash64(record_shape(F.col("record")))))
     name, turns = F.lit(None).cast("string"), F.array().cast(TURNS)
     for layout in layouts:

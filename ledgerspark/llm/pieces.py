@@ -3,7 +3,7 @@
 Tokenizers split a text before they merge characters, so a text can be cut
 wherever no token can reach across, and the ids of its pieces put one after
 another are the ids of the text. Words repeat, so a worker keeps the ids of
-the pieces that it has seen, up to a bounded number."""
+the pieces that it has seen, up to a bounded size."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ import pyarrow as pa
 
 from .batches import spread
 
-MOST_PIECES = 1_000_000  # pieces that a worker remembers before it starts afresh
+MOST_BYTES = 48 << 20  # that a worker's remembered pieces take, by estimate, before it starts afresh
+PIECE_BYTES = 180  # of a remembered piece besides its text and ids
 LONG_PIECE = 256  # bytes; longer pieces hardly repeat and are not remembered
 
 _SPACE = np.zeros(256, bool)
@@ -29,12 +30,12 @@ _STOP = np.zeros(256, bool)  # punctuation that ends a word and opens no contrac
 _STOP[list(b'.,;:!?)"')] = True
 
 
-def cuts(data: np.ndarray, punctuation: bool) -> np.ndarray:
-    """Positions where a text may be cut: before white space that follows
-    another character, and with ``punctuation`` also between a letter and a
+def cuts(data: np.ndarray, punctuation: bool, space: np.ndarray = _SPACE) -> np.ndarray:
+    """Positions where a text may be cut: before white space (``space``, by
+    byte) that follows another character, and with ``punctuation`` also between a letter and a
     mark that ends its word. Unicode white space (all of it starts with the
     bytes C2, E1, E2 or E3) is never taken for a character."""
-    at = np.flatnonzero(_SPACE[data])
+    at = np.flatnonzero(space[data])
     at = at[at > 0]
     before = data[at - 1]
     wide = (before >= 0x80) & ((data[at - 2] >= 0xC3) | (data[at - 3] >= 0xE4)) & (at > 3)
@@ -50,10 +51,12 @@ def cuts(data: np.ndarray, punctuation: bool) -> np.ndarray:
 
 class PieceEncoder:
     """Ids of texts by way of their distinct pieces. ``encode`` gives the id
-    lists of a list of pieces (bytes)."""
+    lists of a list of pieces (bytes). ``spaces`` are the ASCII characters that
+    a text may be cut in front of."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], punctuation: bool = True):
-        self.encode, self.punctuation = encode, punctuation
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], punctuation: bool = True, spaces: bytes = b"\t\n\v\f\r "):
+        self.encode, self.punctuation, self.space = encode, punctuation, np.zeros(256, bool)
+        self.space[list(spaces)] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -61,7 +64,8 @@ class PieceEncoder:
         self.flat = np.zeros(1 << 16, np.uint32)
         self.starts = np.zeros(1 << 14, np.int64)
         self.lengths = np.zeros(1 << 14, np.int64)
-        self.n_pieces = self.n_ids = 0
+        self.n_pieces = self.n_ids = self.n_bytes = 0
+        self.remembered = 0, 0  # pieces and ids; what lies behind them is needed for one batch only
 
     def _add(self, pieces: list[bytes]) -> range:
         ids = self.encode(pieces)
@@ -81,10 +85,11 @@ class PieceEncoder:
     def distinct(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of the remembered piece for each piece of the texts,
         and the first piece of each text (n + 1 positions)."""
-        if self.n_pieces > MOST_PIECES:
+        self.n_pieces, self.n_ids = self.remembered
+        if self.n_bytes + self.flat.nbytes > MOST_BYTES:
             self._clear()
         mark = np.zeros(len(data) + 1, bool)
-        mark[cuts(data, self.punctuation)] = True
+        mark[cuts(data, self.punctuation, self.space)] = True
         mark[offsets] = True
         bounds = np.flatnonzero(mark)
         if len(bounds) < 2:
@@ -95,10 +100,15 @@ class PieceEncoder:
         numbers = np.fromiter((self.known.get(x, -1) for x in pieces), np.int64, len(pieces))
         new = np.flatnonzero(numbers < 0)
         if len(new):
-            missing = [pieces[i] for i in new]
-            added = self._add(missing)
-            numbers[new] = added
-            self.known.update((x, i) for x, i in zip(missing, added) if len(x) <= LONG_PIECE)
+            long = np.fromiter((len(pieces[i]) > LONG_PIECE for i in new), bool, len(new))
+            short, long = new[~long], new[long]
+            missing = [pieces[i] for i in short]
+            numbers[short] = added = self._add(missing)
+            self.known.update(zip(missing, added))
+            self.n_bytes += sum(map(len, missing)) + PIECE_BYTES * len(missing)
+            self.remembered = self.n_pieces, self.n_ids
+            if len(long):
+                numbers[long] = self._add([pieces[i] for i in long])
         return numbers[column.indices.to_numpy()], np.searchsorted(bounds, offsets)
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -28,12 +28,16 @@ def _sentence_pieces(model: bytes):
 
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     word = processor.encode("a")
+    # White space that no piece of the vocabulary has behind another character; a space is written as U+2581.
+    inside = {b for p in map(processor.id_to_piece, range(processor.get_piece_size()))
+              for a, b in zip(p, p[1:]) if a not in "\t\n\v\f\r\u2581"}
+    spaces = "".join(c for c in "\t\n\v\f\r " if c.replace(" ", "\u2581") not in inside).encode()
 
     def ids(pieces: list[bytes]) -> list[list[int]]:
         # A piece from inside a text follows a word, so it gets one in front, whose ids are dropped again.
         return [x[len(word):] for x in processor.encode([b"a" + p for p in pieces], num_threads=1)]
 
-    return processor, PieceEncoder(ids, punctuation=False)
+    return processor, PieceEncoder(ids, punctuation=False, spaces=spaces)
 
 
 def whole_counts(model: bytes, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -24,14 +24,17 @@ from .bpe import packed
 from .pieces import json_pieces, json_tokenizer
 from .tables import saved
 
-LONGEST = 16  # bits of a code, so a table of 65,536 entries decodes a token
+TABLE = 16  # bits by which a first table of 65,536 entries decodes most tokens
+LONGEST = 24  # bits of a code at most; only vocabularies of over 65,536 used ids have codes of over 16
 STRIDE = 256  # tokens between checkpoints
 
 
-def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
-    """Lengths of an optimal prefix code with at most ``longest`` bits a
-    symbol, by package-merge; 0 for symbols that do not occur."""
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Lengths of an optimal prefix code by package-merge; 0 for symbols that
+    do not occur. The limit is 16 bits, or three more than it takes to number
+    the symbols."""
     used = np.flatnonzero(counts)
+    longest = TABLE if len(used) <= 1 << TABLE else min(LONGEST, int(len(used) - 1).bit_length() + 3)
     out = np.zeros(len(counts), np.int64)
     if len(used) < 2:
         out[used] = 1
@@ -60,8 +63,8 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     codes = np.zeros(len(lengths), np.int64)
     used = np.flatnonzero(lengths)
     order = used[np.lexsort((used, lengths[used]))]
-    step = 1 << (LONGEST - lengths[order])
-    codes[order] = (np.cumsum(step) - step) >> (LONGEST - lengths[order])
+    spare = LONGEST - lengths[order]
+    codes[order] = (np.cumsum(1 << spare) - (1 << spare)) >> spare
     return codes
 
 
@@ -69,29 +72,37 @@ def pack(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes
     """The coded stream of ids, and the bit offset of every 256th of them."""
     size = lengths[ids]
     at = np.cumsum(size) - size
-    value = codes[ids] << (48 - size - (at & 31))  # 32 bits of its word and 16 of the next
+    value = codes[ids] << (56 - size - (at & 31))  # 32 bits of its word and 24 of the next
     word, n = at >> 5, int(size.sum() // 32) + 2
     # each bit is set once, so sums of parts are exact and equal their union
-    words = np.bincount(word, value >> 16, n) + np.bincount(word + 1, (value & 0xFFFF) << 16, n)
+    words = np.bincount(word, value >> 24, n) + np.bincount(word + 1, (value & 0xFFFFFF) << 8, n)
     return words.astype(">u4").tobytes(), at[::STRIDE]
 
 
 @functools.lru_cache(2)
-def _decoding_table(lengths: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Symbol and code length for every value of the next 16 bits."""
+def _decoding_tables(lengths: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, int]:
+    """Symbol and code length for every value of the next 16 bits; the symbol
+    for every value of ``longest`` bits from ``first`` on, where the codes of
+    over 16 bits begin; and these two numbers."""
     size = np.frombuffer(lengths, np.uint8).astype(np.int64)
     used = np.flatnonzero(size)
     order = used[np.lexsort((used, size[used]))]
-    table = np.repeat(order, 1 << (LONGEST - size[order]))
-    table = np.concatenate([table, np.zeros((1 << LONGEST) - len(table), np.int64)])
-    return table, size[table]
+    longest = max(TABLE, int(size.max(initial=0)))
+    short = order[size[order] <= TABLE]
+    table = np.repeat(short, 1 << (TABLE - size[short]))
+    first = len(table) << (longest - TABLE)
+    sizes = np.concatenate([size[table], np.zeros((1 << TABLE) - len(table), np.int64)])
+    table = np.concatenate([table, np.zeros((1 << TABLE) - len(table), np.int64)])
+    long = order[len(short):]
+    return table, sizes, np.repeat(long, 1 << (longest - size[long])), longest, first
 
 
 def unpack(bits: bytes, checkpoints: np.ndarray, n: int, lengths: bytes) -> np.ndarray:
     """The ``n`` ids of a coded stream: all checkpoints go on together."""
-    symbols, sizes = _decoding_table(lengths)
+    symbols, sizes, more, longest, first = _decoding_tables(lengths)
+    every = np.frombuffer(lengths, np.uint8).astype(np.int64)
     stream = np.concatenate([np.frombuffer(bits, np.uint8), np.zeros(4, np.uint8)]).astype(np.int64)
-    ahead = (stream[:-3] << 16) | (stream[1:-2] << 8) | stream[2:-1]
+    ahead = (stream[:-3] << 24) | (stream[1:-2] << 16) | (stream[2:-1] << 8) | stream[3:]
     at = checkpoints.astype(np.int64)
     out = np.zeros((STRIDE, len(at)), np.uint32)
     for i in range(STRIDE):
@@ -99,9 +110,15 @@ def unpack(bits: bytes, checkpoints: np.ndarray, n: int, lengths: bytes) -> np.n
             at = at[:-1]
         if not len(at):
             break
-        value = (ahead[at >> 3] >> (8 - (at & 7))) & 0xFFFF
-        out[i, :len(at)] = symbols[value]
-        at = at + sizes[value]
+        next_bits = ahead[at >> 3]
+        value = (next_bits >> (32 - TABLE - (at & 7))) & ((1 << TABLE) - 1)
+        symbol, size = symbols[value], sizes[value]
+        if longest > TABLE and not size.all():
+            long = np.flatnonzero(size == 0)
+            symbol[long] = more[((next_bits[long] >> (32 - longest - (at[long] & 7))) & ((1 << longest) - 1)) - first]
+            size[long] = every[symbol[long]]
+        out[i, :len(at)] = symbol
+        at = at + size
     return out.T.ravel()[:n]
 
 

@@ -108,7 +108,7 @@ def test_huffman_codes_are_limited_and_decodable():
     counts = np.array([0, *(2 ** i for i in range(30)), 0, 5])
     lengths = token_files.code_lengths(counts)
     used = lengths[counts > 0]
-    assert used.max() <= token_files.LONGEST and (lengths[counts == 0] == 0).all()
+    assert used.max() <= token_files.TABLE and (lengths[counts == 0] == 0).all()
     assert (2.0 ** -used).sum() == 1
     ids = np.random.default_rng(1).choice(np.flatnonzero(counts), 5000)
     bits, checkpoints = token_files.pack(ids, token_files.canonical_codes(lengths), lengths)
