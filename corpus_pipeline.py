@@ -1,8 +1,10 @@
 """From raw documents to token ids: the stages of the training corpus.
 
 Each stage takes the documents that the one before it kept, as written to
-Parquet, and returns documents with the same columns; the last one returns
-their tokens."""
+Parquet, and returns documents with the same columns, whatever their names; the
+last one returns their tokens. A null text is an empty one, which the quality
+rules reject. Rows that repeat an id are documents of their own, and of equal rows
+one stays. An empty table passes through all stages."""
 
 from __future__ import annotations
 
@@ -28,11 +30,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def new_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of earlier ones. A document of which
     nothing is left goes."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    left = repeated_passages.remove_repeats(docs, whole_characters=True, carry=others)
-    text = F.col("kept").cast("string")
-    return left.where(F.octet_length("kept") > 0).withColumns(
-        {"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    new = {"text": F.col("kept").cast("string"), "n_chars": F.length(F.col("kept").cast("string")).cast("long")}
+    others = F.struct(*[c for c in docs.columns if c not in new])
+    left = repeated_passages.remove_repeats(docs.select("doc_id", "text", others.alias("others")), whole_characters=True, carry=["others"])
+    return left.where(F.octet_length("kept") > 0).select(*[new[c].alias(c) if c in new else F.col(f"others.`{c}`") for c in docs.columns])
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
