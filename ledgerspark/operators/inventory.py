@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, QTY, money, qty
 from ..functions.periods import as_date, as_timestamp
+from ..functions.running import running_sum
 from ..sources.tables import unique_rows
 
 PENDING = ["waiting", "confirmed", "assigned"]
@@ -254,18 +255,56 @@ def stock_availability(job_lines, jobs, stock_moves, products) -> DataFrame:
     return j.select("job_line_id", "job_id", "product_id", qty(oh).alias("on_hand"), blocked.alias("blocked"))
 
 
+def hand_out(needs: DataFrame, stock: DataFrame, order: list[str]) -> DataFrame:
+    """``needs`` (company_id, product_id, quantity and the columns of
+    ``order``, see ``running_sum``) with ``from_stock``: each gets what those
+    before it have left of ``on_hand``, up to its quantity."""
+    run = running_sum(needs, ["company_id", "product_id"], order, "quantity", "_asked")
+    left = F.greatest(F.coalesce("on_hand", F.lit(0)), F.lit(0)) - (F.col("_asked") - F.col("quantity"))
+    return (run.join(stock, ["company_id", "product_id"], "left")
+            .withColumn("from_stock", qty(F.greatest(F.lit(0), F.least("quantity", left)))).drop("_asked", "on_hand"))
+
+
+def open_needs(job_lines, jobs, stock_moves, products) -> DataFrame:
+    """Parts that open job cards still need, with what the stock gives each,
+    in the order in which the jobs were created."""
+    lines = job_lines.filter((F.col("line_state") == "memo") & ~F.col("invoiced") & (F.col("quantity") > 0)).select(
+        F.col("id").alias("job_line_id"), "job_id", "product_id", "quantity")
+    cards = jobs.filter(F.col("state") != "completed").select(F.col("id").alias("job_id"), "company_id", "created_at")
+    parts = F.broadcast(products.filter("is_storable").select(F.col("id").alias("product_id")))
+    needs = lines.join(cards, "job_id").join(parts, "product_id").withColumn("_day", F.to_date("created_at"))
+    return hand_out(needs, on_hand(stock_moves), ["_day", "created_at", "job_id", "job_line_id"]).drop("_day")
+
+
+def parts_supply(job_lines, jobs, stock_moves, products, desk_lines, as_of) -> DataFrame:
+    """Every open need with the part of it that comes from stock and the part
+    to order, from the vendor that is cheapest for that quantity on ``as_of``
+    (of equal prices the lowest id), or at standard price without a vendor."""
+    day = as_date(as_of)
+    offers = desk_lines.filter(
+        (F.col("kind") == "vendor_price") & F.col("partner_id").isNotNull() & (F.col("price_unit") > 0)
+        & F.coalesce(F.col("valid_from") <= day, F.lit(True)) & F.coalesce(F.col("valid_to") >= day, F.lit(True)))
+    # One best offer for each quantity from which prices hold.
+    offers = (offers.groupBy("product_id", "quantity").agg(F.min(F.struct("price_unit", "partner_id")).alias("best"))
+              .groupBy("product_id").agg(F.collect_list(F.struct("quantity", "best")).alias("_offers")))
+    prices = products.select(F.col("id").alias("product_id"), "standard_price")
+    needs = (open_needs(job_lines, jobs, stock_moves, products).withColumn("to_order", qty(F.col("quantity") - F.col("from_stock")))
+             .join(prices.join(offers, "product_id", "left"), "product_id"))
+    best = F.array_min(F.transform(F.filter("_offers", lambda o: o["quantity"] <= F.col("to_order")), lambda o: o["best"]))
+    needs = needs.withColumn("_best", F.when(F.col("to_order") > 0, best))
+    return needs.select("job_line_id", "job_id", "company_id", "product_id", "quantity", "from_stock", "to_order",
+                        F.col("_best.partner_id").alias("vendor_id"),
+                        F.when(F.col("to_order") > 0, F.coalesce("_best.price_unit", "standard_price")).alias("price_unit"))
+
+
 def requisition_lines(job_lines, jobs, stock_moves, products) -> DataFrame:
-    """Material requisitions derived from job cards: each open job line of
-    a storable product asks for its quantity; it is served from stock when
-    enough is on hand, else purchased."""
-    avail = stock_availability(job_lines, jobs, stock_moves, products)
-    jl = job_lines.filter(F.col("line_state") != "x_state").select(F.col("id").alias("job_line_id"), "quantity")
-    p = F.broadcast(products.filter(F.col("is_storable")).select(F.col("id").alias("product_id")))
-    j = avail.join(jl, "job_line_id").join(p, "product_id")
-    jobs_co = jobs.select(F.col("id").alias("job_id"), "company_id")
-    return j.join(jobs_co, "job_id").select(
-        F.col("job_line_id").alias("requisition_line_id"), "job_id", "company_id", "product_id", "quantity",
-        F.when(F.col("on_hand") >= F.col("quantity"), "internal").otherwise("purchase").alias("kind"))
+    """Material requisitions of open job cards: what the stock gives a line is
+    an internal one, the rest a purchase, so a line may have both."""
+    needs = open_needs(job_lines, jobs, stock_moves, products)
+    parts = F.array(F.struct(F.lit("internal").alias("kind"), F.col("from_stock").alias("part")),
+                    F.struct(F.lit("purchase").alias("kind"), qty(F.col("quantity") - F.col("from_stock")).alias("part")))
+    return (needs.select(F.col("job_line_id").alias("requisition_line_id"), "job_id", "company_id", "product_id", F.inline(parts))
+            .filter("part > 0").withColumnRenamed("part", "quantity"))
 
 
 def vendor_prices(stock_moves) -> DataFrame:

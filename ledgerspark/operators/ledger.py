@@ -715,16 +715,17 @@ def filter_lines(lines: DataFrame, accounts: DataFrame, scope: Scope, partners:
     return out
 
 
-def ledger_requests(journal_lines, accounts, partners, requests: DataFrame) -> DataFrame:
-    """Account totals of many saved ledger requests in one pass over the lines.
+def requested_lines(journal_lines, accounts, partners, requests: DataFrame, extra=()) -> DataFrame:
+    """The lines that each saved ledger request takes, up to its last day,
+    with ``request_id`` and ``date_from``.
 
     ``requests``: request_id, company_id, date_from, date_to, with_drafts,
     and the lists journal_ids, account_ids, partner_ids,
     partner_category_ids and analytic_ids; an empty list does not filter.
-    A line meets the requests of its company only, and totals are summed
-    before the shuffle. Accounts that restart each year open on 1 January."""
+    A line meets the requests of its company only. Accounts that restart each
+    year open on 1 January."""
     cur = current_lines(journal_lines, ["state", "company_id", "display_type", "account_id", "journal_id", "partner_id", "date",
-                                        "debit", "credit", "analytic_distribution"])
+                                        "debit", "credit", "analytic_distribution", *extra])
     keys = F.map_keys(F.coalesce("analytic_distribution", F.create_map().cast("map<string,decimal(18,2)>")))
     ids = F.flatten(F.transform(keys, lambda k: F.transform(F.split(k, ","), lambda p: F.trim(p).try_cast("bigint"))))
     lines = cur.filter(F.col("state").isin("posted", "draft") & (F.col("display_type") != "line_section")).withColumn("_analytic", ids)
@@ -738,13 +739,58 @@ def ledger_requests(journal_lines, accounts, partners, requests: DataFrame) -> D
     one_of = lambda values, c: (F.size(values) == 0) | F.coalesce(F.array_contains(values, F.col(c)), F.lit(False))
     shared = lambda values, c: (F.size(values) == 0) | F.coalesce(F.arrays_overlap(values, c), F.lit(False))
     counted = ((F.col("date") <= F.col("date_to")) & (F.col("include_initial_balance") | (F.col("date") >= F.trunc("date_from", "year"))))
-    hits = lines.join(F.broadcast(r), (
+    return lines.join(F.broadcast(r), (
         (F.col("company_id") == F.col("_company")) & counted & ((F.col("state") == "posted") | F.col("with_drafts"))
         & one_of("journal_ids", "journal_id") & one_of("account_ids", "account_id") & one_of("partner_ids", "partner_id")
         & shared("partner_category_ids", "_categories") & shared("analytic_ids", "_analytic")))
+
+
+def ledger_requests(journal_lines, accounts, partners, requests: DataFrame) -> DataFrame:
+    """Account totals of many saved ledger requests (see ``requested_lines``)
+    in one pass over the lines, summed before the shuffle."""
+    hits = requested_lines(journal_lines, accounts, partners, requests)
     inside = F.col("date") >= F.col("date_from")
     total = lambda when, c: F.coalesce(F.sum(F.when(when, c)), F.lit(0))
     sums = hits.groupBy("request_id", "account_id").agg(
         money(total(~inside, balance())).alias("opening"), money(total(inside, F.col("debit"))).alias("debit"),
         money(total(inside, F.col("credit"))).alias("credit"))
     return sums.withColumn("closing", money(F.col("opening") + F.col("debit") - F.col("credit")))
+
+
+def ledger_request_lines(journal_lines, accounts, partners, requests: DataFrame) -> DataFrame:
+    """The general ledger of every saved request (see ``requested_lines``):
+    its lines from ``date_from`` on, with a running balance per request and
+    account that starts at the opening of the same filtered lines."""
+    lines = requested_lines(journal_lines, accounts, partners, requests, ["move_id", "move_name", "name"])
+    lines = reuse(lines.select("request_id", "date_from", "id", "account_id", "date", "move_id", "move_name", "partner_id", "name", "debit", "credit"),
+                  "request_lines")
+    before = F.col("date") < F.col("date_from")
+    opening = lines.filter(before).groupBy("request_id", "account_id").agg(F.sum(balance()).alias("_opening"))
+    run = running_sum(lines.filter(~before), ["request_id", "account_id"], ["date", "move_id", "id"], balance(), "_run", materialize=False)
+    return run.join(opening, ["request_id", "account_id"], "left").select(
+        "request_id", F.col("id").alias("line_id"), "account_id", "date", "move_id", "move_name", "partner_id", "name", "debit", "credit",
+        money(_zero("_opening")).alias("opening"), money(_zero("_opening") + F.col("_run")).alias("cumul_balance"))
+
+
+# --- changes after closing --------------------------------------------------------------
+
+def closed_period_changes(journal_lines, close_days: int) -> DataFrame:
+    """Account totals of months that changed after they were closed, as known
+    at closing and now. A month closes ``close_days`` days after the first day
+    of the next one, at midnight UTC.
+
+    Each version of a line tells by itself whether it was the latest at the
+    closing of its month: it was written before, and the next one was not."""
+    versions = journal_lines.select("id", "write_date", "state", "company_id", "account_id", "date", "debit", "credit")
+    month = F.trunc("date", "month")
+    closing = F.timestamp_seconds((F.unix_date(F.add_months(month, 1)) + close_days).cast("long") * 86400)
+    following = F.lead("write_date").over(Window.partitionBy("id").orderBy("write_date"))
+    seen = versions.withColumn("next", following).filter((F.col("state") == "posted") & F.col("account_id").isNotNull()).withColumns({
+        "month": month, "now": F.col("next").isNull(),
+        "closed": (F.col("write_date") < closing) & (F.col("next").isNull() | (F.col("next") >= closing))})
+    total = lambda when, c: money(_zero(F.sum(F.when(F.col(when), F.col(c)))))
+    out = seen.filter("now or closed").groupBy("company_id", "account_id", "month").agg(
+        total("closed", "debit").alias("debit_closed"), total("closed", "credit").alias("credit_closed"),
+        total("now", "debit").alias("debit_now"), total("now", "credit").alias("credit_now"),
+        F.count_if("closed").alias("lines_closed"), F.count_if("now").alias("lines_now"))
+    return out.filter("debit_closed != debit_now or credit_closed != credit_now")

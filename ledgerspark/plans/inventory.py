@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ..functions.reuse import reuse
 from ..operators import inventory as inv
 from . import params as P
-from .common import Tables
+from .common import Tables, new_run_dir
 
 
 def stock_movement(spark, base_dir):
@@ -57,3 +60,17 @@ def requisition_split(spark, base_dir):
     t = Tables(spark, base_dir)
     lines = inv.requisition_lines(t.job_lines, t.jobs, t.stock_moves, t.products)
     return inv.split_requisitions(lines, inv.vendor_prices(t.stock_moves), t.products)
+
+
+def parts_supply(spark, base_dir):
+    """Parts for open job cards: stock moves, one purchase order per company
+    and vendor, and lines without a vendor are written apart; returns all needs."""
+    t = Tables(spark, base_dir)
+    supply = reuse(inv.parts_supply(t.job_lines, t.jobs, t.stock_moves, t.products, t.desk_lines, P.AS_OF), "parts_supply")
+    out = new_run_dir(spark, "parts_supply")
+    supply.filter("from_stock > 0").select("job_line_id", "job_id", "company_id", "product_id", "from_stock").write.parquet(f"{out}/stock_moves")
+    ordered = supply.filter("to_order > 0")
+    (ordered.filter("vendor_id is not null").repartition("company_id", "vendor_id", "product_id").sortWithinPartitions("company_id", "vendor_id")
+     .withColumn("order_key", F.concat_ws("-", F.lit("PO"), "company_id", "vendor_id")).write.parquet(f"{out}/purchase_order_lines"))
+    ordered.filter("vendor_id is null").write.parquet(f"{out}/without_vendor")
+    return supply

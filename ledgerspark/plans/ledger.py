@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ..operators import account_groups as groups
 from ..operators import ledger as gl
 from ..operators.schedules import generate_periods
 from ..sources.feed import CurrentLinesTable
@@ -167,3 +168,20 @@ def period_generation(spark, base_dir):
         "type_id": F.struct("company_id", "prefix"), "index_start": F.lit(1), "pad": F.lit(None).cast("int")}))
     return ranges.select("type_id.company_id", F.col("type_id.prefix").alias("name_prefix"), F.col("index").alias("n"), "name",
                          F.col("date_from").alias("date_start"), F.col("date_to").alias("date_end"))
+
+
+def ledger_request_lines(spark, base_dir):
+    """The lines of every saved ledger request, with running balances."""
+    t = Tables(spark, base_dir)
+    return gl.ledger_request_lines(t.journal_lines, t.accounts, t.partners, spark.createDataFrame(P.LEDGER_REQUESTS, P.LEDGER_REQUEST_COLUMNS))
+
+
+def closed_period_changes(spark, base_dir):
+    """Closed months whose account totals changed afterwards."""
+    return gl.closed_period_changes(Tables(spark, base_dir).journal_lines, P.CLOSE_DAYS)
+
+
+def account_group_tree(spark, base_dir):
+    """Trial balance over the accountant's own groups."""
+    t = Tables(spark, base_dir)
+    return groups.account_group_tree(t.journal_lines, t.accounts, P.ACCOUNT_GROUPS, P.DATE_FROM, P.DATE_TO, P.FY_START)

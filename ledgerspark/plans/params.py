@@ -29,6 +29,12 @@ REMINDER_RULES = [("id_card", "everyday_after", 14), ("passport", "multi", 180)]
 DEFERRALS = [(1, 12, 1), (2, 3, 1), (3, 7, 2)]  # product category, instalments, months between them
 FOLLOWUP_DATES = [dt.date(2024, m, 1) for m in range(1, 7)]
 FOLLOWUP_LEVELS = [(1, 15, True, False, False), (2, 30, True, True, False), (3, 60, False, True, True)]
+CLOSE_DAYS = 10
+ACCOUNT_GROUPS = [  # group, parent, name, code prefix
+    (1, None, "Balance sheet", "BS"), (2, None, "Profit and loss", "PL"), (10, 1, "Current assets", "1"), (11, 1, "Fixed assets", "15"),
+    (12, 11, "Depreciation", "159"), (20, 1, "Liabilities", "2"), (21, 20, "Payables", "21"), (30, 1, "Equity", "3"),
+    (40, 2, "Income", "4"), (60, 2, "Operating expenses", "6"), (61, 60, "Depreciation expense", "68"), (62, 60, "Other expenses", "69"), (63, 60, "Others", "69"),
+]
 LEDGER_REQUEST_COLUMNS = ("request_id bigint, company_id bigint, date_from date, date_to date, with_drafts boolean, journal_ids array<bigint>, "
                           "account_ids array<bigint>, partner_ids array<bigint>, partner_category_ids array<bigint>, analytic_ids array<bigint>")
 LEDGER_REQUESTS = [
@@ -52,7 +58,10 @@ def sql_params() -> dict:
     d = lambda v: f"DATE '{v.isoformat()}'"
     ts = lambda v: f"TIMESTAMP '{v.isoformat(sep=' ')}'"
     ids = lambda v: f"CAST({v} AS BIGINT[])"
+    text = lambda v: "NULL" if v is None else f"'{v}'"
     return {
+        "close_days": str(CLOSE_DAYS),
+        "account_groups": ", ".join(f"({g}, {'NULL' if p is None else p}, {text(n)}, {text(c)})" for g, p, n, c in ACCOUNT_GROUPS),
         "ledger_requests": ", ".join(
             f"({i}, {c}, {d(lo)}, {d(hi)}, {drafts}, {', '.join(map(ids, lists))})" for i, c, lo, hi, drafts, *lists in LEDGER_REQUESTS),
         "deferrals": ", ".join(map(str, DEFERRALS)),
