@@ -304,12 +304,13 @@ def statement_moves(journal_lines, matches, side: str, date_from, date_to) -> Da
                       money(total - F.abs("residual")).alias("paid"))
 
 
-def followup_lines(journal_lines, matches, accounts, run_dates, levels) -> DataFrame:
+def followup_lines(journal_lines, matches, accounts, run_dates, levels, reached: DataFrame | None = None) -> DataFrame:
     """Every open receivable line in every follow-up run, with its reminder
     ``level`` after the run (0: none yet) and whether it ``moved``.
 
     A run raises an open line by one level when it has been due for that
     level's delay. ``levels``: (level_id, delay_days, ...) by rising delay.
+    ``reached`` (id, level) has the levels from which the first run goes on.
     All runs are worked out inside the line's own row."""
     def by_run(sign, key):
         sums = [F.sum(F.when(F.col("max_date") <= as_date(d), sign * F.col("amount"))) for d in run_dates]
@@ -319,6 +320,8 @@ def followup_lines(journal_lines, matches, accounts, run_dates, levels) -> DataF
     lines = lines.filter((F.col("debit") > 0) & F.col("partner_id").isNotNull())
     for sign, key in ((-1, "debit_move_id"), (1, "credit_move_id")):
         lines = lines.join(by_run(F.lit(sign), key), "id", "left")
+    lines = lines.withColumn("_reached", F.lit(0)) if reached is None else lines.join(
+        reached.select("id", F.col("level").alias("_reached")), "id", "left")
     part = lambda key, i: F.coalesce(F.col(f"_{key}")[i], F.lit(0))
     runs = F.array(*[F.struct(as_date(d).alias("run_date"), money(balance() + part("debit_move_id", i) + part("credit_move_id", i)).alias("residual"))
                      for i, d in enumerate(run_dates)])
@@ -326,7 +329,7 @@ def followup_lines(journal_lines, matches, accounts, run_dates, levels) -> DataF
     kind = "array<struct<run_date date, residual decimal(18,2), level int, moved boolean>>"
 
     def step(done, run):
-        level = F.coalesce(F.try_element_at(done, F.lit(-1))["level"], F.lit(0))
+        level = F.coalesce(F.try_element_at(done, F.lit(-1))["level"], F.col("_reached"), F.lit(0))
         due = F.coalesce("due_date", "date") <= F.date_sub(run["run_date"], F.get(delays, level))
         moved = F.coalesce((run["residual"] != 0) & (F.col("date") <= run["run_date"]) & due, F.lit(False))
         return F.concat(done, F.array(F.struct(run["run_date"], run["residual"], (level + moved.cast("int")).alias("level"),

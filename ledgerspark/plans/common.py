@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import importlib.resources
 import string
 import uuid
@@ -41,6 +42,12 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, base_dir: str, table: str) -> str:
+    """The folder that every run over the tables in ``base_dir`` adds to, for
+    jobs that go on from what earlier runs left."""
+    return f"{output_root(spark)}/{table}/kept-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def new_run_dir(spark: SparkSession, table: str) -> str:
     """A fresh folder for one run's output of ``table``; runs never
     overwrite each other, so no job deletes an earlier result."""

@@ -35,6 +35,12 @@ def kpi_stream(spark, base_dir):
     return st.current_windows(spark, table)
 
 
+def account_balances_stream(spark, base_dir):
+    """Monthly balances per account and partner from the streamed feed."""
+    table = st.stream_account_balances(spark, _source(base_dir, "journal_lines"), new_run_dir(spark, "account_balances"))
+    return st.current_balances(spark, table)
+
+
 def credit_alert_stream(spark, base_dir):
     t = Tables(spark, base_dir)
     exposure = ar.credit_exposure(t.journal_lines, t.matches, t.accounts, t.partners, P.AS_OF)

@@ -7,7 +7,7 @@ from ..operators import invoicing as inv
 from ..operators import tax
 from ..streaming.jobs import EntryPoster
 from . import params as P
-from .common import Tables, new_run_dir
+from .common import Tables, lasting_dir
 
 
 def vat_report(spark, base_dir):
@@ -68,9 +68,10 @@ def settlement_payments(spark, base_dir):
 
 
 def deferred_revenue(spark, base_dir):
-    """Revenue spread over time; entries of due instalments are posted once."""
+    """Revenue spread over time; entries of due instalments are posted
+    once, however often the job runs."""
     t = Tables(spark, base_dir)
     plan = reuse(inv.deferred_revenue(t.journal_lines, t.products, P.DEFERRALS, P.AS_OF))
-    poster = EntryPoster(spark, f"{new_run_dir(spark, 'deferred_revenue')}/entries")
+    poster = EntryPoster(spark, f"{lasting_dir(spark, base_dir, 'deferred_revenue')}/entries")
     poster.post(inv.deferred_revenue_entries(plan, t.accounts))
     return plan.drop("account_id")
