@@ -46,3 +46,18 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(total)
+
+
+def nullable(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    """The column with all fields inside its type nullable, as in the schema
+    that a task's result is declared with."""
+    def loose(kind: pa.DataType) -> pa.DataType:
+        if pa.types.is_struct(kind):
+            return pa.struct([pa.field(f.name, loose(f.type)) for f in kind])
+        if pa.types.is_list(kind):
+            return pa.list_(pa.field(kind.value_field.name, loose(kind.value_type)))
+        if pa.types.is_map(kind):
+            return pa.map_(kind.key_type, pa.field(kind.item_field.name, loose(kind.item_type)))
+        return kind
+
+    return column.cast(loose(column.type))

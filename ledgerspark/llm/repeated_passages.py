@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import lists, portions, spread, text_buffer
+from .batches import lists, nullable, portions, spread, text_buffer
 from .tables import numbered, saved
 from .words import mixed
 
@@ -263,7 +263,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             [pa.array(first - offsets[text], pa.int64()), pa.array(last - first, pa.int64())], ["start", "length"]))
         kept = np.concatenate([[0], np.cumsum(~gone)])[offsets]
         rest = data[~gone]
-        return pa.table([left["row"], pa.array(np.diff(offsets), pa.int64()), removed,
+        return pa.table([nullable(left["row"]), pa.array(np.diff(offsets), pa.int64()), removed,
                          pa.array([rest[a:b].tobytes() for a, b in zip(kept[:-1], kept[1:])], pa.binary())], output)
 
     pieces = pa.schema([("target", pa.int32()), ("number", pa.list_(pa.int64())), ("start", pa.list_(pa.int32())),

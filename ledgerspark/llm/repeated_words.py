@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import spread, text_buffer
+from .batches import nullable, spread, text_buffer
 from .tables import numbered
 from .words import mixed
 
@@ -227,7 +227,7 @@ def remove_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_colum
         rest = rest.tobytes()
         kept = [rest[a:max(a, b - 1)].decode() for a, b in zip(to[words[:-1]].tolist(), to[words[1:]].tolist())]
         n_words = np.diff(found.first)
-        return pa.table([table["row"], pa.array(n_words, pa.int64()), pa.array(n_words - np.diff(words), pa.int64()), pa.array(kept, pa.string())],
+        return pa.table([nullable(table["row"]), pa.array(n_words, pa.int64()), pa.array(n_words - np.diff(words), pa.int64()), pa.array(kept, pa.string())],
                         ["row", "n_words", "n_removed", "kept"])
 
     repeated = dealt.applyInArrow(sketch, "segment int, chunk int, cells binary").groupBy("segment").applyInArrow(

@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerspark.llm import repeated_words
+from ledgerspark.llm import repeated_passages, repeated_words
 
 
 def expected(rows, length=13):
@@ -60,3 +61,11 @@ def test_sketch_never_counts_too_little():
     assert (repeated_words.estimated_counts(values) >= np.bincount(values.astype(int))[values.astype(int)]).all()
     distinct = np.random.default_rng(5).choice(1 << 32, 100_000, replace=False).astype(np.uint64)
     assert (repeated_words.estimated_counts(distinct) > 1).mean() < (1 - np.exp(-1 / repeated_words.LOAD)) ** repeated_words.ROWS
+
+
+@pytest.mark.parametrize("remove", [repeated_words.remove_repeated_words, repeated_passages.remove_repeats])
+def test_carried_columns_that_are_never_null(spark, remove):
+    docs = spark.range(3).select(
+        F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.struct(F.lit(1).alias("a"), F.array(F.struct(F.lit("x").alias("b"))).alias("c")).alias("d"),
+        F.create_map(F.lit("k"), F.struct(F.lit(2).alias("e"))).alias("m"))
+    assert sorted((r["doc_id"], r["d"]["c"][0]["b"], r["m"]["k"]["e"]) for r in remove(docs, carry=["d", "m"]).collect()) == [(i, "x", 2) for i in range(3)]
