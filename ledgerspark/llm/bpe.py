@@ -14,7 +14,7 @@ column."""
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,16 @@ def token_bytes(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
+def decoded_texts(content: bytes, ids: Iterable[bytes | None]) -> pa.Array:
+    """The texts of packed ids."""
+    flat, starts, lengths = token_bytes(content)
+    out = []
+    for packed_ids in ids:
+        own = np.frombuffer(packed_ids or b"", "<u4").astype(np.int64)
+        out.append(flat[spread(starts[own], lengths[own])].tobytes().decode(errors="replace"))
+    return pa.array(out, pa.string())
+
+
 def join_ids(content: bytes, text: bytes, cut: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The ids of ``text`` from those of its two sides, split at byte ``cut``."""
     if not len(left) or not len(right):
@@ -92,23 +102,28 @@ def join_parts(content: bytes, parts: list[tuple[bytes, np.ndarray]]) -> np.ndar
 
 
 def encode(docs: DataFrame, content: bytes, id_column: str = "doc_id", text_column: str = "text",
-           part_chars: int = PART_CHARS) -> DataFrame:
+           part_chars: int = PART_CHARS, decoded: bool = False) -> DataFrame:
     """``id_column`` and ``ids`` (packed) of every row, as the ``tokenizers``
     library encodes the whole text with the byte-level tokenizer file
-    ``content``, without added special tokens.
+    ``content``, without added special tokens. With ``decoded`` the same tasks
+    add the ``text`` that the ids decode to, so that no second set of Python
+    workers is needed for it.
 
     A null or empty text has no ids. Repeated rows each give a row, other
     columns are left out, and an empty table gives an empty one."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
+    result = f"id {kind}, ids binary" + ", text string" * decoded
+
+    def columns(ids: list[bytes]) -> dict[str, pa.Array]:
+        return {"ids": pa.array(ids, pa.binary())} | ({"text": decoded_texts(content, ids)} if decoded else {})
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = json_pieces(content)
         for batch in batches:
             for lo, hi, data, offsets in portions(batch["text"]):
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"][lo:hi], pa.array(packed(*encoder.ids(data, offsets)), pa.binary())], ["id", "ids"])
+                yield pa.RecordBatch.from_pydict({"id": batch["id"][lo:hi]} | columns(packed(*encoder.ids(data, offsets))))
 
     def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = json_pieces(content)
@@ -121,16 +136,16 @@ def encode(docs: DataFrame, content: bytes, id_column: str = "doc_id", text_colu
         parts = [(t.encode(), np.frombuffer(i, "<u4").astype(np.int64))
                  for t, i in zip(table["text"].to_pylist(), table["ids"].to_pylist())]
         ids = join_parts(content, parts).astype("<u4").tobytes()
-        return pa.table({"id": table["id"][:1], "ids": pa.array([ids], pa.binary())})
+        return pa.table({"id": table["id"][:1]} | columns([ids]))
 
-    short = rows.where(F.length("text") <= part_chars).mapInArrow(whole, f"id {kind}, ids binary")
+    short = rows.where(F.length("text") <= part_chars).mapInArrow(whole, result)
     cut = F.transform(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / part_chars).cast("int")),
                       lambda i: F.substring("text", i * part_chars + 1, F.lit(part_chars)))
     long = (rows.where(F.length("text") > part_chars).withColumn("row", F.monotonically_increasing_id())
             .select("row", "id", F.posexplode(cut).alias("part", "text"))
             .repartition("row", "part")
             .mapInArrow(in_parts, f"row long, id {kind}, part int, text string, ids binary")
-            .groupBy("row").applyInArrow(joined, f"id {kind}, ids binary"))
+            .groupBy("row").applyInArrow(joined, result))
     return short.unionByName(long).withColumnRenamed("id", id_column)
 
 
@@ -141,13 +156,8 @@ def decode(encoded: DataFrame, content: bytes, id_column: str = "doc_id") -> Dat
     kind = encoded.schema[id_column].dataType.simpleString()
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, starts, lengths = token_bytes(content)
         for batch in batches:
-            out = []
-            for ids in batch["ids"]:
-                ids = np.frombuffer(ids.as_py() or b"", "<u4").astype(np.int64)
-                out.append(flat[spread(starts[ids], lengths[ids])].tobytes().decode(errors="replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.string())], ["id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded_texts(content, (x.as_py() for x in batch["ids"]))], ["id", "ids", "text"])
 
     return (encoded.select(F.col(id_column).alias("id"), "ids")
             .mapInArrow(texts, f"id {kind}, ids binary, text string").withColumnRenamed("id", id_column))

@@ -85,7 +85,7 @@ def written_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of all documents' token ids and of the texts decoded from them."""
     content = tokenizer_file("byte_bpe_50k.json", tokenizers)
-    decoded = bpe.decode(bpe.encode(table(spark, folder, "documents"), content), content)
+    decoded = bpe.encode(table(spark, folder, "documents"), content, decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

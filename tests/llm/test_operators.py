@@ -67,6 +67,7 @@ def test_byte_pair_ids_are_those_of_the_library(docs):
             ids = library.encode(r["text"] or "", add_special_tokens=False).ids
             assert np.frombuffer(got[r["doc_id"]]["ids"], "<u4").tolist() == ids, (part_chars, r["text"])
             assert got[r["doc_id"]]["text"] == library.decode(ids, skip_special_tokens=False)
+        assert by_id(bpe.encode(docs, content, part_chars=part_chars, decoded=True)) == got
 
 
 def test_token_counts_are_those_of_the_library_and_stay_in_the_cache(spark, docs):
