@@ -47,8 +47,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the packed ``ids`` and the ``text`` that they
     decode to."""
-    content = tokenizer_file("byte_bpe_50k.json")
-    return bpe.decode(bpe.encode(docs, content), content).select(
+    return bpe.encode(docs, tokenizer_file("byte_bpe_50k.json"), decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
 
 
