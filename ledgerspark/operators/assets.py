@@ -128,12 +128,79 @@ def asset_analysis(schedule: DataFrame, assets: DataFrame, as_of) -> DataFrame:
                     money(F.col("gross") - F.col("posted_amount")).alias("residual"))
 
 
+def _instalments(rest: F.Column, count: F.Column) -> F.Column:
+    """``rest`` in ``count`` further instalments by the asset's own method:
+    equal parts, or ``factor`` of what is left each time; each is rounded, and
+    the last clears the rest."""
+    kind = "array<struct<amount: decimal(18,2), remaining: decimal(18,2)>>"
+
+    def step(done, i):
+        left = F.coalesce(F.try_element_at(done, F.lit(-1))["remaining"], rest)
+        part = F.when(F.col("method") == "degressive", left * F.col("factor")).otherwise(rest / count)
+        amount = F.when(i == count, left).otherwise(money(part))
+        return F.concat(done, F.array(F.struct(money(amount).alias("amount"), money(left - amount).alias("remaining"))).cast(kind))
+
+    return F.aggregate(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), F.array().cast(kind), step)
+
+
+def _dates_until(first: F.Column, period: F.Column, end: F.Column) -> F.Column:
+    """How many month ends, ``period`` months apart from ``first`` on, fall by ``end``."""
+    most = F.greatest(F.ceil(F.months_between(end, first) / period), F.lit(0)).cast("int") + 1
+    return F.size(F.filter(F.sequence(F.lit(0), most), lambda i: F.last_day(F.add_months(first, i * period)) <= end))
+
+
+def planned_changes(schedule: DataFrame, assets: DataFrame, changes: DataFrame) -> DataFrame:
+    """What a change (asset_id, change_date, and either ``method_number``, the
+    instalments in all, or ``method_end``) leaves of each asset that it meets
+    half-way: ``last_seq``, ``rest``, ``next_date``, and ``count`` further
+    instalments. With a count under 1 the old plan stays."""
+    s = schedule.join(changes.select("asset_id", "change_date"), "asset_id")
+    met = s.groupBy("asset_id").agg(
+        F.max(F.when(F.col("date") <= F.col("change_date"), F.struct("seq", "remaining"))).alias("_kept"),
+        F.min(F.when(F.col("date") > F.col("change_date"), F.col("date"))).alias("next_date")).filter("_kept IS NOT NULL AND next_date IS NOT NULL")
+    p = met.join(assets.select("asset_id", "method", "period", "prorata", "factor"), "asset_id").join(changes, "asset_id")
+    extra = ((F.col("method") == "linear") & F.col("prorata")).cast("int")
+    month = F.trunc("next_date", "month")
+    count = F.coalesce(F.col("method_number") + extra - F.col("_kept.seq"), _dates_until(month, F.col("period"), F.col("method_end")))
+    return p.select("asset_id", "method", "period", "factor", F.col("_kept.seq").alias("last_seq"), F.col("_kept.remaining").alias("rest"),
+                    "next_date", count.cast("int").alias("count"))
+
+
+def replan(schedule: DataFrame, planned: DataFrame) -> DataFrame:
+    """The schedule after the changes of ``planned_changes``: instalments up to
+    the change stay, the next keeps its date, the others follow at month ends."""
+    p = planned.filter("count > 0")
+    kept = schedule.join(p.select("asset_id", "last_seq"), "asset_id", "left").filter("last_seq IS NULL OR seq <= last_seq").drop("last_seq")
+    new = p.select("*", F.posexplode(_instalments(F.col("rest"), F.col("count"))).alias("i", "part"))
+    return kept.unionByName(new.select(
+        "asset_id", (F.col("last_seq") + F.col("i") + 1).cast("int").alias("seq"),
+        F.last_day(F.add_months(F.trunc("next_date", "month"), F.col("i") * F.col("period"))).alias("date"), "part.amount", "part.remaining"))
+
+
+def asset_note(assets: DataFrame, schedule: DataFrame, products: DataFrame, years) -> DataFrame:
+    """Cost and depreciation of fixed assets per company, product category and
+    calendar year: before it, in it and until its end."""
+    category = F.broadcast(products.select(F.col("id").alias("product_id"), "categ_id"))
+    placed = assets.join(category, "product_id").select("asset_id", "company_id", "categ_id", F.year("acquired").alias("y"), "value")
+    zero = F.lit(0).cast(MONEY)
+    cost = placed.groupBy("company_id", "categ_id", "y").agg(F.sum("value").alias("cost")).withColumn("charge", zero)
+    charge = (schedule.join(placed.select("asset_id", "company_id", "categ_id"), "asset_id")
+              .groupBy("company_id", "categ_id", F.year("date").alias("y")).agg(F.sum("amount").alias("charge")).withColumn("cost", zero))
+    both = cost.unionByName(charge).select("*", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
+    total = lambda when, c: money(F.sum(F.when(when, F.col(c)).otherwise(0)))
+    before, within, by_end = F.col("y") < F.col("year"), F.col("y") == F.col("year"), F.col("y") <= F.col("year")
+    out = both.groupBy("company_id", "categ_id", "year").agg(
+        total(before, "cost").alias("cost_opening"), total(within, "cost").alias("additions"), total(by_end, "cost").alias("cost_closing"),
+        total(before, "charge").alias("depreciation_opening"), total(within, "charge").alias("charge"), total(by_end, "charge").alias("depreciation_closing"))
+    return out.filter("cost_closing > 0").withColumn("net", money(F.col("cost_closing") - F.col("depreciation_closing")))
+
+
 def revise_assets(schedule: DataFrame, assets: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply asset changes ``(asset_id, kind, change_date, new_number,
     new_period)``. Lines dated by the change date are kept (they have been
-    posted). ``kind='modify'``: the residual is re-planned linearly over
-    ``new_number`` further instalments every ``new_period`` months after
-    the change month, the last taking the remainder. ``kind='dispose'``:
+    posted). ``kind='modify'``: the residual is re-planned by the asset's own
+    method over ``new_number`` further instalments every ``new_period``
+    months after the change month, the last taking the remainder. ``kind='dispose'``:
     one line for the whole residual at the change date. Assets without a
     change keep their schedule."""
     c = changes.select("asset_id", "kind", "change_date", "new_number", "new_period")
@@ -142,19 +209,15 @@ def revise_assets(schedule: DataFrame, assets: DataFrame, changes: DataFrame) ->
         "asset_id", "seq", "date", "amount", "remaining", F.lit("kept").alias("origin"))
     posted = (s.filter(F.col("kind").isNotNull() & (F.col("date") <= F.col("change_date")))
               .groupBy("asset_id").agg(F.sum("amount").alias("posted"), F.max("seq").alias("last_seq")))
-    base = (c.join(assets.select("asset_id", "value"), "asset_id").join(posted, "asset_id", "left")
+    base = (c.join(assets.select("asset_id", "value", "method", "factor"), "asset_id").join(posted, "asset_id", "left")
             .withColumn("residual", F.col("value") - F.coalesce("posted", F.lit(0)))
             .withColumn("last_seq", F.coalesce("last_seq", F.lit(0))))
     dispose = base.filter(F.col("kind") == "dispose").select(
         "asset_id", (F.col("last_seq") + 1).cast("int").alias("seq"), F.col("change_date").alias("date"),
         money("residual").alias("amount"), money(F.lit(0)).alias("remaining"), F.lit("disposal").alias("origin"))
     mod = base.filter((F.col("kind") == "modify") & (F.col("new_number") > 0))
-    mod = mod.withColumn("_inst", F.round(F.col("residual") / F.col("new_number"), 2))
-    m = mod.select("*", F.explode(F.sequence(F.lit(1), F.col("new_number"))).alias("k"))
-    before = (F.col("k") - 1) * F.col("_inst")
-    amount = F.when(F.col("k") == F.col("new_number"), F.col("residual") - before).otherwise(F.col("_inst"))
-    replanned = m.select("asset_id", (F.col("last_seq") + F.col("k")).cast("int").alias("seq"),
-                         F.last_day(F.add_months(F.col("change_date"), F.col("k") * F.col("new_period"))).alias("date"),
-                         money(amount).alias("amount"), money(F.col("residual") - before - amount).alias("remaining"),
-                         F.lit("replanned").alias("origin"))
+    m = mod.select("*", F.posexplode(_instalments(F.col("residual"), F.col("new_number"))).alias("i", "part"))
+    replanned = m.select("asset_id", (F.col("last_seq") + F.col("i") + 1).cast("int").alias("seq"),
+                         F.last_day(F.add_months(F.col("change_date"), (F.col("i") + 1) * F.col("new_period"))).alias("date"),
+                         "part.amount", "part.remaining", F.lit("replanned").alias("origin"))
     return kept.unionByName(dispose).unionByName(replanned)

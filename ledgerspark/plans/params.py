@@ -30,6 +30,10 @@ DEFERRALS = [(1, 12, 1), (2, 3, 1), (3, 7, 2)]  # product category, instalments,
 FOLLOWUP_DATES = [dt.date(2024, m, 1) for m in range(1, 7)]
 FOLLOWUP_LEVELS = [(1, 15, True, False, False), (2, 30, True, True, False), (3, 60, False, True, True)]
 CLOSE_DAYS = 10
+NOTE_YEARS = [2022, 2023, 2024]
+ASSET_CHANGES = [  # product category, date, instalments in all or last date
+    (1, dt.date(2023, 12, 31), 48, None), (2, dt.date(2023, 6, 30), None, dt.date(2025, 12, 31)), (3, dt.date(2024, 3, 31), 12, None),
+]
 ACCOUNT_GROUPS = [  # group, parent, name, code prefix
     (1, None, "Balance sheet", "BS"), (2, None, "Profit and loss", "PL"), (10, 1, "Current assets", "1"), (11, 1, "Fixed assets", "15"),
     (12, 11, "Depreciation", "159"), (20, 1, "Liabilities", "2"), (21, 20, "Payables", "21"), (30, 1, "Equity", "3"),
