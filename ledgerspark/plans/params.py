@@ -32,7 +32,7 @@ FOLLOWUP_LEVELS = [(1, 15, True, False, False), (2, 30, True, True, False), (3,
 CLOSE_DAYS = 10
 NOTE_YEARS = [2022, 2023, 2024]
 ASSET_CHANGES = [  # product category, date, instalments in all or last date
-    (1, dt.date(2023, 12, 31), 48, None), (2, dt.date(2023, 6, 30), None, dt.date(2025, 12, 31)), (3, dt.date(2024, 3, 31), 12, None),
+    (12, dt.date(2023, 12, 31), None, dt.date(2026, 6, 30)),
 ]
 ACCOUNT_GROUPS = [  # group, parent, name, code prefix
     (1, None, "Balance sheet", "BS"), (2, None, "Profit and loss", "PL"), (10, 1, "Current assets", "1"), (11, 1, "Fixed assets", "15"),
