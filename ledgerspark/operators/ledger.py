@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import balance, money
@@ -24,7 +24,7 @@ RECEIVABLE, PAYABLE = "asset_receivable", "liability_payable"
 PL_TYPES = ["income", "income_other", "expense", "expense_depreciation", "expense_direct_cost"]
 
 
-def _acc(accounts: DataFrame, *cols: str) -> DataFrame:
+def _acc(accounts: DataFrame, *cols: str | Column) -> DataFrame:
     return F.broadcast(accounts.select(F.col("id").alias("account_id"), *cols))
 
 
@@ -545,15 +545,16 @@ DEFAULT_LAYOUT = [
 ]
 
 
-def financial_statement(journal_lines, accounts, layout: list[dict], date_from, date_to, compare=None) -> DataFrame:
-    """Statement lines of a layout tree per company, shown with each node's
-    display sign; parents sum their children's raw balances. Accounts that
-    restart each fiscal year show their movements of the period (and of a
-    comparison period), the others their balance at its end."""
+def statement_accounts(journal_lines, accounts, layout: list[dict], date_from, date_to, compare=None) -> DataFrame:
+    """The accounts under every node of a statement layout, with the node's
+    display sign; the accounts of a node add up to it. An account that a node
+    reaches twice counts twice. Accounts that restart each fiscal year show
+    their movements of the period (and of a comparison period), the others
+    their balance at its end; accounts with neither amount are left out."""
     spark = journal_lines.sparkSession
-    closure = spark.createDataFrame(layout_closure(layout), "node_id long, kind string, key string, mult int")
-    meta = spark.createDataFrame([(n["id"], n["name"], n.get("level", 0), n.get("sign", 1)) for n in layout],
-                                 "node_id long, name string, level int, sign int")
+    signs = {n["id"]: (n["name"], n.get("level", 0), n.get("sign", 1)) for n in layout}
+    members = spark.createDataFrame([(nid, *signs[nid], kind, key, m) for nid, kind, key, m in layout_closure(layout)],
+                                    "node_id long, name string, level int, sign int, kind string, key string, mult int")
     lines = posted_lines(journal_lines, ["date", "debit", "credit"]).filter(
         F.col("date") <= as_date(max(date_to, compare[1]) if compare else date_to))
     sums = []
@@ -562,19 +563,26 @@ def financial_statement(journal_lines, accounts, layout: list[dict], date_from,
         held = F.sum(F.when(F.col("date") <= as_date(period[1]), balance())) if period else F.lit(None)
         sums += [moved.alias(f"{name}_moved"), held.alias(f"{name}_held")]
     acc = lines.groupBy("account_id").agg(*sums).join(
-        _acc(accounts, "company_id", "account_type", "include_initial_balance"), "account_id").withColumns(
-        {n: F.when(F.col("include_initial_balance"), F.col(f"{n}_held")).otherwise(F.col(f"{n}_moved")) for n in ("bal", "cmp")})
-    by_type = acc.select("company_id", F.lit("type").alias("kind"), F.col("account_type").alias("key"), "bal", "cmp")
-    by_acc = acc.select("company_id", F.lit("account").alias("kind"), F.col("account_id").cast("string").alias("key"), "bal", "cmp")
-    keyed = by_type.unionByName(by_acc).join(F.broadcast(closure), ["kind", "key"])
-    nodes = keyed.groupBy("company_id", "node_id").agg(F.sum(F.col("bal") * F.col("mult")).alias("bal"),
-                                                      F.sum(F.col("cmp") * F.col("mult")).alias("cmp"))
-    companies = accounts.select("company_id").distinct()
-    grid = companies.select("company_id", F.explode(F.array(*[F.lit(n["id"]).cast("long") for n in layout])).alias("node_id"))
-    out = grid.join(nodes, ["company_id", "node_id"], "left").join(F.broadcast(meta), "node_id")
-    return out.select("company_id", "node_id", "name", "level",
-                      money(F.coalesce("bal", F.lit(0)) * F.col("sign")).alias("balance"),
-                      money(F.coalesce("cmp", F.lit(0)) * F.col("sign")).alias("comparison"))
+        _acc(accounts, "company_id", "code", F.col("name").alias("account_name"), "account_type", "include_initial_balance"), "account_id")
+    shown = lambda n: F.coalesce(F.when(F.col("include_initial_balance"), F.col(f"{n}_held")).otherwise(F.col(f"{n}_moved")), F.lit(0))
+    keys = F.map_from_arrays(F.array(F.lit("type"), F.lit("account")), F.array("account_type", F.col("account_id").cast("string")))
+    keyed = acc.select("company_id", "account_id", "code", "account_name", shown("bal").alias("bal"), shown("cmp").alias("cmp"),
+                       F.explode(keys).alias("kind", "key")).filter("bal <> 0 or cmp <> 0").join(F.broadcast(members), ["kind", "key"])
+    total = lambda n: money(F.sum(F.col(n) * F.col("mult") * F.col("sign")))
+    return keyed.groupBy("company_id", "node_id", "name", "level", "account_id", "code", "account_name").agg(
+        total("bal").alias("balance"), total("cmp").alias("comparison"))
+
+
+def financial_statement(journal_lines, accounts, layout: list[dict], date_from, date_to, compare=None) -> DataFrame:
+    """Statement lines of a layout tree per company, shown with each node's
+    display sign; parents sum their children's raw balances. Every node is
+    the sum of its ``statement_accounts``, 0 without any."""
+    nodes = statement_accounts(journal_lines, accounts, layout, date_from, date_to, compare).groupBy("company_id", "node_id").agg(
+        F.sum("balance").alias("balance"), F.sum("comparison").alias("comparison"))
+    entry = lambda n: F.struct(F.lit(n["id"]).cast("long").alias("node_id"), F.lit(n["name"]).alias("name"), F.lit(n.get("level", 0)).alias("level"))
+    grid = accounts.select("company_id").distinct().select("company_id", F.inline(F.array(*map(entry, layout))))
+    return grid.join(nodes, ["company_id", "node_id"], "left").select(
+        "company_id", "node_id", "name", "level", *[money(F.coalesce(c, F.lit(0))).alias(c) for c in ("balance", "comparison")])
 
 
 # --- currencies ------------------------------------------------------------------------
@@ -609,39 +617,46 @@ def implied_rates(lines) -> DataFrame:
     return agg.filter(F.col("rate") > 0).drop("_a", "_b")
 
 
-def daily_rates(rates: DataFrame, until) -> DataFrame:
-    """Every day from a pair's first rate to ``until`` (a date column or
-    value) with the latest rate on or before it. The grid has one row per
-    currency pair and calendar day, so its size is bounded by the calendar,
-    not by the ledger."""
+def daily_rates(rates: DataFrame) -> DataFrame:
+    """Every day from a pair's first rate to the last day of all ``rates`` with
+    the latest rate on or before it (the highest, if a day has several). The
+    grid has one row per currency pair and calendar day, so its size is
+    bounded by the calendar, not by the ledger."""
     w = Window.partitionBy("from_currency", "to_currency").orderBy("date")
-    spans = rates.withColumn("_next", F.lead("date").over(w)).withColumn(
-        "_to", F.coalesce(F.date_sub("_next", 1), F.greatest("date", until)))
+    last = rates.select(F.max("date")).scalar()
+    spans = rates.groupBy("from_currency", "to_currency", "date").agg(F.max("rate").alias("rate")).withColumn(
+        "_to", F.coalesce(F.date_sub(F.lead("date").over(w), 1), last))
     return spans.select("from_currency", "to_currency", "rate",
                         F.explode(F.sequence("date", "_to")).alias("date"))
 
 
+def rate_histories(rates: DataFrame, to_currency: str) -> DataFrame:
+    """One row per currency: its first day with a rate into ``to_currency`` and
+    the rates of all days since. A direct rate is used when there is one, else
+    the lowest triangulation through one intermediate currency."""
+    grid = daily_rates(rates)
+    direct = grid.filter(F.col("to_currency") == to_currency).select("from_currency", "date", F.col("rate").alias("_direct"))
+    onward = direct.select(F.col("from_currency").alias("to_currency"), "date", F.col("_direct").alias("_onward"))
+    through = grid.join(onward, ["to_currency", "date"]).groupBy("from_currency", "date").agg(
+        F.min(F.col("rate") * F.col("_onward")).alias("_through"))
+    day = F.struct("date", F.coalesce("_direct", "_through").cast("decimal(18,8)").alias("rate"))
+    return direct.join(through, ["from_currency", "date"], "full").groupBy("from_currency").agg(
+        F.min("date").alias("first_day"), F.sort_array(F.collect_list(day))["rate"].alias("rates"))
+
+
 def convert_currency(df: DataFrame, rates: DataFrame, to_currency: str, amount="amount_currency", currency="currency",
-                     date="date", until=None) -> DataFrame:
+                     date="date") -> DataFrame:
     """Add ``rate`` and ``converted``: ``amount`` in ``to_currency`` at the
-    latest rate on or before ``date``. A direct rate is used when there is
-    one, else a triangulation through one intermediate currency on the
-    same day; amounts already in ``to_currency`` use rate 1. The lookup is
-    an equi-join on (currency, day) against the daily rate grid, which
-    runs to ``until`` (default: the last date of ``df``)."""
-    until = df.select(F.max(date)).scalar() if until is None else as_date(until)
-    grid = daily_rates(rates, until)
-    direct = grid.filter(F.col("to_currency") == to_currency).select(
-        F.col("from_currency").alias("_cur"), F.col("date").alias("_day"), F.col("rate").alias("_r1"))
-    a = grid.filter(F.col("to_currency") != to_currency).select(
-        F.col("from_currency").alias("_cur"), F.col("to_currency").alias("_via"), F.col("date").alias("_day"), F.col("rate").alias("_ra"))
-    b = direct.select(F.col("_cur").alias("_via"), "_day", F.col("_r1").alias("_rb"))
-    tri = a.join(b, ["_via", "_day"]).groupBy("_cur", "_day").agg(F.min(F.col("_ra") * F.col("_rb")).alias("_r2"))
-    both = direct.join(tri, ["_cur", "_day"], "full")
-    j = df.join(both, (df[currency] == both["_cur"]) & (df[date] == both["_day"]), "left")
-    rate = F.when(F.col(currency) == to_currency, F.lit(1)).otherwise(F.coalesce("_r1", "_r2")).cast("decimal(18,8)")
-    return (j.withColumn("rate", rate).withColumn("converted", money(F.col(amount) * F.col("rate")))
-            .drop("_cur", "_day", "_r1", "_r2"))
+    latest rate on or before ``date``, null before the first one; amounts
+    already in ``to_currency`` use rate 1. Each row picks its day from the
+    packed history of its currency. Histories are broadcast (8 bytes for each
+    currency and calendar day), so the rows of ``df`` are not shuffled."""
+    packed = rate_histories(rates, to_currency).select(
+        F.col("from_currency").alias("_cur"), F.col("first_day").alias("_first"), F.col("rates").alias("_rates"))
+    day = F.least(F.datediff(date, "_first"), F.size("_rates") - 1)
+    rate = F.when(F.col(currency) == to_currency, F.lit(1)).when(day >= 0, F.get("_rates", day)).cast("decimal(18,8)")
+    return (df.join(F.broadcast(packed), df[currency] == packed["_cur"], "left").withColumn("rate", rate)
+            .withColumn("converted", money(F.col(amount) * F.col("rate"))).drop("_cur", "_first", "_rates"))
 
 
 # --- report scope -----------------------------------------------------------------------

@@ -142,6 +142,13 @@ def financial_statement(spark, base_dir):
     return gl.financial_statement(t.journal_lines, t.accounts, gl.DEFAULT_LAYOUT, P.DATE_FROM, P.DATE_TO, cmp)
 
 
+def statement_accounts(spark, base_dir):
+    """The accounts under every line of the financial statement."""
+    t = Tables(spark, base_dir)
+    cmp = P.compare_periods()[1][1:]
+    return gl.statement_accounts(t.journal_lines, t.accounts, gl.DEFAULT_LAYOUT, P.DATE_FROM, P.DATE_TO, cmp)
+
+
 def currency_conversion(spark, base_dir):
     """Every posted line's currency amount in the reporting currency, at
     the latest rate implied by booked foreign-currency lines on or before
@@ -150,7 +157,7 @@ def currency_conversion(spark, base_dir):
     cur = reuse(current_lines(t.journal_lines, ["state", "company_id", "date", "currency", "debit", "credit",
                                                 "amount_currency"]), "current_lines")
     lines = cur.filter(F.col("state") == "posted")
-    out = gl.convert_currency(lines, gl.implied_rates(cur), P.REPORTING_CURRENCY)
+    out = gl.convert_currency(lines, reuse(gl.implied_rates(cur), "rates"), P.REPORTING_CURRENCY)
     return out.select("id", "company_id", "date", "currency", "amount_currency", "rate",
                       F.col("converted").alias("amount_reporting"))
 

@@ -124,6 +124,8 @@ def test_currency_conversion_as_of_and_through_a_third_currency(spark):
                                   "id bigint, date date, currency string, amount_currency decimal(18,2)")
     got = {r["id"]: r["converted"] for r in gl.convert_currency(lines, rates, "EUR").collect()}
     assert got == {1: None, 2: D(90), 3: D(80), 4: D(100), 5: None, 6: D(100)}
+    twice = rates.union(rates)  # delivered twice
+    assert {r["id"]: r["converted"] for r in gl.convert_currency(lines, twice, "EUR").collect()} == got
 
 
 def test_requisition_split_prices_and_orders(spark):

@@ -32,6 +32,21 @@ def test_statement_shows_balances_at_the_end_and_results_of_the_period(spark):
     assert {r["name"]: r["balance"] for r in out.collect()} == {"Assets": D(107), "Income": D(7)}
 
 
+def test_accounts_of_a_statement_line_add_up_to_it(spark):
+    lines = journal_lines(spark, [dict(account_id=1, date="2024-02-01", debit=9), dict(account_id=2, date="2024-02-01", credit=5),
+                                  dict(account_id=3, date="2024-02-01", credit=4), dict(account_id=3, date="2023-02-01", credit=2)])
+    layout = [{"id": 1, "name": "Twice", "kind": "children", "sign": -1},
+              {"id": 2, "parent": 1, "name": "Income", "kind": "account_types", "account_types": ["income"], "sign": -1},
+              {"id": 3, "parent": 1, "name": "Sales", "kind": "accounts", "account_ids": [3], "sign": -1},
+              {"id": 4, "name": "Loans", "kind": "account_types", "account_types": ["liability_non_current"]}]
+    args = (lines, accounts(spark, [(1, "1", "asset_cash"), (2, "70", "income"), (3, "71", "income")]), layout,
+            dt.date(2024, 1, 1), dt.date(2024, 12, 31), (dt.date(2023, 1, 1), dt.date(2023, 12, 31)))
+    detail = {(r["node_id"], r["code"]): (r["balance"], r["comparison"]) for r in ledger.statement_accounts(*args).collect()}
+    assert detail == {(1, "70"): (D(5), D(0)), (1, "71"): (D(8), D(4)), (2, "70"): (D(5), D(0)), (2, "71"): (D(4), D(2)), (3, "71"): (D(4), D(2))}
+    nodes = {r["node_id"]: (r["balance"], r["comparison"]) for r in ledger.financial_statement(*args).collect()}
+    assert nodes == {1: (D(13), D(4)), 2: (D(9), D(2)), 3: (D(4), D(2)), 4: (D(0), D(0))}
+
+
 def test_late_files_reach_their_windows(spark, tmp_path):
     days = ["2024-03-01", "2018-03-01", "2024-03-01"]  # the second file is six years late
     for i, day in enumerate(days):

@@ -67,3 +67,31 @@ def test_reports_on_the_snapshot_equal_reports_on_the_feed(spark, scratch):
     with redirect_stdout(buf):
         gl.trial_balance(current, t.accounts, *args).explain()
     assert "max_by" not in buf.getvalue()
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch):
+    acc = accounts(spark, [(1, "121000", "asset_receivable"), (2, "400000", "income")])
+    t = lambda d: dt.datetime(2024, 1, d, 12)
+    pair = lambda i, move, amount, d: [dict(id=2 * i, move_id=move, account_id=1, date="2024-01-01", debit=amount, write_date=t(d)),
+                                       dict(id=2 * i + 1, move_id=move, account_id=2, date="2024-01-01", credit=amount, write_date=t(d))]
+    first = journal_lines(spark, [r for i in range(60) for r in pair(i, i, 10, 1)])
+    table = CurrentLinesTable(spark, os.path.join(scratch, "current"), buckets=8)
+    before = set(table.apply(first, acc).inputFiles())
+    # One line leaves move 3 for move 4: neither balances any more, also the lines that no batch has.
+    second = journal_lines(spark, [dict(id=7, move_id=4, account_id=2, date="2024-01-01", credit=10, write_date=t(2))])
+    after = table.apply(second, acc)
+    assert len(before) >= 8 and len(before & set(after.inputFiles())) >= 6
+    assert {r["id"] for r in after.filter("not valid").collect()} == {6, 7, 8, 9}
+    whole = snapshot(first.unionByName(second), acc)
+    assert sorted(map(str, after.collect())) == sorted(map(str, whole.collect()))
+    # A changed chart of accounts concerns every line.
+    table.apply(second, acc.filter("id = 1"))
+    assert {r["reject_reason"] for r in table.current().filter("account_id = 2").collect()} == {"unknown_account"}
+
+
+def test_an_empty_first_batch_gives_an_empty_table(spark, scratch):
+    table = CurrentLinesTable(spark, os.path.join(scratch, "current"))
+    assert table.current() is None
+    acc = accounts(spark, [(1, "121000", "asset_receivable")])
+    assert table.apply(journal_lines(spark, []), acc).count() == 0
+    assert table.apply(_feed(spark), acc).count() == 6
