@@ -22,7 +22,8 @@ def headcount_on(day: F.Column) -> F.Column:
 
 def active_contracts(employees, date_from, date_to) -> DataFrame:
     """Employees whose open contract overlaps the pay period, with the
-    payslip range clipped to the contract."""
+    payslip range clipped to the contract. The period's ends are dates, or
+    columns of ``employees`` when it holds a row for each of several periods."""
     e = employees.filter((F.col("contract_state") == "open") & F.col("contract_id").isNotNull() &
                          (F.col("contract_start") <= as_date(date_to)) &
                          (F.col("contract_end").isNull() | (F.col("contract_end") >= as_date(date_from))))
@@ -38,32 +39,39 @@ def leave_day_value() -> F.Column:
 
 
 def leave_days(leaves: DataFrame, states=("validate",)) -> DataFrame:
-    """One row per (leave, covered calendar date) on Monday to Friday."""
-    lv = leaves.filter(F.col("state").isin(*states))
+    """One row per (leave, covered calendar date) on Monday to Friday; a leave
+    that ends before it starts covers none."""
+    lv = leaves.filter(F.col("state").isin(*states) & (F.to_date("date_from") <= F.to_date("date_to")))
     days = lv.select("id", "employee_id", "leave_type", leave_day_value().alias("value"),
                      F.explode(F.sequence(F.to_date("date_from"), F.to_date("date_to"))).alias("day"))
     return days.filter(is_weekday(F.col("day")))
 
 
-def worked_days(employees, leaves, date_from, date_to, hours_per_day: int = 8) -> DataFrame:
-    """``WORK100`` days and hours per employee in the pay period net of
-    validated leave, and leave days and hours per leave type. Overlapping
-    leave on one day counts once, capped at one day."""
-    slips = active_contracts(employees, date_from, date_to)
-    work = slips.select("employee_id", "slip_from", "slip_to",
-                        F.explode(F.sequence("slip_from", "slip_to")).alias("day")).filter(is_weekday(F.col("day")))
-    ld = leave_days(leaves).join(slips.select("employee_id", "slip_from", "slip_to"), "employee_id")
-    ld = ld.filter(F.col("day").between(F.col("slip_from"), F.col("slip_to")))
-    per_type_day = ld.groupBy("employee_id", "leave_type", "day").agg(F.least(F.lit(1), F.sum("value")).alias("v"))
-    per_day = ld.groupBy("employee_id", "day").agg(F.least(F.lit(1), F.sum("value")).alias("v"))
-    wd = work.groupBy("employee_id").agg(F.count(F.lit(1)).alias("n"))
-    lv = per_day.groupBy("employee_id").agg(F.sum("v").alias("leave"))
-    w100 = wd.join(lv, "employee_id", "left").select(
-        "employee_id", F.lit("WORK100").alias("code"), (F.col("n") - F.coalesce("leave", F.lit(0))).alias("days"))
-    types = per_type_day.groupBy("employee_id", F.col("leave_type").alias("code")).agg(F.sum("v").alias("days"))
+def slip_days(slips, leaves, hours_per_day: int = 8) -> DataFrame:
+    """``WORK100`` days and hours of each payslip (slip_id, employee_id,
+    date_from, date_to; any number of periods) net of validated leave, and
+    leave days and hours per leave type. Overlapping leave on one day counts
+    once, capped at one day."""
+    slips = slips.select("slip_id", "employee_id", "date_from", "date_to")
+    work = slips.select("slip_id", F.explode(F.sequence("date_from", "date_to")).alias("day")).filter(is_weekday(F.col("day")))
+    ld = leave_days(leaves).join(slips, "employee_id").filter(F.col("day").between(F.col("date_from"), F.col("date_to")))
+    per_type_day = ld.groupBy("slip_id", "leave_type", "day").agg(F.least(F.lit(1), F.sum("value")).alias("v"))
+    per_day = ld.groupBy("slip_id", "day").agg(F.least(F.lit(1), F.sum("value")).alias("v"))
+    wd = work.groupBy("slip_id").agg(F.count(F.lit(1)).alias("n"))
+    lv = per_day.groupBy("slip_id").agg(F.sum("v").alias("leave"))
+    w100 = wd.join(lv, "slip_id", "left").select(
+        "slip_id", F.lit("WORK100").alias("code"), (F.col("n") - F.coalesce("leave", F.lit(0))).alias("days"))
+    types = per_type_day.groupBy("slip_id", F.col("leave_type").alias("code")).agg(F.sum("v").alias("days"))
     out = w100.unionByName(types)
     d = F.col("days").cast("decimal(18,4)")
-    return out.select("employee_id", "code", d.alias("days"), (d * F.lit(hours_per_day)).cast("decimal(18,4)").alias("hours"))
+    return out.select("slip_id", "code", d.alias("days"), (d * F.lit(hours_per_day)).cast("decimal(18,4)").alias("hours"))
+
+
+def worked_days(employees, leaves, date_from, date_to, hours_per_day: int = 8) -> DataFrame:
+    """The ``slip_days`` of every employee with a contract in one pay period."""
+    slips = active_contracts(employees, date_from, date_to).select(
+        F.col("employee_id").alias("slip_id"), "employee_id", F.col("slip_from").alias("date_from"), F.col("slip_to").alias("date_to"))
+    return slip_days(slips, leaves, hours_per_day).withColumnRenamed("slip_id", "employee_id")
 
 
 def bradford_factor(employees, leaves, as_of) -> DataFrame:
@@ -222,7 +230,7 @@ def employee_activity(employees, leaves, as_of, birthday_days: int = 30) -> Data
     this year with their days), the last validated leave end, and the next
     birthday with the days until it (flagged when within
     ``birthday_days``). A birthday on 29 February falls on 28 February in
-    other years."""
+    years without that day."""
     a = as_date(as_of)
     lv = leaves.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("leave_requests"),
@@ -230,8 +238,8 @@ def employee_activity(employees, leaves, as_of, birthday_days: int = 30) -> Data
         F.sum(F.when((F.col("state") == "validate") & (F.year("date_from") == F.year(a)), F.col("number_of_days"))).alias("leave_days_this_year"),
         F.max(F.when((F.col("state") == "validate") & (F.to_date("date_to") <= a), F.to_date("date_to"))).alias("last_leave_end"))
     b = F.col("birthday")
-    this_year = F.make_date(F.year(a), F.month(b), F.when((F.month(b) == 2) & (F.dayofmonth(b) == 29), 28).otherwise(F.dayofmonth(b)))
-    nxt = F.when(this_year >= a, this_year).otherwise(F.add_months(this_year, 12))
+    in_year = lambda year: F.add_months(b, (year - F.year(b)) * 12)
+    nxt = F.when(in_year(F.year(a)) >= a, in_year(F.year(a))).otherwise(in_year(F.year(a) + 1))
     e = employees.select(F.col("id").alias("employee_id"), "department_name", "active", b, nxt.alias("next_birthday"))
     out = e.join(lv, "employee_id", "left")
     z = lambda c: F.coalesce(F.col(c), F.lit(0))

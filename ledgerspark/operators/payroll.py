@@ -87,8 +87,9 @@ def compute_payslips(slips: DataFrame, applicable: DataFrame, rules: DataFrame,
 
     ``slips``: slip_id, employee_id, contract_id, structure_id, wage,
     date_from, date_to, credit_note. ``applicable``: employee_id, rule_id
-    (from :func:`applicable_rules`). ``worked``: employee_id, code, days,
-    hours. ``inputs``: slip_id, code, amount.
+    (from :func:`applicable_rules`). ``worked``: slip_id (or employee_id, for
+    a run with one slip each), code, days, hours. ``inputs``: slip_id, code,
+    amount. A run may span any number of periods.
 
     Rules run in sequence order. A rule applies to a slip when it is
     applicable to the employee, its parent rule (if any) applied, and its
@@ -104,10 +105,11 @@ def compute_payslips(slips: DataFrame, applicable: DataFrame, rules: DataFrame,
     known = F.col("code").isin(*worked_codes)
     worked = worked.withColumn("code", F.when(known, F.col("code")).otherwise(
         F.raise_error(F.concat(F.lit("no salary rule knows the leave type "), F.coalesce("code", F.lit("null"))))))
-    wd = worked.groupBy("employee_id").agg(
+    key = "slip_id" if "slip_id" in worked.columns else "employee_id"
+    wd = worked.groupBy(key).agg(
         *[z(F.sum(F.when(F.col("code") == c, F.col("days")))).alias(f"{c.lower()}_days") for c in worked_codes],
         *[z(F.sum(F.when(F.col("code") == c, F.col("hours")))).alias(f"{c.lower()}_hours") for c in worked_codes])
-    df = slips.join(wd, "employee_id", "left")
+    df = slips.join(wd, key, "left")
     if inputs is not None and input_codes:
         inp = inputs.groupBy("slip_id").agg(*[z(F.sum(F.when(F.col("code") == c, F.col("amount")))).alias(f"input_{c}")
                                              for c in input_codes])
@@ -214,14 +216,21 @@ def payroll_entries(lines: DataFrame, rules: DataFrame, adjustment_account_id: i
                       "account_id", "debit", "credit")
 
 
-def payslip_history(lines: DataFrame, code: str, date_from, date_to) -> DataFrame:
-    """Sum of a rule's totals per employee over done payslips inside the
-    period; credit notes count negative."""
-    l = lines.filter((F.col("code") == code) & (F.col("date_from") >= as_date(date_from)) &
-                     (F.col("date_to") <= as_date(date_to)))
-    amt = F.when(F.col("credit_note"), -F.col("total")).otherwise(F.col("total"))
-    return l.groupBy("employee_id").agg(F.lit(code).alias("code"), money(F.sum(amt)).alias("total"),
-                                        F.countDistinct("slip_id").alias("slips"))
+def payslip_history(slips: DataFrame, lines: DataFrame, worked: DataFrame, inputs: DataFrame, date_from, date_to) -> DataFrame:
+    """What the payslips inside a period add up to for each employee: rule
+    totals, inputs, days and hours (``measure``: total, input, days, hours) by
+    code, with the number of slips that have them. Credit notes count
+    negative. All arguments but the dates are those of ``compute_payslips``
+    and its result, for finished payslips."""
+    amount = lambda measure, c: F.struct(F.lit(measure).alias("measure"), F.col(c).cast("decimal(18,4)").alias("amount"))
+    each = (lines.select("slip_id", "code", F.inline(F.array(amount("total", "total"))))
+            .unionByName(inputs.select("slip_id", "code", F.inline(F.array(amount("input", "amount")))))
+            .unionByName(worked.select("slip_id", "code", F.inline(F.array(amount("days", "days"), amount("hours", "hours"))))))
+    within = slips.filter((F.col("date_from") >= as_date(date_from)) & (F.col("date_to") <= as_date(date_to))).select(
+        "slip_id", "employee_id", F.when(F.col("credit_note"), -1).otherwise(1).alias("sign"))
+    per_slip = each.groupBy("slip_id", "measure", "code").agg(F.sum("amount").alias("amount"))
+    return per_slip.join(within, "slip_id").groupBy("employee_id", "measure", "code").agg(
+        F.sum(F.col("amount") * F.col("sign")).cast("decimal(18,4)").alias("amount"), F.count(F.lit(1)).alias("slips"))
 
 
 # --- loans and advances ---------------------------------------------------------------

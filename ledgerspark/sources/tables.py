@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.reuse import reuse
 from .schemas import SCHEMAS
 
 JOURNAL_COLUMNS = [f.name for f in SCHEMAS["journal_lines"].fields]
@@ -45,6 +46,13 @@ def current_lines(journal_lines: DataFrame, columns: list[str] | None = None) ->
     return latest.select("id", *[F.col(f"_v.{c}").alias(c) for c in rest])
 
 
+def merged_once(journal_lines: DataFrame, columns: list[str]) -> DataFrame:
+    """The current lines in the layout of the current-lines table (not
+    validated), written once, for jobs whose reports each start from them."""
+    unchecked = {"valid": F.lit(None).cast("boolean"), "reject_reason": F.lit(None).cast("string")}
+    return reuse(current_lines(journal_lines, columns).withColumns(unchecked), "current_lines")
+
+
 def posted_lines(journal_lines: DataFrame, columns: list[str], with_account: bool = True) -> DataFrame:
     """Current lines in state ``posted`` (optionally with an account)."""
     cur = current_lines(journal_lines, list(dict.fromkeys(["state", "account_id", *columns])))
