@@ -8,16 +8,19 @@ the pieces that it has seen, up to a bounded size."""
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from .batches import spread
 
-MOST_BYTES = 48 << 20  # that a worker's remembered pieces take, by estimate, before it starts afresh
-PIECE_BYTES = 180  # of a remembered piece besides its text and ids
+MOST_BYTES = 48 << 20  # that a worker's remembered pieces take, by estimate, before it drops those not met lately
+PIECE_BYTES = 96  # of a remembered piece besides its text and ids, with its share of the table that finds it
+AT_ONCE = 1 << 13  # new pieces encoded in one call; bounds what the tokenizer returns
 LONG_PIECE = 256  # bytes; longer pieces hardly repeat and are not remembered
 
 _SPACE = np.zeros(256, bool)
@@ -57,37 +60,42 @@ class PieceEncoder:
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], punctuation: bool = True, spaces: bytes = b"\t\n\v\f\r "):
         self.encode, self.punctuation, self.space = encode, punctuation, np.zeros(256, bool)
         self.space[list(spaces)] = True
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.flat = np.zeros(1 << 16, np.uint32)
-        self.starts = np.zeros(1 << 14, np.int64)
-        self.lengths = np.zeros(1 << 14, np.int64)
-        self.n_pieces = self.n_ids = self.n_bytes = 0
-        self.remembered = 0, 0  # pieces and ids; what lies behind them is needed for one batch only
-
-    def _add(self, pieces: list[bytes]) -> range:
-        ids = self.encode(pieces)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
-        first, end = self.n_pieces, self.n_ids + len(flat)
-        while end > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while first + len(ids) > len(self.starts):
-            self.starts, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.lengths))
-        self.flat[self.n_ids:end] = flat
-        self.starts[first:first + len(ids)] = self.n_ids + np.cumsum(lengths) - lengths
-        self.lengths[first:first + len(ids)] = lengths
-        self.n_pieces, self.n_ids = first + len(ids), end
-        return range(first, self.n_pieces)
+        self.known = pa.array([], pa.binary())  # the remembered pieces; starts and lengths follow their order
+        self.flat = np.zeros(0, np.uint32)  # the ids of all pieces
+        self.starts = self.lengths = np.zeros(0, np.int64)
+        self.last = np.zeros(0, np.int32)  # the pieces of the last batch
+
+    def _add(self, pieces: pa.Array) -> None:
+        flat, lengths, n = [self.flat], [self.lengths], len(self.flat)
+        for i in range(0, len(pieces), AT_ONCE):
+            ids = self.encode(pieces[i:i + AT_ONCE].to_pylist())
+            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths[-1].sum())))
+        added = np.concatenate(lengths[1:])
+        self.starts = np.concatenate([self.starts, n + np.cumsum(added) - added])
+        self.flat, self.lengths = np.concatenate(flat), np.concatenate(lengths)
+
+    def _forget(self) -> None:
+        """Drop the long pieces and, where the others take too much, those
+        that the last batch did not have."""
+        size = pc.binary_length(self.known).to_numpy()
+        taken = size + 4 * self.lengths + PIECE_BYTES
+        keep = size <= LONG_PIECE
+        if taken[keep].sum() > MOST_BYTES:
+            recent = np.zeros(len(keep), bool)
+            recent[self.last] = True
+            keep &= recent
+            keep &= taken[keep].sum() <= MOST_BYTES
+        if not keep.all():
+            self.known = self.known.filter(pa.array(keep))
+            self.flat = self.flat[spread(self.starts[keep], self.lengths[keep])]
+            self.lengths = self.lengths[keep]
+            self.starts = np.cumsum(self.lengths) - self.lengths
 
     def distinct(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of the remembered piece for each piece of the texts,
         and the first piece of each text (n + 1 positions)."""
-        self.n_pieces, self.n_ids = self.remembered
-        if self.n_bytes + self.flat.nbytes > MOST_BYTES:
-            self._clear()
+        self._forget()
         mark = np.zeros(len(data) + 1, bool)
         mark[cuts(data, self.punctuation, self.space)] = True
         mark[offsets] = True
@@ -95,21 +103,14 @@ class PieceEncoder:
         if len(bounds) < 2:
             return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
         column = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
-            None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
-        pieces = column.dictionary.to_pylist()
-        numbers = np.fromiter((self.known.get(x, -1) for x in pieces), np.int64, len(pieces))
-        new = np.flatnonzero(numbers < 0)
-        if len(new):
-            long = np.fromiter((len(pieces[i]) > LONG_PIECE for i in new), bool, len(new))
-            short, long = new[~long], new[long]
-            missing = [pieces[i] for i in short]
-            numbers[short] = added = self._add(missing)
-            self.known.update(zip(missing, added))
-            self.n_bytes += sum(map(len, missing)) + PIECE_BYTES * len(missing)
-            self.remembered = self.n_pieces, self.n_ids
-            if len(long):
-                numbers[long] = self._add([pieces[i] for i in long])
-        return numbers[column.indices.to_numpy()], np.searchsorted(bounds, offsets)
+            None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+        # A dictionary lists values as they first occur: the remembered pieces keep their numbers, new ones follow.
+        column = pa.chunked_array([self.known, column]).dictionary_encode().chunks[-1]
+        if len(column.dictionary) > len(self.known):
+            self._add(column.dictionary[len(self.known):])
+            self.known = column.dictionary
+        self.last = column.indices.to_numpy()
+        return self.last, np.searchsorted(bounds, offsets)
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start

@@ -48,6 +48,18 @@ def test_remembered_pieces_are_bounded(monkeypatch):
         assert len(encoder.known) < 10_000 and encoder.flat.nbytes < 2 << 20
 
 
+def test_pieces_in_use_are_encoded_once_however_many_others_pass_by(monkeypatch):
+    monkeypatch.setattr(pieces, "MOST_BYTES", 1 << 20)
+    encoded = []
+    encoder = pieces.PieceEncoder(lambda found: encoded.extend(found) or [list(p) for p in found])
+    common = [f" common{k}" for k in range(50)]
+    for i in range(40):
+        text = "".join(["start", *common, *(f" w{i}-{k}" for k in range(1000))]).encode()
+        ids, _ = encoder.ids(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        assert ids.astype(np.uint8).tobytes() == text
+    assert len(encoded) == len(set(encoded)) == 40 * 1000 + 51
+
+
 def test_chat_texts_of_over_twenty_million_characters(spark):
     # invented turns
     text = "word " * 4_200_000
